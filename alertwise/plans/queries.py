@@ -147,3 +147,112 @@ def incremental_value(spark: SparkSession, base_dir: str, as_of: dt.datetime = A
 def escalated_alerts(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Alerts passing the escalation threshold in some timeframe."""
     return _run(spark, base_dir, as_of).escalated
+
+
+def feature_mapping(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each condition leaf's rule feature or skipped/unmapped status."""
+    return _run(spark, base_dir).feature_mapping
+
+
+def operator_mapping(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rule leaves with typed JSON values for each mapped condition leaf."""
+    return _run(spark, base_dir).operator_mapping
+
+
+def mapping_coverage(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-alert conversion coverage."""
+    return _run(spark, base_dir).mapping_coverage
+
+
+def absolute_date_flags(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Condition leaves comparing with fixed calendar dates."""
+    from alertwise.operators.mapping import absolute_date_flags as flags
+    return flags(_run(spark, base_dir).conditions, as_of)
+
+
+def feature_suggestions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Keyword-matched feature suggestions for unmapped condition columns."""
+    from alertwise.operators.mapping import feature_suggestions as sugg
+    r = _run(spark, base_dir)
+    return sugg(r.feature_mapping, r.t("feature_catalog"))
+
+
+def condition_tree_paths(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Root path, depth and effective negation of every condition node."""
+    from alertwise.operators.trees import condition_tree_paths as paths
+    return paths(_run(spark, base_dir).conditions)
+
+
+def rule_candidates(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Candidate rule per escalated alert."""
+    return _run(spark, base_dir, as_of).rule_candidates
+
+
+def apply_rules(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Every payment each converted rule would send to review."""
+    return _run(spark, base_dir, as_of).apply_rules
+
+
+def rule_backtest(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Incremental value of each converted rule as if it had been live."""
+    return _run(spark, base_dir, as_of).rule_backtest
+
+
+def rule_alert_agreement(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Overlap of alert hits and converted-rule matches per alert and timeframe."""
+    return _run(spark, base_dir, as_of).rule_alert_agreement
+
+
+def rule_compare_leaves(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Payments matching each comparison rule leaf."""
+    from alertwise.operators.rules import COMPARE_OPERATORS
+    return _run(spark, base_dir, as_of).leaf_matches(COMPARE_OPERATORS)
+
+
+def rule_membership_leaves(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Payments matching each in/notIn rule leaf."""
+    from alertwise.operators.rules import MEMBERSHIP_OPERATORS
+    return _run(spark, base_dir, as_of).leaf_matches(MEMBERSHIP_OPERATORS)
+
+
+def rule_null_leaves(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Payments matching each null-check rule leaf."""
+    from alertwise.operators.rules import NULL_OPERATORS
+    return _run(spark, base_dir, as_of).leaf_matches(NULL_OPERATORS)
+
+
+def rule_date_range_leaves(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Payments matching each isDateWithinRange rule leaf."""
+    from alertwise.operators.rules import DATE_OPERATORS
+    return _run(spark, base_dir, as_of).leaf_matches(DATE_OPERATORS)
+
+
+def rule_regex_leaves(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Payments matching each regExpMatches rule leaf."""
+    from alertwise.operators.rules import REGEX_OPERATORS
+    return _run(spark, base_dir, as_of).leaf_matches(REGEX_OPERATORS)
+
+
+def routing_number_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Delivery-method routing numbers as nine-digit text with risk lookup."""
+    from alertwise.operators.features import routing_number_normalize as norm
+    r = _run(spark, base_dir)
+    return norm(r.t("delivery_methods"), r.t("routing_risk"))
+
+
+def model_feature_extract(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Typed score and features of every model result."""
+    from alertwise.operators.features import model_feature_extract as extract
+    return extract(_run(spark, base_dir).t("model_results"))
+
+
+def routing_bad_org_rate(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Share of recent paying organizations with a bad label, per routing number."""
+    from alertwise.operators.features import routing_bad_org_rate as rate
+    r = _run(spark, base_dir, as_of)
+    return rate(r.t("payments"), r.t("delivery_methods"), r.t("organizations"), as_of)
+
+
+def hit_precision(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Precision of each catalogued alert from its hits and payment labels."""
+    return _run(spark, base_dir, as_of).hit_precision

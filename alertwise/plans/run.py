@@ -14,13 +14,19 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from alertwise.config import AS_OF, MIN_PRECISION_PCT, PRECISION_WINDOWS, SCOPE_DAYS, TIMEFRAMES
+from alertwise.config import (AS_OF, MIN_PRECISION_PCT, PRECISION_WINDOWS, RULE_DECISION, RULE_PRIORITY,
+                              RULE_SUBCATEGORY, SCOPE_DAYS, TIMEFRAMES)
+from alertwise.functions.literals import timeframe_tags
 from alertwise.operators import conditions as cond
 from alertwise.operators import definitions as defs
+from alertwise.operators import features as ft
 from alertwise.operators import incremental as inc
 from alertwise.operators import labels as lab
+from alertwise.operators import mapping as mp
 from alertwise.operators import precision as prec
+from alertwise.operators import rules as rl
 from alertwise.operators import sheet as sh
+from alertwise.operators import trees as tr
 from alertwise.sources.tables import Tables
 
 
@@ -148,3 +154,104 @@ class AlertRun:
     @cached_property
     def escalated(self) -> DataFrame:
         return inc.escalated_alerts(self.incremental_value)
+
+    # -- rule conversion -----------------------------------------------------
+    @cached_property
+    def conditions(self) -> DataFrame:
+        return self.t("alert_conditions")
+
+    @cached_property
+    def feature_mapping(self) -> DataFrame:
+        return mp.feature_mapping(self.conditions, self.t("feature_catalog"))
+
+    @cached_property
+    def operator_mapping(self) -> DataFrame:
+        return mp.operator_mapping(self.conditions, self.feature_mapping)
+
+    @cached_property
+    def mapping_coverage(self) -> DataFrame:
+        return mp.mapping_coverage(self.conditions, self.feature_mapping, self.operator_mapping)
+
+    @cached_property
+    def rule_trees(self) -> DataFrame:
+        return tr.rule_trees(self.conditions, self.feature_mapping, self.operator_mapping)
+
+    @cached_property
+    def rule_candidates(self) -> DataFrame:
+        names = self.escalated.join(self.conditions.select("alert_name").distinct(), "alert_name", "left_semi")
+        return tr.rule_candidates(self.rule_trees, names)
+
+    # -- rule application ----------------------------------------------------
+    @cached_property
+    def payment_features(self) -> DataFrame:
+        return ft.payment_features(self.t("payments"), self.t("organizations"), self.t("delivery_methods"),
+                                   self.t("routing_risk"), self.t("feature_catalog"))
+
+    def live_rules(self) -> list:
+        """(alert_name, conditions_json) of every non-skeleton rule; a small per-alert list."""
+        rows = self.rule_trees.where(~F.col("skeleton")).select("alert_name", "conditions_json") \
+            .orderBy("alert_name").collect()
+        return [(r["alert_name"], r["conditions_json"]) for r in rows]
+
+    @cached_property
+    def rule_matches(self) -> DataFrame:
+        m = rl.match_rules(self.payment_features, self.live_rules(), self.as_of, keep=("payment_id", "created_at"))
+        return m
+
+    @cached_property
+    def apply_rules(self) -> DataFrame:
+        return self.rule_matches.select(
+            "payment_id", "alert_name", F.lit(RULE_PRIORITY).cast("int").alias("priority"),
+            F.lit(RULE_DECISION).alias("decision"), F.lit(RULE_SUBCATEGORY).alias("subcategory"))
+
+    @cached_property
+    def rule_hits(self) -> DataFrame:
+        """apply_rules matches tagged with the timeframes their payment falls in."""
+        return self.rule_matches.select(
+            "alert_name", F.explode(timeframe_tags(F.col("created_at"), self.as_of, self.timeframes)).alias("timeframe"),
+            "payment_id")
+
+    @cached_property
+    def rule_backtest(self) -> DataFrame:
+        rules = self.rule_trees.where(~F.col("skeleton")).select("alert_name")
+        tf = F.array(*[F.lit(n) for n, _, _, _ in self.timeframes])
+        grid = rules.select("alert_name", F.explode(tf).alias("timeframe"), F.lit(None).cast("string").alias("error"))
+        payments = inc.incremental_payments(self.rule_hits, self.t("decisions"), self.t("decision_codes"))
+        outcomes = inc.incremental_outcomes(payments, self.t("payment_labels"))
+        return inc.finish_metrics(grid, inc.outcome_metrics(outcomes), self.timeframes)
+
+    @cached_property
+    def rule_alert_agreement(self) -> DataFrame:
+        a = self.condition_hits.select("alert_name", "timeframe", "payment_id", F.lit(True).alias("_a"))
+        r = self.rule_hits.select("alert_name", "timeframe", "payment_id", F.lit(True).alias("_r"))
+        j = a.join(r, ["alert_name", "timeframe", "payment_id"], "full")
+        counts = j.groupBy("alert_name", "timeframe").agg(
+            F.count_if(F.col("_a") & F.col("_r")).alias("both"),
+            F.count_if(F.col("_a") & F.col("_r").isNull()).alias("alert_only"),
+            F.count_if(F.col("_r") & F.col("_a").isNull()).alias("rule_only"))
+        tf = F.array(*[F.lit(n) for n, _, _, _ in self.timeframes])
+        grid = self.conditions.select("alert_name").distinct().select("alert_name", F.explode(tf).alias("timeframe"))
+        z = F.lit(0).cast("bigint")
+        return grid.join(counts, ["alert_name", "timeframe"], "left").select(
+            "alert_name", "timeframe", F.coalesce("both", z).alias("both"),
+            F.coalesce("alert_only", z).alias("alert_only"), F.coalesce("rule_only", z).alias("rule_only")
+        ).orderBy("alert_name", "timeframe")
+
+    def leaf_matches(self, operators) -> DataFrame:
+        return rl.leaf_matches(self.payment_features, self.operator_mapping, operators, self.as_of)
+
+    # -- precision from hits -------------------------------------------------
+    @cached_property
+    def hit_precision(self) -> DataFrame:
+        ctx = self.context()
+        hits = None
+        for predicates in cond.alert_predicates(self.conditions, ctx, self.as_of):
+            part = cond.match_alerts(ctx, predicates, ["p__payment_id", "p__created_at"])
+            hits = part if hits is None else hits.unionByName(part)
+        hits = hits.select(F.col("p__payment_id").alias("payment_id"), F.col("p__created_at").alias("created_at"),
+                           F.col("alert_name").alias("alert"))
+        labels = (self.t("payment_labels").join(hits.select("payment_id").distinct(), "payment_id", "left_semi")
+                  .groupBy("payment_id").agg(F.bool_or("is_fraud").alias("_f")))
+        pairs = hits.join(labels, "payment_id", "left").select(
+            "payment_id", "alert", "created_at", F.coalesce("_f", F.lit(False)).alias("is_fraud"))
+        return prec.window_precision(pairs, self.as_of, self.windows, ts_col="created_at")

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from alertwise.config import RULE_DECISION, RULE_PRIORITY, RULE_SUBCATEGORY
 from alertwise.functions.lineage import cut_lineage
+from alertwise.functions.shipping import ensure_on_executors
 
 
 def condition_tree_paths(conditions: DataFrame, max_rounds: int = 64) -> DataFrame:
@@ -144,6 +145,7 @@ def rule_trees(conditions: DataFrame, mapped: DataFrame, ops: DataFrame) -> Data
     st = mapped.select("alert_name", "node_id", "status")
     o = ops.select("alert_name", "node_id", "seq", "fact", "operator", "value_json")
     rows = nodes.join(st, ["alert_name", "node_id"], "left").join(o, ["alert_name", "node_id"], "left")
+    ensure_on_executors(conditions.sparkSession)
     return rows.groupBy("alert_name").applyInPandas(_build_rule_tree, RULE_TREE_SCHEMA)
 
 

@@ -14,6 +14,7 @@ from alertwise.config import AS_OF
 from alertwise.operators import sheet as sh
 from alertwise.operators import precision as prec
 from alertwise.plans.run import AlertRun
+from alertwise.sources.tables import Tables
 
 
 def _run(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF, **kw) -> AlertRun:
@@ -256,3 +257,77 @@ def routing_bad_org_rate(spark: SparkSession, base_dir: str, as_of: dt.datetime
 def hit_precision(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Precision of each catalogued alert from its hits and payment labels."""
     return _run(spark, base_dir, as_of).hit_precision
+
+
+def alert_recommendations(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Evidence row per escalated alert."""
+    return _run(spark, base_dir, as_of).recommendations
+
+
+def alert_report_text(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Message text per escalated alert, or one notice."""
+    return _run(spark, base_dir, as_of).report_text
+
+
+def run_summary(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """One-row counts of a run."""
+    return _run(spark, base_dir, as_of).run_summary
+
+
+def _out_dir(spark: SparkSession, name: str, out_dir: str | None) -> str:
+    from alertwise.functions.lineage import work_path
+    return out_dir or work_path(spark, name)
+
+
+def daily_alert_run(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF,
+                    out_dir: str | None = None) -> DataFrame:
+    """The full daily run stored under its run date; returns the summary row."""
+    from alertwise.plans.daily import daily_alert_run as run
+    return run(Tables(spark, base_dir), _out_dir(spark, "daily_run", out_dir), as_of)
+
+
+def daily_run_resume(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF,
+                     out_dir: str | None = None) -> DataFrame:
+    """A daily run stopped part-way and restarted to completion; returns the summary row."""
+    from alertwise.plans.daily import daily_run_resume as resume
+    return resume(Tables(spark, base_dir), _out_dir(spark, "daily_run", out_dir), as_of)
+
+
+def run_partition_upsert(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per-run-date precision storage where a rerun replaces only its own date."""
+    from alertwise.plans.daily import run_partition_upsert as upsert
+    return upsert(Tables(spark, base_dir), _out_dir(spark, "precision_runs", out_dir))
+
+
+def precision_backfill(spark: SparkSession, base_dir: str, first: dt.date = dt.date(2023, 12, 1),
+                       last: dt.date = dt.date(2024, 1, 31)) -> DataFrame:
+    """Precision as each past daily run would have computed it."""
+    from alertwise.plans.daily import precision_backfill as backfill
+    return backfill(Tables(spark, base_dir), first, last)
+
+
+def incremental_value_backfill(spark: SparkSession, base_dir: str, first: dt.date = dt.date(2024, 1, 25),
+                               last: dt.date = dt.date(2024, 1, 31)) -> DataFrame:
+    """Incremental value verdicts of each past daily run."""
+    from alertwise.plans.daily import incremental_value_backfill as backfill
+    return backfill(Tables(spark, base_dir), first, last)
+
+
+def csv_round_trip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The alert sheet written as headed CSV and read back with its declared schema."""
+    from alertwise.sources.files import read_csv, write_csv
+    from alertwise.sources.tables import SCHEMAS
+    path = _out_dir(spark, "csv_round_trip", out_dir)
+    write_csv(Tables(spark, base_dir)("alert_sheet"), path)
+    return read_csv(spark, path, SCHEMAS["alert_sheet"])
+
+
+def json_round_trip(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF,
+                    out_dir: str | None = None) -> DataFrame:
+    """Incremental value written as JSON records (nulls kept) and read back."""
+    from alertwise.operators.incremental import INCREMENTAL_SCHEMA
+    from alertwise.sources.files import read_json, write_json
+    from pyspark.sql.types import _parse_datatype_string
+    path = _out_dir(spark, "json_round_trip", out_dir)
+    write_json(_run(spark, base_dir, as_of).incremental_value, path)
+    return read_json(spark, path, _parse_datatype_string(INCREMENTAL_SCHEMA)).orderBy("alert_name", "timeframe")

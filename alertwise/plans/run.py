@@ -24,6 +24,7 @@ from alertwise.operators import incremental as inc
 from alertwise.operators import labels as lab
 from alertwise.operators import mapping as mp
 from alertwise.operators import precision as prec
+from alertwise.operators import report as rp
 from alertwise.operators import rules as rl
 from alertwise.operators import sheet as sh
 from alertwise.operators import trees as tr
@@ -255,3 +256,18 @@ class AlertRun:
         pairs = hits.join(labels, "payment_id", "left").select(
             "payment_id", "alert", "created_at", F.coalesce("_f", F.lit(False)).alias("is_fraud"))
         return prec.window_precision(pairs, self.as_of, self.windows, ts_col="created_at")
+
+    # -- report --------------------------------------------------------------
+    @cached_property
+    def recommendations(self) -> DataFrame:
+        return rp.recommendations(self.escalated, self.definitions, self.precision, self.incremental_value,
+                                  self.rule_candidates, self.windows, self.timeframes, self.min_pct)
+
+    @cached_property
+    def report_text(self) -> DataFrame:
+        return rp.report_text(self.recommendations, self.timeframes)
+
+    @cached_property
+    def run_summary(self) -> DataFrame:
+        return rp.run_summary(self.precision, self.qualifying, self.escalated, self.incremental_value,
+                              self.rule_candidates, self.mapping_coverage)

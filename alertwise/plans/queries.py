@@ -7,6 +7,7 @@ folder per table name.  Keyword parameters default to the usual run.
 from __future__ import annotations
 
 import datetime as dt
+import os
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -331,3 +332,47 @@ def json_round_trip(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_
     path = _out_dir(spark, "json_round_trip", out_dir)
     write_json(_run(spark, base_dir, as_of).incremental_value, path)
     return read_json(spark, path, _parse_datatype_string(INCREMENTAL_SCHEMA)).orderBy("alert_name", "timeframe")
+
+
+def _stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
+    from alertwise.sources.tables import SCHEMAS
+    reader = spark.readStream.schema(SCHEMAS[name])
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    path = Tables(spark, base_dir).path(name)
+    if os.path.isfile(path):
+        # A table stored as one file: watch its folder for that file name.
+        return reader.option("pathGlobFilter", os.path.basename(path)).parquet(os.path.dirname(path))
+    return reader.parquet(path)
+
+
+def first_decision_stream(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """First decision per entity maintained from the decision log read as a stream."""
+    from alertwise.functions.lineage import work_path
+    from alertwise.streaming import maintained as m
+    base = work_dir or work_path(spark, "first_decision_stream")
+    m.run_to_changelog(m.first_decision_updates(_stream(spark, base_dir, "decisions")),
+                       f"{base}/changelog", f"{base}/checkpoint")
+    return m.first_decision_table(spark, f"{base}/changelog", Tables(spark, base_dir)("decision_codes"))
+
+
+def label_stream_lookup(spark: SparkSession, base_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Per-payment label flags maintained from label rows read as a stream."""
+    from alertwise.functions.lineage import work_path
+    from alertwise.streaming import maintained as m
+    base = work_dir or work_path(spark, "label_stream_lookup")
+    m.run_to_changelog(m.label_updates(_stream(spark, base_dir, "payment_labels")),
+                       f"{base}/changelog", f"{base}/checkpoint")
+    return m.label_table(spark, f"{base}/changelog")
+
+
+def sheet_precision_stream(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF,
+                           work_dir: str | None = None) -> DataFrame:
+    """Alert precision maintained from sheet rows read as a stream."""
+    from alertwise.functions.lineage import work_path
+    from alertwise.streaming import maintained as m
+    base = work_dir or work_path(spark, "sheet_precision_stream")
+    updates = m.precision_updates(_stream(spark, base_dir, "alert_sheet"), Tables(spark, base_dir)("payment_labels"),
+                                  as_of)
+    m.run_to_changelog(updates, f"{base}/changelog", f"{base}/checkpoint")
+    return m.precision_table(spark, f"{base}/changelog")

@@ -28,7 +28,9 @@ DATE_OPERATORS = ("isDateWithinRange",)
 REGEX_OPERATORS = ("regExpMatches",)
 LENGTH_OPERATORS = ("lengthGreaterThan",)
 
-_UNKNOWN = F.lit(None).cast("boolean")
+
+def _unknown() -> Column:
+    return F.lit(None).cast("boolean")
 
 
 def parse_value(value_json: str | None):
@@ -71,7 +73,7 @@ def leaf_column(leaf: dict, types: dict, as_of: dt.datetime) -> Column:
     try:
         value = parse_value(leaf["value_json"]) if "value_json" in leaf else leaf.get("value")
     except (TypeError, ValueError):
-        return _UNKNOWN
+        return _unknown()
     if isinstance(value, float):
         value = Decimal(str(value))
     if isinstance(value, int) and not isinstance(value, bool):
@@ -85,20 +87,20 @@ def leaf_column(leaf: dict, types: dict, as_of: dt.datetime) -> Column:
             return fact.isNull() | (F.size(fact) == 0)
         return fact.isNull() | (fact.cast("string") == "")
     if fact_name not in types:
-        return _UNKNOWN
+        return _unknown()
     if op in COMPARE_OPERATORS:
         lit = _literal(value, dtype)
         if lit is None:
             if isinstance(value, Decimal) and isinstance(dtype, T.StringType):
                 lit = F.lit(value)
             else:
-                return _UNKNOWN
+                return _unknown()
         f = _fact_value(fact, dtype, value)
         return {"equal": f == lit, "notEqual": f != lit, "lessThan": f < lit, "lessThanInclusive": f <= lit,
                 "greaterThan": f > lit, "greaterThanInclusive": f >= lit}[op]
     if op in MEMBERSHIP_OPERATORS:
         if not isinstance(value, list):
-            return _UNKNOWN
+            return _unknown()
         items = [v if not isinstance(v, float) else Decimal(str(v)) for v in value if v is not None]
         numeric = any(isinstance(v, Decimal) for v in items)
         f = fact.try_cast("decimal(38,10)") if numeric and isinstance(dtype, T.StringType) else fact
@@ -113,7 +115,7 @@ def leaf_column(leaf: dict, types: dict, as_of: dt.datetime) -> Column:
                 hit = F.array_contains(fact, F.lit(value))
                 return hit if op == "contains" else ~hit
             if not isinstance(value, list):
-                return _UNKNOWN
+                return _unknown()
             arr = F.array(*[F.lit(v) for v in value if v is not None]).cast(dtype) if value else \
                 F.array().cast(dtype)
             if op == "intersects":
@@ -122,25 +124,25 @@ def leaf_column(leaf: dict, types: dict, as_of: dt.datetime) -> Column:
         if isinstance(dtype, T.StringType) and op in ("contains", "doesNotContain") and isinstance(value, str):
             hit = fact.contains(value)
             return hit if op == "contains" else ~hit
-        return _UNKNOWN
+        return _unknown()
     if op in DATE_OPERATORS:
         if not isinstance(value, dict) or "daysOffset" not in value:
-            return _UNKNOWN
+            return _unknown()
         bound = midnight(as_of) + dt.timedelta(days=int(value["daysOffset"]))
         b = F.lit(bound.date()) if isinstance(dtype, T.DateType) else ts_lit(bound)
         return fact >= b if value.get("inclusive", True) else fact > b
     if op in REGEX_OPERATORS:
         if not isinstance(value, dict) or not isinstance(value.get("pattern"), str):
-            return _UNKNOWN
+            return _unknown()
         flags = value.get("flags") or ""
         prefix = "(?iu)" if "i" in flags else ""
         return fact.cast("string").rlike(prefix + value["pattern"])
     if op in LENGTH_OPERATORS:
         if not isinstance(value, Decimal):
-            return _UNKNOWN
+            return _unknown()
         size = F.size(fact) if isinstance(dtype, T.ArrayType) else F.length(fact)
         return size > F.lit(value)
-    return _UNKNOWN
+    return _unknown()
 
 
 def rule_column(tree, types: dict, as_of: dt.datetime) -> Column:
@@ -148,7 +150,7 @@ def rule_column(tree, types: dict, as_of: dt.datetime) -> Column:
     if isinstance(tree, str):
         tree = parse_value(tree)
     if not isinstance(tree, dict):
-        return _UNKNOWN
+        return _unknown()
     if "all" in tree or "any" in tree:
         kind = "all" if "all" in tree else "any"
         parts = [rule_column(c, types, as_of) for c in tree[kind] or []]

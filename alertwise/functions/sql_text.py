@@ -8,11 +8,9 @@ same way as the Spark functions in ``alertwise.functions.text``.
 
 from __future__ import annotations
 
-# Code points of the white space trimmed from text edges: Unicode White_Space
-# plus the ASCII separator controls 0x1C-0x1F.
-_SPACE_CODES = (9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239,
-                8287, 12288)
-SPACES = " || ".join(f"chr({c})" for c in _SPACE_CODES)
+from alertwise.functions.text import SPACE_CODES
+
+SPACES = " || ".join(f"chr({c})" for c in SPACE_CODES)
 
 
 def strip(x: str) -> str:
@@ -46,7 +44,7 @@ def parse_utc(x: str) -> str:
     om = f"(CASE WHEN {has} THEN CAST(substr({off}, 5, 2) AS INTEGER) ELSE 0 END)"
     valid = (f"regexp_full_match({s}, '{_TS_RE}') AND coalesce(CAST(nullif({g(4)}, '') AS INTEGER), 0) <= 23 "
              f"AND coalesce(CAST(nullif({g(5)}, '') AS INTEGER), 0) <= 59 "
-             f"AND coalesce(CAST(nullif({g(6)}, '') AS INTEGER), 0) <= 59 AND {oh} <= 23 AND {om} <= 59")
+             f"AND coalesce(CAST(nullif({g(6)}, '') AS INTEGER), 0) <= 59 AND {om} <= 59 AND {oh} * 60 + {om} <= 18 * 60")
     return (f"(CASE WHEN {valid} THEN {local} - to_minutes(CAST({sign} * ({oh} * 60 + {om}) AS BIGINT)) END)")
 
 

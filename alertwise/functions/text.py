@@ -11,14 +11,16 @@ from pyspark.sql import functions as F
 
 from alertwise.config import FRAUD_STATUSES, MISSING_TOKENS
 
-# Leading or trailing white space: Unicode white space plus the ASCII
-# separator controls that Python's str.strip also removes.
-_EDGE_SPACE = r"(?U)^[\s\x{1C}-\x{1F}\x{85}]+|[\s\x{1C}-\x{1F}\x{85}]+$"
+# Code points trimmed from text edges: Unicode White_Space plus the ASCII
+# separator controls 0x1C-0x1F (the set Python's str.strip removes).
+SPACE_CODES = (9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760, *range(8192, 8203), 8232, 8233, 8239,
+               8287, 12288)
+_SPACES = "".join(chr(c) for c in SPACE_CODES)
 
 
 def strip_text(c: Column) -> Column:
     """Trim leading and trailing white space (tabs, newlines, Unicode spaces); keep null."""
-    return F.regexp_replace(c, _EDGE_SPACE, "")
+    return F.btrim(c, F.lit(_SPACES))
 
 
 def clean_text(c: Column) -> Column:
@@ -35,43 +37,33 @@ def split_names(c: Column) -> Column:
 # YYYY-MM-DD, optionally followed by a space or T and HH:MM:SS with an
 # optional fraction of up to six digits and an optional Z or +-HH:MM offset.
 _TS_PATTERN = (
-    r"^(\d{4})-(\d{2})-(\d{2})"
-    r"(?:[ T](\d{2}):(\d{2}):(\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?)?$"
+    r"^(\d{4}-\d{2}-\d{2})"
+    r"(?:[ T](\d{2}:\d{2}:\d{2})(\.\d{1,6})?(Z|[+-]\d{2}:\d{2})?)?$"
 )
+_EPOCH = "1970-01-01 00:00:00"
 
 
 def parse_utc(c: Column) -> Column:
     """Parse free-text sheet time into a UTC TIMESTAMP_NTZ; null when unparseable.
 
     Accepts a date (midnight) or a date-time with optional fraction and offset;
-    an offset converts to UTC and no offset means UTC.  Impossible dates,
-    day-first dates, bare years and words give null.
+    an offset converts to UTC and no offset means UTC.  Impossible dates and
+    times, day-first dates, bare years and words give null.  The text is
+    rewritten once into 'yyyy-MM-dd HH:mm:ss.ffffff+HH:MM' and parsed with a
+    strict pattern, which keeps the expression small enough for codegen.
     """
     s = strip_text(c)
-    ok = s.rlike(_TS_PATTERN)
-
-    def part(i: int) -> Column:
-        return F.regexp_extract(s, _TS_PATTERN, i)
-
-    def num(i: int) -> Column:
-        return F.when(part(i) == "", F.lit(0)).otherwise(part(i).cast("int"))
-
-    frac = F.when(part(7) == "", F.lit(0).cast("decimal(8,6)")).otherwise(
-        F.concat(F.lit("0"), part(7)).cast("decimal(8,6)"))
-    seconds = (num(6).cast("decimal(8,6)") + frac).cast("decimal(8,6)")
-    local = F.try_make_timestamp_ntz(
-        years=part(1).cast("int"), months=part(2).cast("int"), days=part(3).cast("int"),
-        hours=num(4), mins=num(5), secs=seconds)
-    # A valid hour/minute/second range is checked by try_make_timestamp_ntz;
-    # second 60 would roll over, so reject it explicitly.
-    local = F.when(num(6) < 60, local)
-    off = part(8)
-    sign = F.when(F.substring(off, 1, 1) == "-", F.lit(-1)).otherwise(F.lit(1))
-    off_h = F.when(off.rlike(r"^[+-]\d{2}:\d{2}$"), F.substring(off, 2, 2).cast("int")).otherwise(0)
-    off_m = F.when(off.rlike(r"^[+-]\d{2}:\d{2}$"), F.substring(off, 5, 2).cast("int")).otherwise(0)
-    valid_off = (off_h <= 23) & (off_m <= 59)
-    shift = F.make_dt_interval(F.lit(0), sign * off_h, sign * off_m, F.lit(0).cast("decimal(8,6)"))
-    return F.when(ok & valid_off, local - shift)
+    parts = F.split(F.regexp_replace(s, _TS_PATTERN, "$1 $2$3|$4"), r"\|", 2)
+    local = F.get(parts, 0)
+    local = F.when(F.endswith(local, F.lit(" ")), F.concat(local, F.lit("00:00:00"))).otherwise(local)
+    local = F.rpad(F.when(F.contains(local, F.lit(".")), local).otherwise(F.concat(local, F.lit("."))), 26, "0")
+    off = F.get(parts, 1)
+    off = F.when((off == "") | (off == "Z"), F.lit("+00:00")).otherwise(off)
+    instant = F.try_to_timestamp(F.concat(local, off), F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
+    micros = F.unix_micros(instant)
+    utc = F.lit(_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(
+        F.lit(0), F.lit(0), F.lit(0), (micros.cast("decimal(38,0)") / F.lit(1000000)).cast("decimal(18,6)"))
+    return F.when(s.rlike(_TS_PATTERN) & micros.isNotNull(), utc)
 
 
 def is_reviewed(reviewed: Column) -> Column:

@@ -29,7 +29,7 @@ def definition_lookup(names: DataFrame, links: DataFrame, catalog: DataFrame) ->
     status = (F.when(sql.isNull(), F.lit("missing"))
                .when(sql == FAIL_TO_FETCH, F.lit("failed")).otherwise(F.lit("ok")))
     return j.select("alert", url.alias("url"), F.coalesce(sql, F.lit(FAIL_TO_FETCH)).alias("sql_text"),
-                    status.alias("status")).orderBy("alert")
+                    status.alias("status"))
 
 
 def runnable_alerts(qualifying: DataFrame, definitions: DataFrame, skip=()) -> DataFrame:
@@ -37,7 +37,7 @@ def runnable_alerts(qualifying: DataFrame, definitions: DataFrame, skip=()) -> D
     ok = definitions.where(F.col("status") == "ok")
     if skip:
         ok = ok.where(~F.col("alert").isin(*skip))
-    return qualifying.select("alert").join(ok, "alert").select("alert", "url", "sql_text").orderBy("alert")
+    return qualifying.select("alert").join(ok, "alert").select("alert", "url", "sql_text")
 
 
 def alert_slugs(catalog: DataFrame, names: DataFrame) -> DataFrame:
@@ -45,4 +45,4 @@ def alert_slugs(catalog: DataFrame, names: DataFrame) -> DataFrame:
     all_names = catalog.select(F.col("alert_name").alias("alert")).unionByName(names.select("alert")).distinct()
     with_slug = all_names.select("alert", slug(F.col("alert")).alias("slug"))
     per_slug = F.count(F.lit(1)).over(Window.partitionBy("slug"))
-    return with_slug.select("alert", "slug", (per_slug > 1).alias("shared_slug")).orderBy("alert")
+    return with_slug.select("alert", "slug", (per_slug > 1).alias("shared_slug"))

@@ -62,7 +62,7 @@ def routing_bad_org_rate(payments: DataFrame, delivery_methods: DataFrame, organ
     agg = j.groupBy("routing_number").agg(
         F.count(F.lit(1)).alias("orgs"), F.count_if(F.coalesce("_bad", F.lit(False))).alias("bad_orgs"))
     return agg.select("routing_number", "orgs", "bad_orgs",
-                      (F.col("bad_orgs") / F.col("orgs")).alias("bad_org_rate")).orderBy("routing_number")
+                      (F.col("bad_orgs") / F.col("orgs")).alias("bad_org_rate"))
 
 
 def feature_columns(catalog: DataFrame) -> list[dict]:

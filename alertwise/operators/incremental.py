@@ -97,7 +97,7 @@ def finish_metrics(grid: DataFrame, metrics: DataFrame, timeframes=TIMEFRAMES) -
         "monthly_manual_review_load", "monthly_fraud_tpv",
         passes_threshold(F.col("bad_rate_pct"), F.col("monthly_fraud_tpv"),
                          F.col("monthly_manual_review_load")).alias("passes_threshold"),
-        "error").orderBy("alert_name", "timeframe")
+        "error")
 
 
 def evaluation_grid(qualifying: DataFrame, definitions: DataFrame, skip=(), timeframes=TIMEFRAMES) -> DataFrame:
@@ -118,5 +118,4 @@ def evaluation_grid(qualifying: DataFrame, definitions: DataFrame, skip=(), time
 def escalated_alerts(incremental_value: DataFrame) -> DataFrame:
     """Alerts passing in at least one timeframe, with the passing timeframes sorted."""
     return (incremental_value.where(F.col("passes_threshold"))
-            .groupBy("alert_name").agg(F.array_sort(F.collect_set("timeframe")).alias("passing_timeframes"))
-            .orderBy("alert_name"))
+            .groupBy("alert_name").agg(F.array_sort(F.collect_set("timeframe")).alias("passing_timeframes")))

@@ -36,7 +36,7 @@ def feature_mapping(conditions: DataFrame, catalog: DataFrame) -> DataFrame:
     status = (F.when(F.col("feature").isNotNull(), F.lit("mapped"))
                .when(F.col("_skipped"), F.lit("skipped")).otherwise(F.lit("unmapped")))
     return agg.select("alert_name", "node_id", "table_alias", "column_name", "feature", "value_type",
-                      status.alias("status")).orderBy("alert_name", "node_id")
+                      status.alias("status"))
 
 
 def json_text(c: Column) -> Column:
@@ -114,8 +114,7 @@ def operator_mapping(conditions: DataFrame, mapped: DataFrame) -> DataFrame:
         .otherwise(none))
     out = j.select("alert_name", "node_id", F.col("feature").alias("fact"), F.explode(rows).alias("r"))
     return out.select("alert_name", "node_id", F.col("r.seq").cast("int").alias("seq"), "fact",
-                      F.col("r.operator").alias("operator"), F.col("r.value_json").alias("value_json")
-                      ).orderBy("alert_name", "node_id", "seq")
+                      F.col("r.operator").alias("operator"), F.col("r.value_json").alias("value_json"))
 
 
 def absolute_date_flags(conditions: DataFrame, as_of: dt.datetime) -> DataFrame:
@@ -128,8 +127,7 @@ def absolute_date_flags(conditions: DataFrame, as_of: dt.datetime) -> DataFrame:
     return flagged.select(
         "alert_name", "node_id", "table_alias", "column_name", "sql_operator",
         d.alias("literal_date"), F.datediff(d, run_date).cast("int").alias("days_offset"),
-        F.lit("flag").alias("action")).dropDuplicates(["alert_name", "node_id", "literal_date"]) \
-        .orderBy("alert_name", "node_id", "literal_date")
+        F.lit("flag").alias("action")).dropDuplicates(["alert_name", "node_id", "literal_date"])
 
 
 def feature_suggestions(mapped: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -147,8 +145,7 @@ def feature_suggestions(mapped: DataFrame, catalog: DataFrame) -> DataFrame:
     feats = catalog.where(F.col("feature").isNotNull()).select("feature").distinct()
     cond = F.exists(F.col("_kw"), lambda k: F.lower(F.col("feature")).contains(k))
     return (um.join(F.broadcast(feats), cond, "inner")
-            .select("alert_name", "node_id", "column_name", "feature")
-            .orderBy("alert_name", "node_id", "feature"))
+            .select("alert_name", "node_id", "column_name", "feature"))
 
 
 def mapping_coverage(conditions: DataFrame, mapped: DataFrame, ops: DataFrame) -> DataFrame:
@@ -175,4 +172,4 @@ def mapping_coverage(conditions: DataFrame, mapped: DataFrame, ops: DataFrame) -
         F.coalesce("unsupported", z).alias("unsupported"),
         F.coalesce("missing_columns", F.array().cast("array<string>")).alias("missing_columns"),
         ((F.coalesce("unmapped", z) == 0) & (F.coalesce("unsupported", z) == 0)).alias("fully_mappable"),
-    ).orderBy("alert_name")
+    )

@@ -40,6 +40,11 @@ def _window_order(windows=PRECISION_WINDOWS):
     return F.create_map(*[x for i, (name, _) in enumerate(windows) for x in (F.lit(name), F.lit(i))])
 
 
+def precision_order(df: DataFrame, windows=PRECISION_WINDOWS) -> DataFrame:
+    """Order precision rows by window length, then alert in code-point order."""
+    return df.orderBy(_window_order(windows)[F.col("time_window")], "alert")
+
+
 def tag_windows(df: DataFrame, ts_col: str, as_of: dt.datetime, windows=PRECISION_WINDOWS) -> DataFrame:
     """Explode each row into every trailing window whose start (as_of - length) is <= ts."""
     tags = F.array_compact(F.array(*[
@@ -62,7 +67,7 @@ def window_precision(pairs: DataFrame, as_of: dt.datetime, windows=PRECISION_WIN
     out = agg.select(
         "time_window", "alert", "total_payments", "fraud_payments",
         precision_pct(F.col("fraud_payments"), F.col("total_payments")).alias("precision_pct"))
-    return out.orderBy(_window_order(windows)[F.col("time_window")], "alert")
+    return out
 
 
 def window_coverage(pairs: DataFrame, as_of: dt.datetime, windows=PRECISION_WINDOWS) -> DataFrame:
@@ -113,4 +118,4 @@ def approx_flagged_payments(pairs: DataFrame, as_of: dt.datetime, windows=PRECIS
         F.approx_count_distinct("payment_id", rsd).cast("double").alias("distinct_payments"),
         F.approx_count_distinct(F.when(F.col("is_fraud"), F.col("payment_id")), rsd).cast("double")
         .alias("distinct_fraud_payments"))
-    return agg.orderBy(_window_order(windows)[F.col("time_window")], "alert")
+    return agg

@@ -39,7 +39,7 @@ def recommendations(escalated: DataFrame, definitions: DataFrame, precision: Dat
     tf_cols = [c for name, _, _, _ in timeframes for c in
                (f"{name}_bad_rate_pct", f"{name}_monthly_fraud_tpv", f"{name}_monthly_load", f"{name}_passes")]
     return j.select("alert_name", "url", F.coalesce("precision_windows", empty).alias("precision_windows"),
-                    *tf_cols, "sql_text", "rule_json").orderBy("alert_name")
+                    *tf_cols, "sql_text", "rule_json")
 
 
 NO_ALERTS_NOTICE = "No alerts qualified for escalation in this run."

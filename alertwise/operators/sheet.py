@@ -63,7 +63,7 @@ def ingest(sheet: DataFrame, as_of: dt.datetime, days: int = SCOPE_DAYS) -> Data
 def unique_alerts(scoped: DataFrame) -> DataFrame:
     """Distinct alert names of in-scope rows (reviewed or not), sorted in code-point order."""
     names = scoped.select(F.explode(split_names(F.col("alert_codes"))).alias("alert"))
-    return names.distinct().orderBy("alert")
+    return names.distinct()
 
 
 def alert_links(sheet: DataFrame) -> DataFrame:

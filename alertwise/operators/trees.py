@@ -53,7 +53,7 @@ def condition_tree_paths(conditions: DataFrame, max_rounds: int = 64) -> DataFra
         F.when(ok, F.size("seg") - 1).cast("int").alias("depth"),
         F.when(ok, F.col("negs")).otherwise(F.lit(0)).cast("int").alias("negations"),
         F.when(ok, F.col("negs") % 2 == 1).alias("effective_negated"),
-    ).orderBy("alert_name", "node_id")
+    )
 
 
 RULE_TREE_SCHEMA = "alert_name string, conditions_json string, kept_leaves int, dropped array<string>, skeleton boolean"
@@ -156,4 +156,4 @@ def rule_candidates(trees: DataFrame, escalated: DataFrame) -> DataFrame:
         "alert_name", F.concat(F.col("alert_name"), F.lit(" — candidate")).alias("rule_name"),
         F.lit(RULE_PRIORITY).cast("int").alias("priority"), F.lit(RULE_DECISION).alias("decision"),
         F.lit(RULE_SUBCATEGORY).alias("subcategory"), F.array().cast("array<string>").alias("mos"),
-        "conditions_json", "kept_leaves", "dropped", "skeleton").orderBy("alert_name")
+        "conditions_json", "kept_leaves", "dropped", "skeleton")

@@ -125,7 +125,7 @@ def run_partition_upsert(tables: Tables, out_dir: str) -> DataFrame:
     store_precision(changed, store, dt.datetime(2024, 1, 30))
     schema = AlertRun(tables).precision.schema
     return store.read("alert_precision", schema).select("run_date", *prec.PRECISION_COLUMNS) \
-        .orderBy("run_date", "time_window", "alert")
+
 
 
 def _dates(first: dt.date, last: dt.date) -> list[dt.date]:
@@ -162,10 +162,9 @@ def precision_backfill(tables: Tables, first: dt.date = dt.date(2023, 12, 1), la
     tagged = pairs.select("*", F.explode(tags).alias("time_window"))
     agg = tagged.groupBy("run_date", "time_window", "alert").agg(
         F.count(F.lit(1)).alias("total_payments"), F.count_if(F.col("is_fraud")).alias("fraud_payments"))
-    order = F.create_map(*[x for i, (n, _) in enumerate(windows) for x in (F.lit(n), F.lit(i))])
     return agg.select("run_date", "time_window", "alert", "total_payments", "fraud_payments",
                       prec.precision_pct(F.col("fraud_payments"), F.col("total_payments")).alias("precision_pct")
-                      ).orderBy("run_date", order[F.col("time_window")], "alert")
+                      )
 
 
 def incremental_value_backfill(tables: Tables, first: dt.date = dt.date(2024, 1, 25),
@@ -182,4 +181,4 @@ def incremental_value_backfill(tables: Tables, first: dt.date = dt.date(2024, 1,
         t = tables.with_table("alert_sheet", restrict_sheet(tables("alert_sheet"), as_of))
         iv = AlertRun(t, as_of=as_of).incremental_value
         parts.append(iv.select(F.lit(d).alias("run_date"), *iv.columns))
-    return reduce(DataFrame.unionByName, parts).orderBy("run_date", "alert_name", "timeframe")
+    return reduce(DataFrame.unionByName, parts)

@@ -39,7 +39,7 @@ def alert_links(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def unique_alerts(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
     """Distinct in-scope alert names."""
-    return _run(spark, base_dir, as_of).names
+    return _run(spark, base_dir, as_of).names.orderBy("alert")
 
 
 def alerts_without_link(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -68,8 +68,8 @@ def alert_pairs(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF)
 
 
 def alert_precision(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Precision per trailing window and alert."""
-    return _run(spark, base_dir, as_of).precision
+    """Precision per trailing window and alert, ordered by window length then alert."""
+    return prec.precision_order(_run(spark, base_dir, as_of).precision)
 
 
 def window_coverage(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
@@ -331,7 +331,7 @@ def json_round_trip(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_
     from pyspark.sql.types import _parse_datatype_string
     path = _out_dir(spark, "json_round_trip", out_dir)
     write_json(_run(spark, base_dir, as_of).incremental_value, path)
-    return read_json(spark, path, _parse_datatype_string(INCREMENTAL_SCHEMA)).orderBy("alert_name", "timeframe")
+    return read_json(spark, path, _parse_datatype_string(INCREMENTAL_SCHEMA))
 
 
 def _stream(spark: SparkSession, base_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
@@ -375,4 +375,4 @@ def sheet_precision_stream(spark: SparkSession, base_dir: str, as_of: dt.datetim
     updates = m.precision_updates(_stream(spark, base_dir, "alert_sheet"), Tables(spark, base_dir)("payment_labels"),
                                   as_of)
     m.run_to_changelog(updates, f"{base}/changelog", f"{base}/checkpoint")
-    return m.precision_table(spark, f"{base}/changelog")
+    return prec.precision_order(m.precision_table(spark, f"{base}/changelog"))

@@ -236,7 +236,7 @@ class AlertRun:
         return grid.join(counts, ["alert_name", "timeframe"], "left").select(
             "alert_name", "timeframe", F.coalesce("both", z).alias("both"),
             F.coalesce("alert_only", z).alias("alert_only"), F.coalesce("rule_only", z).alias("rule_only")
-        ).orderBy("alert_name", "timeframe")
+        )
 
     def leaf_matches(self, operators) -> DataFrame:
         return rl.leaf_matches(self.payment_features, self.operator_mapping, operators, self.as_of)

@@ -77,7 +77,7 @@ def first_decision_table(spark: SparkSession, changelog: str, codes: DataFrame)
     code_sub = codes.select("code_id", "subcategory")
     return f.join(code_sub, "code_id", "left").select(
         "entity_id", "decision_id", "decision", "source", "code_id", "created_at", "subcategory"
-    ).orderBy("entity_id")
+    )
 
 
 # -- labels per payment -------------------------------------------------------------
@@ -96,7 +96,7 @@ def label_updates(labels: DataFrame) -> DataFrame:
 
 
 def label_table(spark: SparkSession, changelog: str) -> DataFrame:
-    return latest_per_key(spark, changelog, ["payment_id"], LABEL_STATE).orderBy("payment_id")
+    return latest_per_key(spark, changelog, ["payment_id"], LABEL_STATE)
 
 
 # -- sheet precision ------------------------------------------------------------------
@@ -132,9 +132,7 @@ def precision_updates(sheet: DataFrame, labels: DataFrame, as_of: dt.datetime =
         F.count(F.lit(1)).alias("total_payments"), F.count_if(F.col("is_fraud")).alias("fraud_payments"))
 
 
-def precision_table(spark: SparkSession, changelog: str, windows=PRECISION_WINDOWS) -> DataFrame:
+def precision_table(spark: SparkSession, changelog: str) -> DataFrame:
     state = latest_per_key(spark, changelog, ["time_window", "alert"], PRECISION_STATE)
-    order = F.create_map(*[x for i, (n, _) in enumerate(windows) for x in (F.lit(n), F.lit(i))])
     return state.select("time_window", "alert", "total_payments", "fraud_payments",
-                        precision_pct(F.col("fraud_payments"), F.col("total_payments")).alias("precision_pct")
-                        ).orderBy(order[F.col("time_window")], "alert")
+                        precision_pct(F.col("fraud_payments"), F.col("total_payments")).alias("precision_pct"))

@@ -124,7 +124,7 @@ def run_partition_upsert(tables: Tables, out_dir: str) -> DataFrame:
     changed = tables.with_table("alert_sheet", restrict_sheet(tables("alert_sheet"), dt.datetime(2024, 1, 29)))
     store_precision(changed, store, dt.datetime(2024, 1, 30))
     schema = AlertRun(tables).precision.schema
-    return store.read("alert_precision", schema).select("run_date", *prec.PRECISION_COLUMNS) \
+    return store.read("alert_precision", schema).select("run_date", *prec.PRECISION_COLUMNS)
 
 
 

@@ -235,6 +235,18 @@ def rule_regex_leaves(spark: SparkSession, base_dir: str, as_of: dt.datetime = A
     return _run(spark, base_dir, as_of).leaf_matches(REGEX_OPERATORS)
 
 
+def rule_array_leaves(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Payments matching each contains/doesNotContain/intersects/containsArray rule leaf."""
+    from alertwise.operators.rules import ARRAY_OPERATORS
+    return _run(spark, base_dir, as_of).leaf_matches(ARRAY_OPERATORS)
+
+
+def rule_length_leaves(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Payments matching each lengthGreaterThan rule leaf, on text length or array size."""
+    from alertwise.operators.rules import LENGTH_OPERATORS
+    return _run(spark, base_dir, as_of).leaf_matches(LENGTH_OPERATORS)
+
+
 def routing_number_normalize(spark: SparkSession, base_dir: str) -> DataFrame:
     """Delivery-method routing numbers as nine-digit text with risk lookup."""
     from alertwise.operators.features import routing_number_normalize as norm

@@ -48,22 +48,21 @@ def parse_utc(c: Column) -> Column:
 
     Accepts a date (midnight) or a date-time with optional fraction and offset;
     an offset converts to UTC and no offset means UTC.  Impossible dates and
-    times, day-first dates, bare years and words give null.  The text is
-    rewritten once into 'yyyy-MM-dd HH:mm:ss.ffffff+HH:MM' and parsed with a
-    strict pattern, which keeps the expression small enough for codegen.
+    times, day-first dates, bare years and words give null.  Each part of the
+    pattern is extracted once and rebuilt as 'yyyy-MM-dd HH:mm:ss.ffffff+HH:MM'
+    for one strict parse; text that does not match extracts empty parts and so
+    fails that parse.  No sub-expression is repeated, which keeps the generated
+    code small.
     """
     s = strip_text(c)
-    parts = F.split(F.regexp_replace(s, _TS_PATTERN, "$1 $2$3|$4"), r"\|", 2)
-    local = F.get(parts, 0)
-    local = F.when(F.endswith(local, F.lit(" ")), F.concat(local, F.lit("00:00:00"))).otherwise(local)
-    local = F.rpad(F.when(F.contains(local, F.lit(".")), local).otherwise(F.concat(local, F.lit("."))), 26, "0")
-    off = F.get(parts, 1)
-    off = F.when((off == "") | (off == "Z"), F.lit("+00:00")).otherwise(off)
-    instant = F.try_to_timestamp(F.concat(local, off), F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX"))
-    micros = F.unix_micros(instant)
-    utc = F.lit(_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(
+    date, time, frac, off = (F.regexp_extract(s, _TS_PATTERN, i) for i in range(1, 5))
+    text = F.concat(
+        date, F.lit(" "), F.when(time == "", F.lit("00:00:00")).otherwise(time),
+        F.lit("."), F.rpad(F.substring(frac, 2, 6), 6, "0"),
+        F.when((off == "") | (off == "Z"), F.lit("+00:00")).otherwise(off))
+    micros = F.unix_micros(F.try_to_timestamp(text, F.lit("yyyy-MM-dd HH:mm:ss.SSSSSSXXX")))
+    return F.lit(_EPOCH).cast("timestamp_ntz") + F.make_dt_interval(
         F.lit(0), F.lit(0), F.lit(0), (micros.cast("decimal(38,0)") / F.lit(1000000)).cast("decimal(18,6)"))
-    return F.when(s.rlike(_TS_PATTERN) & micros.isNotNull(), utc)
 
 
 def is_reviewed(reviewed: Column) -> Column:

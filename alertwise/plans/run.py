@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from alertwise.config import (AS_OF, MIN_PRECISION_PCT, PRECISION_WINDOWS, RULE_DECISION, RULE_PRIORITY,
                               RULE_SUBCATEGORY, SCOPE_DAYS, TIMEFRAMES)
+from alertwise.functions.lineage import cut_lineage
 from alertwise.functions.literals import timeframe_tags
 from alertwise.operators import conditions as cond
 from alertwise.operators import definitions as defs
@@ -90,7 +91,8 @@ class AlertRun:
 
     @cached_property
     def precision(self) -> DataFrame:
-        return prec.window_precision(self.pairs, self.as_of, self.windows)
+        # At most alerts x windows rows, reused by qualifying, runnable, the grid and the report.
+        return cut_lineage(prec.window_precision(self.pairs, self.as_of, self.windows))
 
     @cached_property
     def coverage(self) -> DataFrame:
@@ -107,7 +109,8 @@ class AlertRun:
     # -- definitions ---------------------------------------------------------
     @cached_property
     def definitions(self) -> DataFrame:
-        return defs.definition_lookup(self.names, self.links, self.t("alert_catalog"))
+        # One row per sheet alert name, reused by the grid, runnable alerts and the report.
+        return cut_lineage(defs.definition_lookup(self.names, self.links, self.t("alert_catalog")))
 
     @cached_property
     def runnable(self) -> DataFrame:
@@ -150,7 +153,8 @@ class AlertRun:
         hits = self.hits.join(evaluated, "alert_name", "left_semi")
         payments = inc.incremental_payments(hits, self.t("decisions"), self.t("decision_codes"))
         outcomes = inc.incremental_outcomes(payments, self.t("payment_labels"))
-        return inc.finish_metrics(grid, inc.outcome_metrics(outcomes), self.timeframes)
+        # At most alerts x timeframes rows; escalation, rules, report and summary all start here.
+        return cut_lineage(inc.finish_metrics(grid, inc.outcome_metrics(outcomes), self.timeframes))
 
     @cached_property
     def escalated(self) -> DataFrame:
@@ -219,7 +223,8 @@ class AlertRun:
         grid = rules.select("alert_name", F.explode(tf).alias("timeframe"), F.lit(None).cast("string").alias("error"))
         payments = inc.incremental_payments(self.rule_hits, self.t("decisions"), self.t("decision_codes"))
         outcomes = inc.incremental_outcomes(payments, self.t("payment_labels"))
-        return inc.finish_metrics(grid, inc.outcome_metrics(outcomes), self.timeframes)
+        # At most rules x timeframes rows.
+        return cut_lineage(inc.finish_metrics(grid, inc.outcome_metrics(outcomes), self.timeframes))
 
     @cached_property
     def rule_alert_agreement(self) -> DataFrame:

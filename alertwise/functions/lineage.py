@@ -1,8 +1,9 @@
 """Lineage cuts and shared working folders for iterative and multi-stage jobs.
 
-Iterative jobs cut lineage with reliable checkpoints written to the folder
-the cluster configures as ``spark.checkpoint.dir``, so a lost executor never
-forces recomputation from the first iteration and plans stay small.
+Iterative and multi-stage jobs cut lineage by writing intermediate tables
+(Parquet, or a reliable checkpoint) to the folder the cluster configures as
+``spark.checkpoint.dir``, so a lost executor never forces recomputation from
+the first stage and downstream plans stay small.
 """
 
 from __future__ import annotations
@@ -27,9 +28,20 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` as a reliable checkpoint and continue from it."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Write ``df`` as Parquet under the shared checkpoint folder and continue from the written table.
+
+    One job computes and writes the rows (an eager ``checkpoint()`` computes
+    them twice unless cached); readers then scan the files, so a lost executor
+    never recomputes the lineage.  Parquet cannot store null-typed columns, so
+    such frames take a reliable checkpoint instead.
+    """
+    spark = df.sparkSession
+    if "void" in df.schema.simpleString():
+        checkpoint_dir(spark)
+        return df.checkpoint(eager=True)
+    path = work_path(spark, "stages")
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:

@@ -131,7 +131,9 @@ class AlertRun:
 
     @cached_property
     def hits(self) -> DataFrame:
-        return self.condition_hits.unionByName(self.grouped_hits.select("alert_name", "timeframe", "payment_id"))
+        # Evaluated over every payment once, then read by the decision narrowing and the join back to hits.
+        return cut_lineage(
+            self.condition_hits.unionByName(self.grouped_hits.select("alert_name", "timeframe", "payment_id")))
 
     @cached_property
     def flagged_decisions(self) -> DataFrame:
@@ -211,10 +213,10 @@ class AlertRun:
 
     @cached_property
     def rule_hits(self) -> DataFrame:
-        """apply_rules matches tagged with the timeframes their payment falls in."""
-        return self.rule_matches.select(
+        """apply_rules matches tagged with the timeframes their payment falls in, written once for reuse."""
+        return cut_lineage(self.rule_matches.select(
             "alert_name", F.explode(timeframe_tags(F.col("created_at"), self.as_of, self.timeframes)).alias("timeframe"),
-            "payment_id")
+            "payment_id"))
 
     @cached_property
     def rule_backtest(self) -> DataFrame:

@@ -112,7 +112,9 @@ def leaf_column(leaf: dict, types: dict, as_of: dt.datetime) -> Column:
     if op in ARRAY_OPERATORS:
         if isinstance(dtype, T.ArrayType):
             if op in ("contains", "doesNotContain"):
-                hit = F.array_contains(fact, F.lit(value))
+                # array_position skips null elements, so [x, null] does not contain y rather than "maybe";
+                # a null array stays unknown.
+                hit = F.array_position(fact, F.lit(value).cast(dtype.elementType)) > 0
                 return hit if op == "contains" else ~hit
             if not isinstance(value, list):
                 return _unknown()

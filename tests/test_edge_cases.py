@@ -196,3 +196,33 @@ def test_rule_leaves_on_facts(spark):
 def test_slug(spark):
     df = spark.createDataFrame([("(Risky) Org/Ring",), ("Café Vendor",)], "n string")
     assert [r[0] for r in df.select(slug(F.col("n"))).collect()] == ["_risky__org_ring", "caf__vendor"]
+
+
+def test_array_leaves_match_plain_python(spark):
+    # Made-up array facts: repeats, null elements, empty and null arrays.
+    rows = [("a", ["x", "y"]), ("b", ["z"]), ("c", None), ("d", []), ("e", ["x", None]), ("f", ["z", None]),
+            ("g", ["y", "y"])]
+    feats = spark.createDataFrame(rows, "payment_id string, tags array<string>")
+    types = {f.name: f.dataType for f in feats.schema.fields}
+
+    def hits(op, value):
+        col = rl.leaf_column({"fact": "tags", "operator": op, "value": value}, types, AS_OF)
+        return sorted(r.payment_id for r in feats.where(col).collect())
+
+    def brute(op, value):
+        out = []
+        for pid, tags in rows:
+            if tags is None:
+                continue
+            present = [t for t in tags if t is not None]
+            ok = {"contains": value in present, "doesNotContain": value not in present,
+                  "intersects": any(v in present for v in value),
+                  "containsArray": all(v in present for v in value)}[op]
+            if ok:
+                out.append(pid)
+        return sorted(out)
+
+    for op, value in [("contains", "x"), ("doesNotContain", "x"), ("contains", "q"), ("intersects", ["y", "z"]),
+                      ("intersects", ["q"]), ("containsArray", ["x", "y"]), ("containsArray", [])]:
+        assert hits(op, value) == brute(op, value), (op, value)
+    assert hits("lengthGreaterThan", 1) == ["a", "e", "f", "g"]

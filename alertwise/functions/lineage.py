@@ -9,20 +9,28 @@ the first stage and downstream plans stay small.
 from __future__ import annotations
 
 import os
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint folder, taken from ``spark.checkpoint.dir`` when not yet set."""
+    """The session's checkpoint folder, taken from ``spark.checkpoint.dir`` when not yet set.
+
+    A cluster must configure it to shared storage; only a local-mode session
+    without the setting gets a fresh folder of its own.
+    """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
     if not configured:
-        raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
+        # In local mode the driver's disk is the only disk, so a fresh folder of our own serves.
+        configured = tempfile.mkdtemp(prefix="alertwise-checkpoints-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured
 

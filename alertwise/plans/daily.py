@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
 from pyspark.sql import DataFrame
@@ -128,6 +129,10 @@ def run_partition_upsert(tables: Tables, out_dir: str) -> DataFrame:
 
 
 
+# Run dates of a backfill evaluated at the same time.
+BACKFILL_CONCURRENCY = 4
+
+
 def _dates(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
@@ -175,10 +180,13 @@ def incremental_value_backfill(tables: Tables, first: dt.date = dt.date(2024, 1,
     relative dates in conditions), so each date is its own plan; the plans
     are unioned into one result.
     """
-    parts = []
-    for d in _dates(first, last):
+    def one_date(d: dt.date) -> DataFrame:
         as_of = dt.datetime.combine(d, dt.time())
         t = tables.with_table("alert_sheet", restrict_sheet(tables("alert_sheet"), as_of))
         iv = AlertRun(t, as_of=as_of).incremental_value
-        parts.append(iv.select(F.lit(d).alias("run_date"), *iv.columns))
+        return iv.select(F.lit(d).alias("run_date"), *iv.columns)
+
+    # The dates are independent; submitting them from a few threads lets their small stages share the executors.
+    with ThreadPoolExecutor(max_workers=BACKFILL_CONCURRENCY) as pool:
+        parts = list(pool.map(one_date, _dates(first, last)))
     return reduce(DataFrame.unionByName, parts)

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from alertwise.operators.trees import condition_tree_paths
 from alertwise.plans import daily
 from alertwise.plans import queries as q
+from alertwise.plans.run import AlertRun
 from alertwise.plans.reference_sql import REFERENCE_SQL
 from alertwise.plans.store import RunStore
 from alertwise.sources.tables import SCHEMAS, Tables
@@ -168,3 +169,16 @@ def test_tree_paths_any_depth(spark):
     for key in [("cyc", 1), ("cyc", 2), ("cyc", 3), ("lost", 2)]:
         assert got[key].path is None and got[key].negations == 0 and got[key].effective_negated is None
     assert got[("lost", 1)].path == [1] and got[("lost", 1)].effective_negated is True
+
+
+def test_incremental_value_backfill_equals_single_runs(spark):
+    tables = Tables(spark, data("sf0.001"))
+    first, last = dt.date(2024, 1, 29), dt.date(2024, 1, 31)
+    got = daily.incremental_value_backfill(tables, first, last)
+    for d in (first, last):
+        as_of = dt.datetime.combine(d, dt.time())
+        t = tables.with_table("alert_sheet", daily.restrict_sheet(tables("alert_sheet"), as_of))
+        want = AlertRun(t, as_of=as_of).incremental_value
+        day = got.where(got.run_date == d).drop("run_date")
+        assert sorted(map(repr, day.collect())) == sorted(map(repr, want.collect()))
+    assert {r.run_date for r in got.select("run_date").distinct().collect()} <= {first, first + dt.timedelta(1), last}

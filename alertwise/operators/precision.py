@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from alertwise.config import MIN_PRECISION_PCT, PRECISION_WINDOWS
@@ -119,3 +119,20 @@ def approx_flagged_payments(pairs: DataFrame, as_of: dt.datetime, windows=PRECIS
         F.approx_count_distinct(F.when(F.col("is_fraud"), F.col("payment_id")), rsd).cast("double")
         .alias("distinct_fraud_payments"))
     return agg
+
+
+def precision_trend(backfill: DataFrame) -> DataFrame:
+    """Each backfilled precision row with the previous run date's figure for the same alert and window.
+
+    The previous run is the latest earlier run date that has a row for the
+    alert and window (an empty window gives no row, so gaps are skipped).
+    A window partition holds one row per run date of one alert and window,
+    so no group grows with the payments.  change_pct is null on the first run.
+    """
+    w = Window.partitionBy("alert", "time_window").orderBy("run_date")
+    prev_date = F.lag("run_date").over(w)
+    prev_pct = F.lag("precision_pct").over(w)
+    return backfill.select(
+        "run_date", "time_window", "alert", "total_payments", "fraud_payments", "precision_pct",
+        prev_date.alias("previous_run_date"), prev_pct.alias("previous_precision_pct"),
+        F.bround(F.col("precision_pct") - prev_pct, 2).alias("change_pct"))

@@ -319,6 +319,13 @@ def precision_backfill(spark: SparkSession, base_dir: str, first: dt.date = dt.d
     return backfill(Tables(spark, base_dir), first, last)
 
 
+def precision_trend(spark: SparkSession, base_dir: str, first: dt.date = dt.date(2023, 12, 1),
+                    last: dt.date = dt.date(2024, 1, 31)) -> DataFrame:
+    """Backfilled precision per run date with the change from the alert's previous run in the same window."""
+    from alertwise.operators.precision import precision_trend as trend
+    return trend(precision_backfill(spark, base_dir, first, last))
+
+
 def incremental_value_backfill(spark: SparkSession, base_dir: str, first: dt.date = dt.date(2024, 1, 25),
                                last: dt.date = dt.date(2024, 1, 31)) -> DataFrame:
     """Incremental value verdicts of each past daily run."""

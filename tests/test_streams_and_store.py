@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from alertwise.operators.precision import precision_trend
 from alertwise.operators.trees import condition_tree_paths
 from alertwise.plans import daily
 from alertwise.plans import queries as q
@@ -182,3 +183,25 @@ def test_incremental_value_backfill_equals_single_runs(spark):
         day = got.where(got.run_date == d).drop("run_date")
         assert sorted(map(repr, day.collect())) == sorted(map(repr, want.collect()))
     assert {r.run_date for r in got.select("run_date").distinct().collect()} <= {first, first + dt.timedelta(1), last}
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_precision_trend_matches_plain_python(spark, folder):
+    back = daily.precision_backfill(Tables(spark, data(folder)), dt.date(2024, 1, 1), dt.date(2024, 1, 31))
+    rows = back.collect()
+    got = {(r.alert, r.time_window, r.run_date): r for r in precision_trend(back).collect()}
+    assert len(got) == len(rows)
+    series = {}
+    for r in rows:
+        series.setdefault((r.alert, r.time_window), []).append(r)
+    for (alert, window), items in series.items():
+        items.sort(key=lambda r: r.run_date)
+        for prev, cur in zip([None] + items[:-1], items):
+            g = got[(alert, window, cur.run_date)]
+            assert g.precision_pct == cur.precision_pct
+            if prev is None:
+                assert g.previous_run_date is None and g.change_pct is None
+            else:
+                assert g.previous_run_date == prev.run_date
+                assert g.previous_precision_pct == prev.precision_pct
+                assert abs(g.change_pct - (cur.precision_pct - prev.precision_pct)) <= 0.005 + 1e-9

@@ -91,3 +91,13 @@ SELECT CAST(p.run_ts AS DATE) AS run_date, w.time_window, p.alert, count(*) AS t
 FROM pairs p JOIN windows w ON p.added_at >= p.run_ts - to_days(w.days)
 GROUP BY p.run_ts, w.time_window, p.alert
 """
+
+# Backfilled precision beside the previous run that has a row for the same alert and window.
+PRECISION_TREND_SQL = f"""
+SELECT run_date, time_window, alert, total_payments, fraud_payments, precision_pct,
+       lag(run_date) OVER w AS previous_run_date,
+       lag(precision_pct) OVER w AS previous_precision_pct,
+       round_even(precision_pct - lag(precision_pct) OVER w, 2) AS change_pct
+FROM ({PRECISION_BACKFILL_SQL}) b
+WINDOW w AS (PARTITION BY alert, time_window ORDER BY run_date)
+"""

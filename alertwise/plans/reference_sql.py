@@ -24,6 +24,7 @@ REFERENCE_SQL = {
     "qualifying_alerts": p.QUALIFYING_ALERTS_SQL,
     "precision_leaderboard": p.PRECISION_LEADERBOARD_SQL,
     "precision_backfill": p.PRECISION_BACKFILL_SQL,
+    "precision_trend": p.PRECISION_TREND_SQL,
     "alert_definition_lookup": d.ALERT_DEFINITION_LOOKUP_SQL,
     "runnable_alerts": d.RUNNABLE_ALERTS_SQL,
     "alert_slugs": d.ALERT_SLUGS_SQL,

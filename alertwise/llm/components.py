@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from alertwise.functions.lineage import cut_lineage
-from alertwise.llm.frames import spread_join
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -14,7 +13,9 @@ def components(links: DataFrame) -> DataFrame:
 
     Alternates two steps until nothing changes: every node hands its larger
     neighbours to its smallest one, then its smaller neighbours and itself.
-    The number of rounds grows with the logarithm of a component's size.
+    The number of rounds grows with the logarithm of a component's size.  Only
+    pairs of ids are shuffled; adaptive execution splits the links of a node
+    that has very many.
     """
     edges = cut_lineage(links.select(F.greatest("a", "b").alias("id"), F.least("a", "b").alias("root"))
                         .where("id != root").distinct())
@@ -22,10 +23,10 @@ def components(links: DataFrame) -> DataFrame:
     while True:
         both = edges.unionByName(edges.select(F.col("root").alias("id"), F.col("id").alias("root")))
         smallest = both.groupBy("id").agg(F.min("root").alias("least")).withColumn("least", F.least("id", "least"))
-        large = (spread_join(both, smallest, ["id"]).where("root > id")
+        large = (both.join(smallest, "id").where("root > id")
                  .select(F.col("root").alias("id"), F.col("least").alias("root")).distinct())
         smallest = large.groupBy("id").agg(F.min("root").alias("least"))
-        small = spread_join(large, smallest, ["id"]).select(
+        small = large.join(smallest, "id").select(
             F.explode(F.array(F.struct("id", F.col("least").alias("root")),
                               F.struct(F.col("root").alias("id"), F.col("least").alias("root")))).alias("e"))
         edges = cut_lineage(small.select("e.id", "e.root").where("id != root").distinct())

@@ -18,6 +18,7 @@ BUCKET_BITS = 8  # 256 registers
 MANTISSA_BITS = 10
 BAND_ROWS = 5
 BANDS = 2 ** BUCKET_BITS // BAND_ROWS
+PAIRS_PER_ROW = 8  # direct comparison starts once it means no more pairs than this for each row of a bucket
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -31,13 +32,15 @@ def shingle_set(text: Column, size: int) -> Column:
 
 
 def registers(hashes: np.ndarray) -> np.ndarray:
-    """HyperMinHash registers of a non-empty set of 64-bit hashes.
+    """HyperMinHash registers of a set of 64-bit hashes; all zero for an empty one.
 
     The leading bits choose the register.  It keeps the smallest remainder in
     compressed form: the count of leading zeros and the bits after them.  An
     empty register repeats the next filled one, so that small sets still agree
     in as many registers as they share elements.
     """
+    if not len(hashes):
+        return np.zeros(2 ** BUCKET_BITS, np.uint16)
     ordered = np.sort(hashes.view(np.uint64))
     owner = (ordered >> np.uint64(64 - BUCKET_BITS)).astype(np.int64)
     first = np.flatnonzero(np.diff(owner, prepend=-1))
@@ -64,11 +67,12 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             len(batch), 2 ** BUCKET_BITS)
         banded = sketches[:, :BANDS * BAND_ROWS].reshape(len(batch), BANDS, BAND_ROWS).astype(np.uint64)
         buckets = (banded * factors[:, 1:]).sum(axis=2, dtype=np.uint64) ^ factors[:, 0]
+        kept = ["doc_id", "n", "h1", "h2"]
         yield pa.RecordBatch.from_arrays([
-            batch["id"], batch["n"],
+            *(batch[c] for c in kept),
             pa.array([row.tobytes() for row in sketches], pa.binary()),
             pa.ListArray.from_arrays(np.arange(0, len(batch) * BANDS + 1, BANDS, dtype="int32"),
-                                     buckets.ravel().view(np.int64))], ["id", "n", "sketch", "buckets"])
+                                     buckets.ravel().view(np.int64))], [*kept, "sketch", "buckets"])
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -84,64 +88,72 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     10^9 pairs.  Documents that meet in a band are first compared by sketch,
     where only pairs far below the limit drop out, then by their whole sets.
 
-    A large group of near copies is not compared pair by pair.  In each round
-    one member of a bucket is compared with the members not yet in its component.
-    When rounds bring no further link, the pairs left in different components
-    are compared directly, so that no link is lost.
+    Where many documents meet, as in a large group of near copies, they are not
+    compared pair by pair.  In each round one member of a bucket is compared with
+    the members outside its component.  Once few pairs lie in different
+    components, all of these are compared directly, so that no link is lost.
 
     Null and empty texts have no shingles and no links.  Rows without an id
     aren't linked and are kept.  Rows that repeat an id are one document.  An
     empty table gives no rows.
     """
     ensure_on_executors(docs.sparkSession)
+    id_type = docs.schema["doc_id"].dataType.simpleString()
     sets = docs.select("doc_id", shingle_set(F.col("text"), shingle_words).alias("shingles"))
     members = cut_lineage(sets.select(
         "doc_id", F.size("shingles").cast("long").alias("n"), F.xxhash64("shingles").alias("h1"),
-        F.xxhash64(F.lit(1), "shingles").alias("h2")))
-    classes = (members.where("n > 0 AND doc_id IS NOT NULL").groupBy("h1", "h2").agg(F.min("doc_id").alias("id")))
-    classes = cut_lineage(classes)
-    chosen = docs.join(classes.select(F.col("id").alias("doc_id")), "doc_id", "left_semi").select(
-        F.col("doc_id").alias("id"), shingle_set(F.col("text"), shingle_words).alias("shingles"))
-    id_type = docs.schema["doc_id"].dataType.simpleString()
-    sketches = cut_lineage(chosen.where(F.size("shingles") > 0).withColumn("n", F.size("shingles")).select("id", "n", "shingles")
-                           .mapInArrow(_sketch, f"id {id_type}, n int, sketch binary, buckets array<bigint>"))
-    roots = _link(sketches, chosen, similarity)
-    labelled = (spread_join(members, classes, ["h1", "h2"], "left")
-                .join(roots, "id", "left"))
+        F.xxhash64(F.lit(1), "shingles").alias("h2"), "shingles")
+        .mapInArrow(_sketch, f"doc_id {id_type}, n long, h1 long, h2 long, sketch binary, buckets array<bigint>"))
+    copies = cut_lineage(members.where("n > 0 AND doc_id IS NOT NULL").groupBy("h1", "h2")
+                         .agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("size")).where("size > 1").drop("size"))
+    classed = cut_lineage(spread_join(members.select("doc_id", "n", "h1", "h2"), copies, ["h1", "h2"], "left")
+                          .select("doc_id", "n", F.coalesce("id", "doc_id").alias("id")))
+    repeated = classed.where("doc_id != id").select("doc_id")
+    roots = _link(members.where("n > 0 AND doc_id IS NOT NULL").join(repeated, "doc_id", "left_anti")
+                  .select(F.col("doc_id").alias("id"), "n", "sketch", "buckets"),
+                  sets.withColumnRenamed("doc_id", "id"), similarity)
     component = F.when(F.col("n") > 0, F.coalesce("root", "id")).otherwise(F.col("doc_id"))
-    return labelled.select("doc_id", F.col("n").alias("n_shingles"), component.alias("component_id")).withColumn(
+    return classed.join(roots, "id", "left").select(
+        "doc_id", F.col("n").alias("n_shingles"), component.alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")) | F.col("doc_id").isNull())
 
 
-def _link(sketches: DataFrame, chosen: DataFrame, similarity: float) -> DataFrame:
+def _link(sketches: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     """Components (id, root) of the documents whose sets are similar."""
     placed = sketches.select("id", "n", F.explode("buckets").alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high")
-    placed = cut_lineage(spread_join(placed, shared.select("bucket"), ["bucket"]))
+    shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
+    placed = cut_lineage(placed.join(shared, "bucket", "left_semi"))
     met = cut_lineage(placed.select("id").distinct())
-    sets = cut_lineage(chosen.join(met, "id", "left_semi"))
-    sketches = cut_lineage(sketches.select("id", "n", "sketch").join(met, "id", "left_semi"))
-
-    links, roots, step = None, None, 0
-    while True:
-        rows = placed if roots is None else placed.join(roots, "id", "left")
-        rows = rows.withColumn("root", F.coalesce("root", "id") if roots is not None else F.col("id"))
+    sets = cut_lineage(sets.join(met, "id", "left_semi"))
+    sketches = cut_lineage(sketches.select("id", "sketch").join(met, "id", "left_semi"))
+
+    links = roots = None
+    step, direct = 0, False
+    while not direct:
+        rows = placed.withColumn("root", F.col("id")) if roots is None else placed.join(roots, "id", "left").withColumn(
+            "root", F.coalesce("root", "id"))
+        apart = cut_lineage(rows.groupBy("bucket", "root").agg(F.count(F.lit(1)).cast("double").alias("size"))
+                            .groupBy("bucket").agg(F.sum("size").alias("size"), F.sum(F.col("size") ** 2).alias("joined"))
+                            .select("bucket", "size", ((F.col("size") ** 2 - F.col("joined")) / 2).alias("pairs"))
+                            .where("pairs > 0"))
+        pairs, size = apart.agg(F.sum("pairs"), F.sum("size")).first()
+        if not pairs and links is not None:
+            break
+        rows = cut_lineage(rows.join(apart, "bucket", "left_semi"))
+        direct = (pairs or 0) <= PAIRS_PER_ROW * (size or 0) or (step > 0 and not linked)
         pick = F.min(F.struct(F.xxhash64(F.lit(step), "id"), "id", "n", "root"))
-        hubs = rows.groupBy("bucket").agg(pick.alias("hub")).select("bucket", "hub.id", "hub.n", "hub.root")
+        hubs = rows if direct else rows.groupBy("bucket").agg(pick.alias("hub")).select("bucket", "hub.id", "hub.n", "hub.root")
         found = _similar(_pairs(rows, hubs), sketches, sets, similarity)
-        if found.isEmpty():
-            break
+        linked = not found.isEmpty()
         links = found if links is None else links.unionByName(found)
-        roots, step = components(links), step + 1
-    rest = _similar(_pairs(rows, rows), sketches, sets, similarity)
-    links = rest if links is None else links.unionByName(rest)
-    return components(links)
+        placed, roots, step = rows.drop("root"), components(links), step + 1
+    return roots
 
 
 def _pairs(rows: DataFrame, partners: DataFrame) -> DataFrame:
     """Pairs of a bucket that lie in different components and whose sizes allow the similarity."""
     other = partners.select("bucket", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-    return (spread_join(rows, other, ["bucket"]).where("root != root_b")
+    return (rows.join(other, "bucket").where("root != root_b")
             .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"),
                     F.least("n", "n_b").alias("fewer"), F.greatest("n", "n_b").alias("more")).distinct())
 

@@ -44,7 +44,7 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     such frames take a reliable checkpoint instead.
     """
     spark = df.sparkSession
-    if "void" in df.schema.simpleString():
+    if '"type":"void"' in df.schema.json():
         checkpoint_dir(spark)
         return df.checkpoint(eager=True)
     path = work_path(spark, "stages")

@@ -135,7 +135,7 @@ def feature_suggestions(mapped: DataFrame, catalog: DataFrame) -> DataFrame:
 
     Keywords are the lower-cased column name and its underscore parts of four
     or more characters.  The catalogue's feature names are a fixed, small set,
-    so the substring match is a broadcast theta join against it.
+    so each distinct keyword is matched with it once and joined back to its leaves.
     """
     um = mapped.where(F.col("status") == "unmapped").select(
         "alert_name", "node_id", "column_name",
@@ -143,9 +143,9 @@ def feature_suggestions(mapped: DataFrame, catalog: DataFrame) -> DataFrame:
             F.array(F.lower("column_name")),
             F.filter(F.split(F.lower("column_name"), "_"), lambda p: F.length(p) >= 4))).alias("_kw"))
     feats = catalog.where(F.col("feature").isNotNull()).select("feature").distinct()
-    cond = F.exists(F.col("_kw"), lambda k: F.lower(F.col("feature")).contains(k))
-    return (um.join(F.broadcast(feats), cond, "inner")
-            .select("alert_name", "node_id", "column_name", "feature"))
+    leaves = um.select("alert_name", "node_id", "column_name", F.explode("_kw").alias("_kw"))
+    found = leaves.select("_kw").distinct().join(feats, F.lower(F.col("feature")).contains(F.col("_kw")))
+    return leaves.join(found, "_kw").select("alert_name", "node_id", "column_name", "feature").distinct()
 
 
 def mapping_coverage(conditions: DataFrame, mapped: DataFrame, ops: DataFrame) -> DataFrame:

@@ -38,7 +38,7 @@ def _classified(sheet: DataFrame, as_of: dt.datetime, days: int) -> DataFrame:
         pid.alias("_pid"),
         added.alias("_added"),
         F.when(pid == "", F.lit("without_id"))
-         .when(added.isNull() | (added < F.lit(cutoff)), F.lit("out_of_scope"))
+         .when(added.isNull() | (added < ts_lit(cutoff)), F.lit("out_of_scope"))
          .otherwise(F.lit("in_scope")).alias("_scope"))
 
 

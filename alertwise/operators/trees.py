@@ -13,7 +13,7 @@ from alertwise.functions.lineage import cut_lineage
 from alertwise.functions.shipping import ensure_on_executors
 
 
-def condition_tree_paths(conditions: DataFrame, max_rounds: int = 64) -> DataFrame:
+def condition_tree_paths(conditions: DataFrame) -> DataFrame:
     """Path from the root, depth and effective negation of every condition node.
 
     Uses pointer doubling: each round joins every unresolved node with the
@@ -28,7 +28,7 @@ def condition_tree_paths(conditions: DataFrame, max_rounds: int = 64) -> DataFra
         "alert_name", "node_id", F.col("parent_id").alias("anc"), F.array("node_id").alias("seg"),
         F.col("negated").cast("int").alias("negs"), F.lit(False).alias("broken"))
     state = cut_lineage(state)
-    for _ in range(max_rounds):
+    for _ in range(64):  # each round doubles the reach, so this covers 2^64 levels and ends on cycles
         open_rows = state.where(F.col("anc").isNotNull() & ~F.col("broken"))
         if open_rows.isEmpty():
             break

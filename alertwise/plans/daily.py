@@ -7,6 +7,7 @@ import hashlib
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,25 +33,27 @@ class StopRun(Exception):
     """Raised to stop a run after a given stage (used to exercise resumption)."""
 
 
-def input_fingerprint(tables: Tables, as_of: dt.datetime, names=tuple(SCHEMAS)) -> str:
-    """Hash of as_of and every input file's path, size and modification time.
+def input_fingerprint(tables: Tables, as_of: dt.datetime, skip=(), names=tuple(SCHEMAS)) -> str:
+    """Hash of the run's parameters and of every input file's path, size and modification time.
 
-    Listing uses the binaryFile source with only metadata columns selected,
-    so no file content is read.
+    Spark lists the files without reading their content and combines them to
+    one row per table.  A table whose folder does not exist counts as empty;
+    any other failure to list it ends the run.
     """
-    h = hashlib.sha256(as_of.isoformat().encode())
+    h = hashlib.sha256(f"{as_of.isoformat()}|{sorted(skip)}".encode())
     for name in sorted(names):
         if name in tables.overrides:
             h.update(f"{name}:override:{id(tables.overrides[name])}".encode())
             continue
         try:
             files = (tables.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-                     .load(tables.path(name)).select("path", "length", "modificationTime")
-                     .orderBy("path").collect())
-        except Exception:
-            files = []
-        for f in files:
-            h.update(f"{name}|{f['path']}|{f['length']}|{f['modificationTime']}".encode())
+                     .load(tables.path(name)).select(F.xxhash64("path", "length", "modificationTime").alias("file")))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+            continue
+        state = files.agg(F.count(F.lit(1)), F.bit_xor("file"), F.bit_xor(F.xxhash64("file"))).first()
+        h.update(f"{name}|{tuple(state)}".encode())
     return h.hexdigest()
 
 
@@ -73,10 +76,17 @@ def daily_alert_run(tables: Tables, out_dir: str, as_of: dt.datetime = AS_OF, sk
     store = RunStore(tables.spark, out_dir)
     run = AlertRun(tables, as_of=as_of, skip=skip)
     run_date = as_of.date()
-    fp = input_fingerprint(tables, as_of)
+    fp = input_fingerprint(tables, as_of, skip)
     empty_after_precision = None
     for stage in STAGES:
         attr = _STAGE_ATTRS[stage]
+        stored = store.committed(stage, run_date, fp)
+        if stored is not None:
+            if stage != "label_lookup":
+                run.__dict__[attr] = stored
+            if stop_after == stage:
+                raise StopRun(stage)
+            continue
         df = getattr(run, attr)
         if stage == "label_lookup":
             df = df.drop("has_label")
@@ -85,8 +95,7 @@ def daily_alert_run(tables: Tables, out_dir: str, as_of: dt.datetime = AS_OF, sk
                 empty_after_precision = run.precision.isEmpty()
             if empty_after_precision and stage != "run_summary":
                 df = df.where(F.lit(False))
-        if store.committed_fingerprint(stage, run_date) != fp:
-            store.write(stage, df, run_date, fp)
+        store.write(stage, df, run_date, fp)
         if stop_after == stage:
             raise StopRun(stage)
         # Later stages continue from the committed output rather than the

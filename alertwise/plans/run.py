@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from alertwise.config import (AS_OF, MIN_PRECISION_PCT, PRECISION_WINDOWS, RULE_DECISION, RULE_PRIORITY,
                               RULE_SUBCATEGORY, SCOPE_DAYS, TIMEFRAMES)
 from alertwise.functions.lineage import cut_lineage
-from alertwise.functions.literals import timeframe_tags
+from alertwise.functions.literals import earliest_bound, timeframe_tags, ts_lit
 from alertwise.operators import conditions as cond
 from alertwise.operators import definitions as defs
 from alertwise.operators import features as ft
@@ -214,7 +214,9 @@ class AlertRun:
     @cached_property
     def rule_hits(self) -> DataFrame:
         """apply_rules matches tagged with the timeframes their payment falls in, written once for reuse."""
-        return cut_lineage(self.rule_matches.select(
+        recent = self.payment_features.where(F.col("created_at") >= ts_lit(earliest_bound(self.as_of, self.timeframes)))
+        matches = rl.match_rules(recent, self.live_rules(), self.as_of, keep=("payment_id", "created_at"))
+        return cut_lineage(matches.select(
             "alert_name", F.explode(timeframe_tags(F.col("created_at"), self.as_of, self.timeframes)).alias("timeframe"),
             "payment_id"))
 
@@ -251,13 +253,16 @@ class AlertRun:
     # -- precision from hits -------------------------------------------------
     @cached_property
     def hit_precision(self) -> DataFrame:
-        ctx = self.context()
+        # Only hits within the longest window count, so older payments are never read.
+        ctx = self.context(since=self.as_of - dt.timedelta(days=max(days for _, days in self.windows)))
         hits = None
         for predicates in cond.alert_predicates(self.conditions, ctx, self.as_of):
             part = cond.match_alerts(ctx, predicates, ["p__payment_id", "p__created_at"])
             hits = part if hits is None else hits.unionByName(part)
-        hits = hits.select(F.col("p__payment_id").alias("payment_id"), F.col("p__created_at").alias("created_at"),
-                           F.col("alert_name").alias("alert"))
+        if hits is None:  # no alert has conditions
+            hits = ctx.select("p__payment_id", "p__created_at", F.lit("").alias("alert_name")).where(F.lit(False))
+        hits = cut_lineage(hits.select(F.col("p__payment_id").alias("payment_id"),
+                                       F.col("p__created_at").alias("created_at"), F.col("alert_name").alias("alert")))
         labels = (self.t("payment_labels").join(hits.select("payment_id").distinct(), "payment_id", "left_semi")
                   .groupBy("payment_id").agg(F.bool_or("is_fraud").alias("_f")))
         pairs = hits.join(labels, "payment_id", "left").select(

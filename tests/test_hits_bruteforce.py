@@ -6,7 +6,7 @@ import bruteforce as bf
 from alertwise.plans import queries as q
 from alertwise.plans.reference_sql import REFERENCE_SQL
 from compare import duck
-from conftest import data
+from folders import data
 
 FOLDERS = ("sf0.01", "odd")
 

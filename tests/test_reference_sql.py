@@ -5,7 +5,7 @@ import pytest
 from alertwise.plans import queries as q
 from alertwise.plans.reference_sql import REFERENCE_SQL
 from compare import assert_same, duck
-from conftest import data
+from folders import data
 
 FOLDERS = ("sf0.01", "odd")
 

@@ -18,7 +18,7 @@ from alertwise.plans.store import RunStore
 from alertwise.sources.tables import SCHEMAS, Tables
 from alertwise.streaming import maintained as m
 from compare import assert_same, duck, rows_of_spark
-from conftest import data
+from folders import data
 
 
 def _split(table_path, out_dir, parts, seed):

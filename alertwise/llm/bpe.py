@@ -38,7 +38,9 @@ class BytePairEncoder:
     """Encodes text to ids as the tokenizer file states, and ids back to vocabulary strings.
 
     Covers byte-level vocabularies whose text is normalised by NFC, pattern
-    replacement and lower-casing and split by one pattern.
+    replacement and lower-casing and split by one pattern.  Characters newer
+    than Unicode 13 follow Python's character tables, which may order or lower-case
+    them otherwise than another library's.
     """
 
     def __init__(self, definition: dict):

@@ -79,7 +79,7 @@ class PageReader(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.root = Element("page")
         self.stack = [("page", self.root)]
-        self.texts: list[tuple[tuple[str, ...], str]] = []  # labels from the root, text; an empty path starts a new block
+        self.texts: list[tuple[tuple[str, ...] | None, str]] = []  # labels from the root, text; None starts a new block
         self.feed(html)
         self.close()
 
@@ -92,7 +92,7 @@ class PageReader(HTMLParser):
         if tag in CLOSES:
             self._close(CLOSES[tag], {"article", "dl", "ol", "section", "table", "ul", "div"})
         if tag not in INLINE:
-            self.texts.append(((), ""))
+            self.texts.append((None, ""))
         if tag in VOID:
             return
         element = Element(label(tag, dict(attrs)))
@@ -101,7 +101,7 @@ class PageReader(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
-            self.texts.append(((), ""))
+            self.texts.append((None, ""))
         self._close({tag}, set())
 
     def _close(self, tags: set[str], within: set[str]) -> None:
@@ -230,11 +230,11 @@ def content_path(wrapper: Element) -> list[str]:
 def main_text(html: str, path: list[str]) -> str:
     """Text of the elements under ``path``, without furniture; of the whole page where it lacks that path."""
     texts = PageReader(html).texts
-    if not any(list(labels[:len(path)]) == path for labels, _ in texts):
+    if not any(labels is not None and list(labels[:len(path)]) == path for labels, _ in texts):
         path = []
     blocks, block = [], []
     for labels, text in texts:
-        if not labels:
+        if labels is None:
             blocks.append("".join(block))
             block = []
         elif list(labels[:len(path)]) == path and not any(map(is_aside, labels)) and (

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -16,9 +17,9 @@ from alertwise.llm.frames import bind, spread_join, text_or_empty, words
 
 BUCKET_BITS = 8  # 256 registers
 MANTISSA_BITS = 10
-BAND_ROWS = 5
+BAND_ROWS = 6
 BANDS = 2 ** BUCKET_BITS // BAND_ROWS
-PAIRS_PER_ROW = 8  # direct comparison starts once it means no more pairs than this for each row of a bucket
+PAIRS_PER_ROW = 8  # a bucket is compared directly once this means no more pairs for each of its rows
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -83,15 +84,16 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     reachable over links, and the document with that id is kept.
 
     Documents with equal sets form one class, and only one document of a class
-    is compared.  Its HyperMinHash sketch is cut into 51 bands of five
-    registers; two documents at 0.8 miss each other in all bands about once in
-    10^9 pairs.  Documents that meet in a band are first compared by sketch,
+    is compared.  Its HyperMinHash sketch is cut into 42 bands of six
+    registers; two documents at 0.8 miss each other in all bands about three
+    times in 10^6 pairs.  Documents that meet in a band are first compared by sketch,
     where only pairs far below the limit drop out, then by their whole sets.
 
     Where many documents meet, as in a large group of near copies, they are not
-    compared pair by pair.  In each round one member of a bucket is compared with
-    the members outside its component.  Once few pairs lie in different
-    components, all of these are compared directly, so that no link is lost.
+    compared pair by pair.  In each round one member of such a bucket is compared
+    with the members outside its component.  Once few pairs of a bucket lie in
+    different components, all of these are compared, so that no link is lost.
+    What counts as few grows fourfold with each round, so the rounds end.
 
     Null and empty texts have no shingles and no links.  Rows without an id
     aren't linked and are kept.  Rows that repeat an id are one document.  An
@@ -127,35 +129,42 @@ def _link(sketches: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     sets = cut_lineage(sets.join(met, "id", "left_semi"))
     sketches = cut_lineage(sketches.select("id", "sketch").join(met, "id", "left_semi"))
 
-    links = roots = None
-    step, direct = 0, False
-    while not direct:
+    roots, pairs_per_row = None, PAIRS_PER_ROW
+    for step in count():
         rows = placed.withColumn("root", F.col("id")) if roots is None else placed.join(roots, "id", "left").withColumn(
             "root", F.coalesce("root", "id"))
-        apart = cut_lineage(rows.groupBy("bucket", "root").agg(F.count(F.lit(1)).cast("double").alias("size"))
-                            .groupBy("bucket").agg(F.sum("size").alias("size"), F.sum(F.col("size") ** 2).alias("joined"))
-                            .select("bucket", "size", ((F.col("size") ** 2 - F.col("joined")) / 2).alias("pairs"))
-                            .where("pairs > 0"))
-        pairs, size = apart.agg(F.sum("pairs"), F.sum("size")).first()
-        if not pairs and links is not None:
-            break
-        rows = cut_lineage(rows.join(apart, "bucket", "left_semi"))
-        direct = (pairs or 0) <= PAIRS_PER_ROW * (size or 0) or (step > 0 and not linked)
-        pick = F.min(F.struct(F.xxhash64(F.lit(step), "id"), "id", "n", "root"))
-        hubs = rows if direct else rows.groupBy("bucket").agg(pick.alias("hub")).select("bucket", "hub.id", "hub.n", "hub.root")
-        found = _similar(_pairs(rows, hubs), sketches, sets, similarity)
-        linked = not found.isEmpty()
-        links = found if links is None else links.unionByName(found)
-        placed, roots, step = rows.drop("root"), components(links), step + 1
-    return roots
-
-
-def _pairs(rows: DataFrame, partners: DataFrame) -> DataFrame:
-    """Pairs of a bucket that lie in different components and whose sizes allow the similarity."""
-    other = partners.select("bucket", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-    return (rows.join(other, "bucket").where("root != root_b")
+        parts = rows.groupBy("bucket", "root").agg(F.count(F.lit(1)).cast("double").alias("size"))
+        apart = (parts.groupBy("bucket").agg(F.sum("size").alias("size"), F.sum(F.col("size") ** 2).alias("joined"),
+                                             F.max(F.struct("size", "root")).alias("largest"))
+                 .withColumn("pairs", (F.col("size") ** 2 - F.col("joined")) / 2).where("pairs > 0")
+                 .select("bucket", F.col("largest.root").alias("main"),
+                         (F.col("pairs") <= pairs_per_row * F.col("size")).alias("direct")))
+        rows = cut_lineage(rows.join(apart, "bucket"))
+        links = _similar(_pairs(rows, step), sketches, sets, similarity)
+        if roots is not None:
+            links = links.unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b")))
+        roots = components(links)
+        placed = rows.where("NOT direct").select("id", "n", "bucket")
+        if placed.isEmpty():
+            return roots
+        pairs_per_row *= 4
+
+
+def _pairs(rows: DataFrame, step: int) -> DataFrame:
+    """Pairs to compare: in different components of a bucket, and of sizes that allow the similarity.
+
+    In a direct bucket, the rows outside its largest component meet all others;
+    in any other bucket one row does.  Buckets choose that row in four ways, so
+    that a large group is compared with about four of its members.
+    """
+    pick = F.min(F.struct(F.xxhash64(F.lit(step), F.pmod("bucket", F.lit(4)), "id"), "id", "n", "root"))
+    hubs = rows.where("NOT direct").groupBy("bucket").agg(pick.alias("hub")).select("bucket", "hub.id", "hub.n", "hub.root")
+    partners = rows.where("direct AND root != main").select("bucket", "id", "n", "root").unionByName(hubs).select(
+        "bucket", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
+    return (rows.join(partners, "bucket").where("root != root_b AND (NOT direct OR root = main OR id < b)")
             .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"),
-                    F.least("n", "n_b").alias("fewer"), F.greatest("n", "n_b").alias("more")).distinct())
+                    F.least("n", "n_b").alias("fewer"), F.greatest("n", "n_b").alias("more"))
+            .distinct())
 
 
 def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:

@@ -230,8 +230,12 @@ def _chunks(by_alert: dict, limit: int = MAX_NODES_PER_PLAN):
         yield chunk
 
 
-def alert_predicates(conditions: DataFrame, ctx: DataFrame, as_of: dt.datetime):
-    """Yield lists of (alert_name, predicate Column) per plan-sized chunk of the catalogue."""
+def compile_alerts(conditions: DataFrame, ctx: DataFrame, as_of: dt.datetime):
+    """Yield lists of (alert_name, predicate Column, error) per plan-sized chunk of the catalogue.
+
+    A definition that can't be compiled has no predicate but an error text, so
+    that one bad alert never stops the others.
+    """
     d0 = midnight(as_of)
     types = {f.name: f.dataType for f in ctx.schema.fields}
 
@@ -239,9 +243,29 @@ def alert_predicates(conditions: DataFrame, ctx: DataFrame, as_of: dt.datetime):
         col, dtype = context_column(types, row["table_alias"], row["column_name"])
         return leaf_predicate(col, dtype, row["sql_operator"], row["operands"], d0)
 
+    def compiled(name, rows):
+        try:
+            return name, compile_tree(rows, leaf), None
+        except Exception as e:  # whatever is wrong with a definition is reported as that alert's error
+            return name, None, f"{type(e).__name__}: {e}"
+
     by_alert = _catalogue_rows(conditions)
     for names in _chunks(by_alert):
-        yield [(name, compile_tree(by_alert[name], leaf)) for name in names]
+        yield [compiled(name, by_alert[name]) for name in names]
+
+
+def alert_predicates(conditions: DataFrame, ctx: DataFrame, as_of: dt.datetime):
+    """Yield lists of (alert_name, predicate Column) per chunk, without the definitions that fail."""
+    for chunk in compile_alerts(conditions, ctx, as_of):
+        predicates = [(name, predicate) for name, predicate, error in chunk if error is None]
+        if predicates:
+            yield predicates
+
+
+def definition_errors(conditions: DataFrame, ctx: DataFrame, as_of: dt.datetime) -> dict[str, str]:
+    """Error text of each alert whose definition can't be compiled."""
+    return {name: error for chunk in compile_alerts(conditions, ctx, as_of)
+            for name, _, error in chunk if error is not None}
 
 
 def match_alerts(ctx: DataFrame, predicates, keep: list[str]) -> DataFrame:

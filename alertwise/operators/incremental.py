@@ -100,17 +100,21 @@ def finish_metrics(grid: DataFrame, metrics: DataFrame, timeframes=TIMEFRAMES) -
         "error")
 
 
-def evaluation_grid(qualifying: DataFrame, definitions: DataFrame, skip=(), timeframes=TIMEFRAMES) -> DataFrame:
+def evaluation_grid(qualifying: DataFrame, definitions: DataFrame, skip=(), timeframes=TIMEFRAMES,
+                    failed: dict[str, str] | None = None) -> DataFrame:
     """(alert_name, timeframe, error) for every qualifying alert; error null when it will be evaluated.
 
     error is 'Fail to fetch' when the catalogue holds the fetch-failure marker,
     'missing' when no definition was found and 'skipped' for skip-listed alerts.
+    ``failed`` holds the error text of alerts whose definition can't be evaluated.
     """
     status = definitions.select(F.col("alert"), "status")
     q = qualifying.select("alert").join(status, "alert", "left")
     error = (F.when(F.col("status") == "failed", F.lit(FAIL_TO_FETCH))
              .when(F.col("status").isNull() | (F.col("status") == "missing"), F.lit("missing"))
              .when(F.col("alert").isin(*skip) if skip else F.lit(False), F.lit("skipped")))
+    for name, text in (failed or {}).items():
+        error = error.when(F.col("alert") == name, F.lit(text))
     tf = F.array(*[F.lit(name) for name, _, _, _ in timeframes])
     return q.select(F.col("alert").alias("alert_name"), F.explode(tf).alias("timeframe"), error.alias("error"))
 

@@ -149,7 +149,8 @@ class AlertRun:
 
     @cached_property
     def incremental_value(self) -> DataFrame:
-        grid = inc.evaluation_grid(self.qualifying, self.definitions, self.skip, self.timeframes)
+        failed = cond.definition_errors(self.conditions, self.context(), self.as_of)
+        grid = inc.evaluation_grid(self.qualifying, self.definitions, self.skip, self.timeframes, failed)
         # Only hits of alerts that will be evaluated reach the decision log.
         evaluated = grid.where(F.col("error").isNull()).select(F.col("alert_name")).distinct()
         hits = self.hits.join(evaluated, "alert_name", "left_semi")

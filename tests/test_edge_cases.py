@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from alertwise.functions.metrics import monthly_count, precision_pct, rate_pct_half_up
 from alertwise.functions.text import slug
+from alertwise.operators import conditions as cond
 from alertwise.operators import incremental as inc
 from alertwise.operators import mapping as mp
 from alertwise.operators import rules as rl
@@ -226,3 +227,27 @@ def test_array_leaves_match_plain_python(spark):
                       ("intersects", ["q"]), ("containsArray", ["x", "y"]), ("containsArray", [])]:
         assert hits(op, value) == brute(op, value), (op, value)
     assert hits("lengthGreaterThan", 1) == ["a", "e", "f", "g"]
+
+
+def test_failing_definition_spares_other_alerts(spark):
+    out_of_range = "DATEADD(day, -999999, CURRENT_DATE())"
+    conditions = spark.createDataFrame([
+        _leaf("bad", 1, None, "leaf", "p", "created_at", ">=", [out_of_range]),
+        _leaf("good", 1, None, "leaf", "p", "amount", ">", ["10"])], SCHEMAS["alert_conditions"])
+    ctx = spark.createDataFrame([("a", 5.0, AS_OF), ("b", 50.0, AS_OF)],
+                                "p__payment_id string, p__amount double, p__created_at timestamp_ntz")
+    hits = [cond.match_alerts(ctx, p, ["p__payment_id"]).collect() for p in cond.alert_predicates(conditions, ctx, AS_OF)]
+    assert [[tuple(r) for r in part] for part in hits] == [[("b", "good")]]
+
+    failed = cond.definition_errors(conditions, ctx, AS_OF)
+    assert list(failed) == ["bad"] and failed["bad"].startswith("OverflowError")
+    names = spark.createDataFrame([("bad",), ("good",)], "alert string")
+    definitions = names.selectExpr("alert", "'ok' AS status")
+    metrics = spark.createDataFrame([("good", "last_2w", 4, 2, None)], "alert_name string, timeframe string, "
+                                    "manual_review_load long, fraud_count long, fraud_tpv decimal(18,2)")
+    rows = {(r.alert_name, r.timeframe): r for r in inc.finish_metrics(
+        inc.evaluation_grid(names, definitions, failed=failed), metrics).collect()}
+    assert len(rows) == 4
+    bad, good = rows["bad", "last_2w"], rows["good", "last_2w"]
+    assert (bad.error, bad.manual_review_load, bad.fraud_count) == (failed["bad"], 0, 0)
+    assert (good.error, good.manual_review_load, good.fraud_count) == (None, 4, 2)

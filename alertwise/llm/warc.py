@@ -79,8 +79,8 @@ def split_members(spark: SparkSession, source: str, target: str) -> DataFrame:
             for path in batch["path"]:
                 yield _rewrite_file(path, target)
 
-    paths = files.repartition("path")
-    paths.mapInPandas(rewrite, INDEX_SCHEMA).write.parquet(os.path.join(target, "index"))
+    # Spark groups the files into tasks by their size; a shuffle of the short paths would merge them into one task.
+    files.mapInPandas(rewrite, INDEX_SCHEMA).write.parquet(os.path.join(target, "index"))
     return spark.read.schema(INDEX_SCHEMA).parquet(os.path.join(target, "index"))
 
 

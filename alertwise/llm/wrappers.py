@@ -13,6 +13,7 @@ import json
 import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -127,11 +128,19 @@ class PageReader(HTMLParser):
 
 def label(tag: str, attrs: dict) -> str:
     """Tag, with the furniture words of its class, id and role: all that matters for telling template parts apart."""
-    names = " ".join(attrs.get(a) or "" for a in ("class", "id", "role")).lower()
+    if not attrs:
+        return tag
+    return _marked(tag, f"{attrs.get('class') or ''} {attrs.get('id') or ''} {attrs.get('role') or ''}")
+
+
+@lru_cache(1 << 14)
+def _marked(tag: str, names: str) -> str:
+    names = names.lower()
     marks = sorted(ASIDE_WORDS.intersection(re.split(r"[^a-z]+", names)))
     return ".".join([tag, *marks])
 
 
+@lru_cache(1 << 14)
 def is_aside(name: str) -> bool:
     tag, *marks = name.split(".")
     return tag in ASIDE_TAGS or (bool(marks) and tag not in ("html", "body", *MAIN_TAGS))

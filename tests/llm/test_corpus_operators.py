@@ -131,6 +131,22 @@ def test_shards_are_even_and_keep_copies_together(docs, rows):
     assert all(len(s) == 1 for s in shards.values())
 
 
+@pytest.mark.parametrize("sizes, apart", [
+    ([2] * 2000, 0),  # every text twice
+    ([320] * 6 + [1] * 2080, 0),  # six groups of 8 percent of the rows
+    ([3] * 800 + [2] * 800, 0),  # no single rows to close gaps with
+    ([1500] + [2] * 1250, 1),  # a group larger than any shard
+])
+def test_groups_that_fit_are_not_cut(spark, sizes, apart):
+    texts = [f"text {group}" for group, size in enumerate(sizes) for _ in range(size)]
+    found = shard_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), 8).collect()
+    shards = collections.defaultdict(set)
+    for r in found:
+        shards[texts[r.doc_id]].add(r.shard)
+    assert sorted((r.shard, r.slot) for r in found) == [(s, i) for s in range(8) for i in range(500)]
+    assert sum(len(s) > 1 for s in shards.values()) == apart
+
+
 @pytest.mark.parametrize("size", [2, 5])
 def test_near_duplicates(docs, rows, size):
     sets = {}

@@ -201,11 +201,7 @@ def page_pattern(element: Element) -> Element:
 
 
 def content_path(wrapper: Element) -> list[str]:
-    """Labels from the root to the part that holds the host's main text.
-
-    An article or main element wins.  Otherwise the path descends from the
-    root while one child holds most of the words outside furniture and links.
-    """
+    """Labels from the root to the host's article or main element; empty, for the whole page, where it has neither."""
     def weight(e: Element) -> int:
         return 0 if is_aside(e.label) else e.words - e.linked + sum(map(weight, e.children))
 
@@ -224,16 +220,7 @@ def content_path(wrapper: Element) -> list[str]:
                 return [c.label, *below]
         return None
 
-    for tag in MAIN_TAGS:
-        if path := named(wrapper, tag):
-            return path
-    path, here = [], wrapper
-    while True:
-        heaviest = max(parts(here), key=weight, default=None)
-        if heaviest is None or heaviest.label in ("#text", "p") or weight(heaviest) <= 0.7 * weight(here):
-            return path
-        path.append(heaviest.label)
-        here = heaviest
+    return next((path for tag in MAIN_TAGS if (path := named(wrapper, tag))), [])
 
 
 def main_text(html: str, path: list[str]) -> str:
@@ -246,8 +233,7 @@ def main_text(html: str, path: list[str]) -> str:
         if labels is None:
             blocks.append("".join(block))
             block = []
-        elif list(labels[:len(path)]) == path and not any(map(is_aside, labels)) and (
-                path or not any(name.split(".")[0] == "header" for name in labels)):
+        elif list(labels[:len(path)]) == path and not any(map(is_aside, labels)):
             block.append(text)
     return " ".join(" ".join([*blocks, "".join(block)]).split())
 

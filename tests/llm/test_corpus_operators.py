@@ -214,6 +214,17 @@ def test_main_text(spark, pages):
     assert extract_main_text(spark.createDataFrame([], PAGES)).count() == 0
 
 
+def main_texts(spark, html):
+    rows = [(i, "https://a.example/", page, "d", "t") for i, page in enumerate(html)]
+    return [r.text for r in sorted(extract_main_text(spark.createDataFrame(rows, PAGES)).collect())]
+
+
+def test_main_text_without_article_element(spark):
+    page = "<body><h1>Title {0}</h1><div>" + "long {0} " * 40 + "</div><section><ul><li>Point {0}</ul></section></body>"
+    assert main_texts(spark, [page.format(i) for i in range(5)]) == [
+        f"Title {i} " + f"long {i} " * 40 + f"Point {i}" for i in range(5)]
+
+
 def test_page_languages(spark):
     # Made-up sentences that stand for two languages.
     english, german = "the house and the garden of the king ", "das haus und der garten von dem koenig "

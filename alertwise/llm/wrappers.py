@@ -37,12 +37,18 @@ ENDS_PARAGRAPH = {"address", "article", "aside", "blockquote", "div", "dl", "fie
 # Elements that never hold main text.
 ASIDE_TAGS = {"aside", "button", "dialog", "footer", "form", "head", "iframe", "menu", "nav", "noscript", "object", "script",
               "select", "style", "svg", "template", "textarea"}
-# Words in class, id and role that mark page furniture.
+# Names in class, id and role that mark page furniture, alone or together with words about layout.
 ASIDE_WORDS = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "breadcrumb", "breadcrumbs", "comment", "comments",
                "complementary", "consent", "contentinfo", "cookie", "cookies", "disqus", "footer", "login", "masthead",
                "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pagination", "popup",
                "promo", "related", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe",
                "toolbar", "widget"}
+LAYOUT_WORDS = {"area", "bar", "block", "bottom", "box", "button", "buttons", "container", "form", "inner", "item", "items",
+                "left", "links", "list", "main", "outer", "panel", "posts", "primary", "right", "secondary", "site", "slot",
+                "top", "unit", "wrap", "wrapper"}
+# Inside an article only these count: they differ from page to page, so the template's fixed text doesn't show them.
+VARYING_WORDS = {"ad", "ads", "advert", "advertisement", "adverts", "comments", "disqus", "sponsored"}
+ANCHORED = {"h1", "h2", "h3", "h4", "h5", "h6", "section"}  # their ids name the topic
 MAIN_TAGS = ("article", "main")
 GROUP = "(group)"
 
@@ -96,7 +102,7 @@ class PageReader(HTMLParser):
             self.texts.append((None, ""))
         if tag in VOID:
             return
-        element = Element(label(tag, dict(attrs)))
+        element = Element(label(tag, dict(attrs), any(t in MAIN_TAGS for t, _ in self.stack)) if attrs else tag)
         self.stack[-1][1].children.append(element)
         self.stack.append((tag, element))
 
@@ -126,18 +132,20 @@ class PageReader(HTMLParser):
         self.texts.append((tuple(e.label for _, e in self.stack[1:]), data))
 
 
-def label(tag: str, attrs: dict) -> str:
-    """Tag, with the furniture words of its class, id and role: all that matters for telling template parts apart."""
-    if not attrs:
-        return tag
-    return _marked(tag, f"{attrs.get('class') or ''} {attrs.get('id') or ''} {attrs.get('role') or ''}")
+def label(tag: str, attrs: dict, in_article: bool) -> str:
+    """Tag, with the furniture names of its class, id and role: all that matters for telling template parts apart."""
+    anchor = "" if in_article or tag in ANCHORED else attrs.get("id") or ""
+    return _marked(tag, f"{attrs.get('class') or ''} {anchor} {attrs.get('role') or ''}", in_article)
 
 
 @lru_cache(1 << 14)
-def _marked(tag: str, names: str) -> str:
-    names = names.lower()
-    marks = sorted(ASIDE_WORDS.intersection(re.split(r"[^a-z]+", names)))
-    return ".".join([tag, *marks])
+def _marked(tag: str, names: str, in_article: bool) -> str:
+    marks = set()
+    for name in names.lower().split():
+        parts = set(re.split(r"[^a-z]+", name)) - {""}
+        if parts <= ASIDE_WORDS | LAYOUT_WORDS:
+            marks |= parts & (VARYING_WORDS if in_article else ASIDE_WORDS)
+    return ".".join([tag, *sorted(marks)])
 
 
 @lru_cache(1 << 14)

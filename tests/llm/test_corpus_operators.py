@@ -225,6 +225,14 @@ def test_main_text_without_article_element(spark):
         f"Title {i} " + f"long {i} " * 40 + f"Point {i}" for i in range(5)]
 
 
+def test_topics_named_like_furniture_stay(spark):
+    page = ('<article><h2 id="binary-search">Search {0}</h2><section id="related-work">Work {0}</section>'
+            '<div class="social-science">Science {0}</div><p class="notice">Mind {0}</p></article>')
+    for html in (page, page.replace("article", "div").replace("notice", "text")):
+        assert main_texts(spark, [html.format(i) for i in range(4)]) == [
+            f"Search {i} Work {i} Science {i} Mind {i}" for i in range(4)]
+
+
 def test_page_languages(spark):
     # Made-up sentences that stand for two languages.
     english, german = "the house and the garden of the king ", "das haus und der garten von dem koenig "

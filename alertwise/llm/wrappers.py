@@ -3,8 +3,9 @@
 Pages of a host come from few templates.  A wrapper is a regular expression
 over the page's elements without alternatives: elements in sequence, some
 optional, some repeated, with slots for text.  It is inferred by aligning the
-host's pages one after the other.  Because it gathers the text of all pages, it
-shows which part of the template holds the article.
+host's pages one after the other, and shows which part of the template holds the
+article.  Text that stays the same across the host's pages belongs to the
+template; where texts differ, the template has a slot, and its text is the page's own.
 """
 
 from __future__ import annotations
@@ -14,6 +15,7 @@ import re
 from collections.abc import Iterator
 from difflib import SequenceMatcher
 from functools import lru_cache
+from hashlib import blake2b
 from html.parser import HTMLParser
 
 import pandas as pd
@@ -50,6 +52,7 @@ LAYOUT_WORDS = {"area", "bar", "block", "bottom", "box", "button", "buttons", "c
 VARYING_WORDS = {"ad", "ads", "advert", "advertisement", "adverts", "comments", "disqus", "sponsored"}
 ANCHORED = {"h1", "h2", "h3", "h4", "h5", "h6", "section"}  # their ids name the topic
 MAIN_TAGS = ("article", "main")
+MIN_PAGES = 3  # text on fewer different pages isn't taken for template text
 GROUP = "(group)"
 
 
@@ -231,19 +234,32 @@ def content_path(wrapper: Element) -> list[str]:
     return next((path for tag in MAIN_TAGS if (path := named(wrapper, tag))), [])
 
 
-def main_text(html: str, path: list[str]) -> str:
-    """Text of the elements under ``path``, without furniture; of the whole page where it lacks that path."""
+def page_blocks(texts: list) -> Iterator[tuple[tuple[str, ...], str]]:
+    """Blocks of text outside furniture, in page order: labels of the first text, and the text with single spaces."""
+    first, block = None, []
+    for labels, text in [*texts, (None, "")]:
+        if labels is not None:
+            if not any(map(is_aside, labels)):
+                first = labels if first is None else first
+                block.append(text)
+        elif block:
+            if text := " ".join("".join(block).split()):
+                yield first, text
+            first, block = None, []
+
+
+def text_key(text: str) -> int:
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
+def main_text(html: str, path: list[str], fixed: set[int]) -> str:
+    """Text under ``path`` without furniture and the template's ``fixed`` texts; of the whole page where it lacks that path."""
     texts = PageReader(html).texts
-    if not any(labels is not None and list(labels[:len(path)]) == path for labels, _ in texts):
-        path = []
-    blocks, block = [], []
-    for labels, text in texts:
-        if labels is None:
-            blocks.append("".join(block))
-            block = []
-        elif list(labels[:len(path)]) == path and not any(map(is_aside, labels)):
-            block.append(text)
-    return " ".join(" ".join([*blocks, "".join(block)]).split())
+    start = tuple(path)
+    if not any(labels is not None and labels[:len(start)] == start for labels, _ in texts):
+        start = ()
+    return " ".join(text for labels, text in page_blocks(texts)
+                    if labels[:len(start)] == start and not (fixed and text_key(text) in fixed))
 
 
 def _merge_host(rows: pd.DataFrame) -> pd.DataFrame:
@@ -255,31 +271,73 @@ def _merge_host(rows: pd.DataFrame) -> pd.DataFrame:
 
 
 def host_wrappers(pages: DataFrame) -> DataFrame:
-    """One wrapper per host: host_key, wrapper (JSON).
+    """One wrapper per host: host_key, wrapper (JSON) and fixed (keys of the template's texts, separated by spaces).
 
-    Each task aligns the pages it reads, host by host, so only wrappers are
-    shuffled.  They are merged in two levels, so a host found in every task
-    doesn't send all its partial wrappers to one task at once.
+    Each task aligns the pages it reads, host by host, so only wrappers and
+    keys of texts are shuffled.  Wrappers are merged in two levels, so a host
+    found in every task doesn't send all its partial wrappers to one task at once.
     """
     def infer(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         wrappers: dict[str, Element] = {}
         for batch in batches:
+            found = []
             for host, html in zip(batch["host_key"], batch["html"]):
-                page = page_pattern(PageReader(html).root)
+                reader = PageReader(html)
+                texts = {text_key(text): text for _, text in page_blocks(reader.texts)}
+                page_key = text_key(" ".join(map(str, sorted(texts))))
+                found += [(host, None, page_key, key, len(text), text_key(" ".join(text.split(None, 5)[:5])))
+                          for key, text in texts.items()]
+                page = page_pattern(reader.root)
                 wrappers[host] = align(wrappers[host], page) if host in wrappers else page
+            yield pd.DataFrame(found, columns=columns).astype({c: "Int64" for c in columns[2:]})
         yield pd.DataFrame({"host_key": list(wrappers), "wrapper": [json.dumps(w.plain()) for w in wrappers.values()]},
-                           dtype=object)
+                           dtype=object).reindex(columns=columns).astype({c: "Int64" for c in columns[2:]})
 
-    partial = pages.select("host_key", "html").mapInPandas(infer, "host_key string, wrapper string")
-    partial = partial.withColumn("part", F.pmod(F.xxhash64("wrapper"), F.lit(32)))
+    columns = ["host_key", "wrapper", "page", "text", "length", "opening"]
+    read = cut_lineage(pages.select("host_key", "html").mapInPandas(
+        infer, "host_key string, wrapper string, page long, text long, length long, opening long"))
+    partial = read.where("wrapper IS NOT NULL").select("host_key", "wrapper", F.pmod(F.xxhash64("wrapper"), F.lit(32)).alias("part"))
     schema = "host_key string, wrapper string, part long"
     merged = partial.groupBy("host_key", "part").applyInPandas(_merge_host, schema)
-    return merged.groupBy("host_key").applyInPandas(_merge_host, schema).drop("part")
+    merged = merged.groupBy("host_key").applyInPandas(_merge_host, schema).drop("part")
+    fixed = fixed_texts(read.where("wrapper IS NULL")).groupBy("host_key").agg(
+        F.array_join(F.collect_list(F.col("text").cast("string")), " ").alias("fixed"))
+    return merged.join(fixed, "host_key", "left").withColumn("fixed", F.coalesce("fixed", F.lit("")))
+
+
+def fixed_texts(texts: DataFrame) -> DataFrame:
+    """Texts (host_key, text) that stay the same on most of a host's different pages.
+
+    Pages that are copies of each other share text without any template.  So a
+    page is known by its story, the opening words of its longest text that
+    isn't found on most pages, and a text is fixed if it comes with most of the
+    host's stories.  A host has fewer fixed texts than two pages have texts.
+    """
+    def on_most(found: DataFrame, unit: str) -> DataFrame:
+        known = found.where(F.col(unit).isNotNull())
+        every = known.select("host_key", unit).distinct().groupBy("host_key").agg(F.count(F.lit(1)).alias("all"))
+        counts = (known.select("host_key", "text", unit).distinct().groupBy("host_key", "text")
+                  .agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= MIN_PAGES))
+        return counts.join(every, "host_key").where("2 * n > all").select("host_key", "text")
+
+    recurring = cut_lineage(on_most(texts, "page")).withColumn("recurs", F.lit(True))
+    marked = spread_join(texts, recurring, ["host_key", "text"], "left")
+    own = F.col("recurs").isNull()
+    stories = marked.groupBy("host_key", "page").agg(
+        F.max_by(F.when(own, F.col("opening")), F.when(own, F.col("length"))).alias("story"),
+        F.collect_set(F.when(~own, F.col("text"))).alias("texts"))
+    return on_most(cut_lineage(stories.select("host_key", "story", F.explode_outer("texts").alias("text"))), "story").where(
+        "text IS NOT NULL")
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
     """One row per page: page_id, url, text (the article's text) and n_chars.
 
+    The text is that of the host's article or main element, or else of the
+    whole page, without furniture and without text that stays the same across
+    the host's pages.  That takes three different pages at least; smaller hosts
+    keep such text.
+
     Null or empty html gives empty text.  Pages without a host in their address
     share one wrapper.  Repeated rows each give a row; an empty table gives none.
     """
@@ -289,12 +347,12 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     wrappers = cut_lineage(host_wrappers(rows))
 
     def extract(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        paths: dict[str, list[str]] = {}
+        templates: dict[str, tuple[list[str], set[int]]] = {}
         for batch in batches:
-            for host_key, wrapper in set(zip(batch["host_key"], batch["wrapper"])):
-                if host_key not in paths:
-                    paths[host_key] = content_path(Element.of(json.loads(wrapper)))
-            text = [main_text(html, paths[h]) for html, h in zip(batch["html"], batch["host_key"])]
+            for host_key, wrapper, fixed in set(zip(batch["host_key"], batch["wrapper"], batch["fixed"])):
+                if host_key not in templates:
+                    templates[host_key] = content_path(Element.of(json.loads(wrapper))), set(map(int, fixed.split()))
+            text = [main_text(html, *templates[h]) for html, h in zip(batch["html"], batch["host_key"])]
             yield batch[["page_id", "url"]].assign(text=pd.Series(text, index=batch.index, dtype=object))
 
     id_type = pages.schema["page_id"].dataType.simpleString()

@@ -233,6 +233,16 @@ def test_topics_named_like_furniture_stay(spark):
             f"Search {i} Work {i} Science {i} Mind {i}" for i in range(4)]
 
 
+def test_text_on_every_page_of_a_host_is_dropped(spark):
+    # Made-up notices and stories.
+    page = "<body><div>We changed our terms of use, please read them.</div><p>Story {0}<p>Order now!</body>"
+    assert main_texts(spark, [page.format(i) for i in range(5)]) == [f"Story {i}" for i in range(5)]
+    # Near copies of one story share most of their text, which is no template.
+    copy = "<body><p>A story told many times over, version {0}<p>Its second part</body>"
+    assert main_texts(spark, [copy.format(i) for i in range(5)]) == [
+        f"A story told many times over, version {i} Its second part" for i in range(5)]
+
+
 def test_page_languages(spark):
     # Made-up sentences that stand for two languages.
     english, german = "the house and the garden of the king ", "das haus und der garten von dem koenig "

@@ -77,7 +77,8 @@ def quality_verdicts(docs: DataFrame, cutoff: float = 30.0, coverage: float = 0.
     size, and integer sums make it repeatable.
 
     Groups with fewer than ``min_group`` texts are pooled over their language,
-    then over all languages; texts whose pool is still smaller pass.  Null text
+    then over all languages, where each text counts by its difference from the
+    median of its language; texts whose pool is still smaller pass.  Null text
     has no words and fails.  Null languages and sources form their own groups.
     Repeated rows each count.  An empty table gives no rows.
     """
@@ -86,8 +87,8 @@ def quality_verdicts(docs: DataFrame, cutoff: float = 30.0, coverage: float = 0.
                        text_statistics(F.col("text")).alias("s")).select("doc_id", "lang_key", "source_key", "s.*")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
     rows = cut_lineage(rows.withColumn("base_failed", failed))
-    vectors = cut_lineage(_vectors(rows, min_group))
-    estimates = _estimate(vectors.where(~F.col("base_failed")), coverage, max_steps)
+    vectors = _vectors(rows, min_group)
+    estimates = _estimate(vectors.where(~F.col("base_failed")), coverage, min_group, max_steps)
     measured = spread_join(vectors, estimates, ["pool"], "left").withColumn("distance", _distance())
     return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
@@ -109,13 +110,21 @@ def _vectors(rows: DataFrame, min_group: int) -> DataFrame:
     share = lambda count, of: F.asin(F.sqrt(F.least(F.lit(1.0), F.col(count) / of)))
     values = [F.log((F.col("word_chars") + PSEUDO_WORDS * F.col("word_length")) / n), share("n_symbols", n),
               share("n_dup_lines", F.col("n_lines") + 10), share("n_repeat_words", n)]
-    return joined.select("*", *[F.round(v * UNIT).cast("long").alias(f"x{i}") for i, v in enumerate(values)])
-
-
-def _estimate(vectors: DataFrame, coverage: float, max_steps: int) -> DataFrame:
-    """Location m0.. and whitening matrix w00.. of each pool."""
+    vectors = cut_lineage(joined.select("*", *[F.round(v * UNIT).cast("long").alias(f"x{i}") for i, v in enumerate(values)]))
+    # What is usual differs between languages, most of all the length of words.
+    usual = cut_lineage(vectors.where("pool = '*' AND NOT base_failed").groupBy("pool", "lang_key").agg(
+        *[F.round(F.median(f"x{i}")).cast("long").alias(f"u{i}") for i in range(DIMS)]))
+    if usual.isEmpty():
+        return vectors
+    centred = {f"x{i}": F.col(f"x{i}") - F.coalesce(f"u{i}", F.lit(0)) for i in range(DIMS)}
+    return cut_lineage(spread_join(vectors, usual, ["pool", "lang_key"], "left").withColumns(centred).select(vectors.columns))
+
+
+def _estimate(vectors: DataFrame, coverage: float, min_group: int, max_steps: int) -> DataFrame:
+    """Location m0.. and whitening matrix w00.. of each pool of at least ``min_group`` texts."""
     dims = range(DIMS)
-    medians = cut_lineage(vectors.groupBy("pool").agg(*[F.median(f"x{i}").alias(f"m{i}") for i in dims]))
+    medians = cut_lineage(vectors.groupBy("pool").agg(
+        F.count(F.lit(1)).alias("n"), *[F.median(f"x{i}").alias(f"m{i}") for i in dims]).where(F.col("n") >= min_group).drop("n"))
     spread = spread_join(vectors, medians, ["pool"]).groupBy("pool").agg(
         *[F.first(f"m{i}").alias(f"m{i}") for i in dims],
         *[F.median(F.abs(F.col(f"x{i}") - F.col(f"m{i}"))).alias(f"d{i}") for i in dims])

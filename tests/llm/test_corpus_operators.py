@@ -106,6 +106,18 @@ def test_quality_statistics_and_outliers(spark, docs, rows):
     assert all(kept[i].kept == (i < 1000) for i in kept)
 
 
+def test_rare_languages_are_judged_by_their_own_usage(spark):
+    schema = "doc_id long, text string, lang string, source string"
+    short = [(i, words(100 + i % 50, i), f"l{i % 4}", "s") for i in range(120)]
+    # Made-up text with few spaces, as in Thai or Chinese.
+    long = [(1000 + i, " ".join(f"{w:0>20}" for w in words(100 + i, i).split()), "th", "s") for i in range(10)]
+    symbols = [(2000, words(100, 7).replace(" ", " #$% "), "l0", "s")]
+    kept = by_id(quality_verdicts(spark.createDataFrame(short + long + symbols, schema)))
+    assert all(kept[i].kept == (i < 2000) for i in kept)
+    few = by_id(quality_verdicts(spark.createDataFrame(short[:30] + symbols, schema)))
+    assert all(r.kept for r in few.values())
+
+
 def test_mix_meets_targets_and_repeats(docs, rows):
     first, again = by_id(mix_sources(docs)), by_id(mix_sources(docs))
     assert first == again

@@ -36,15 +36,19 @@ def mix_sources(docs: DataFrame, max_epochs: int = 3, block_words: int = 2048, m
     sources = cut_lineage(source_targets(sizes, max_epochs, block_words, min_blocks))
     times = block_counts(sources, max_epochs)
 
-    placed = running_total(sizes, ["source_key"], "bucket", ["order", "doc_id", "size"], F.col("size"), "start")
-    placed = spread_join(placed, sources.select("source_key", "source_size", "target", "block_size"), ["source_key"])
-    blocks = F.when(F.col("size") > 0, F.expr("sequence(start DIV block_size, (start + size - 1) DIV block_size)"))
-    pieces = placed.withColumn("block", F.explode_outer(blocks)).join(times, ["source_key", "block"], "left")
+    per_source = sources.select("source_key", "source_size", "target", "block_size")
+    placed = running_total(sizes.where("size > 0"), ["source_key"], "bucket", ["order", "doc_id", "size"], F.col("size"), "start")
+    placed = spread_join(placed, per_source, ["source_key"])
+    blocks = F.expr("sequence(start DIV block_size, (start + size - 1) DIV block_size)")
+    pieces = placed.withColumn("block", F.explode(blocks)).join(times, ["source_key", "block"], "left")
     overlap = (F.least(F.col("start") + F.col("size"), (F.col("block") + 1) * F.col("block_size"))
                - F.greatest(F.col("start"), F.col("block") * F.col("block_size")))
-    return (pieces.groupBy("doc_id", "source", "source_key", "start", "size", "source_size", "target")
-            .agg(F.coalesce(F.sum(F.col("times") * overlap), F.lit(0)).alias("taken"))
-            .drop("source_key", "start"))
+    # Documents with words start at different places of their source; those without have no place to tell them apart.
+    taken = (pieces.groupBy("doc_id", "source", "source_key", "start", "size", "source_size", "target")
+             .agg(F.coalesce(F.sum(F.col("times") * overlap), F.lit(0)).alias("taken"))
+             .drop("source_key", "start"))
+    wordless = spread_join(sizes.where("size = 0"), per_source, ["source_key"]).withColumn("taken", F.lit(0).cast("long"))
+    return taken.unionByName(wordless.select(taken.columns))
 
 
 def source_targets(sizes: DataFrame, max_epochs: int, block_words: int, min_blocks: int) -> DataFrame:

@@ -118,6 +118,12 @@ def test_rare_languages_are_judged_by_their_own_usage(spark):
     assert all(r.kept for r in few.values())
 
 
+def test_mix_keeps_repeated_rows_without_words(spark):
+    rows = [(1, "", "s"), (1, "", "s"), (None, None, "s"), (None, None, "s"), (2, "two words", "s")]
+    found = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    assert sorted((r.doc_id or 0, r.size, r.taken) for r in found) == [(0, 0, 0)] * 2 + [(1, 0, 0)] * 2 + [(2, 2, 2)]
+
+
 def test_mix_meets_targets_and_repeats(docs, rows):
     first, again = by_id(mix_sources(docs)), by_id(mix_sources(docs))
     assert first == again

@@ -4,13 +4,14 @@ Every stage takes (spark, docs, folder) and returns documents again, the last
 one with their tokens.  ``run`` writes each stage's result as Parquet under
 ``spark.checkpoint.dir`` and hands the written table to the next stage.
 
-Documents that repeat an id are judged together: a stage that drops an id
-drops all its rows.  Documents without an id can't be named by a verdict and pass.
+Every row is a document of its own, also where ids repeat or are missing: of
+equal rows, deduplication keeps one.
 """
 
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,29 +24,45 @@ from alertwise.llm.mixing import mix_sources
 from alertwise.llm.quality import quality_verdicts
 
 
-def without(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The documents that no verdict (doc_id, kept) rejects."""
-    rejected = cut_lineage(verdicts.where("NOT kept").select("doc_id"))
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+def with_keys(docs: DataFrame) -> DataFrame:
+    """Add ``_key``, unique and in the order of doc_id: the id itself, or the row's number if ids repeat or are missing."""
+    if docs.groupBy("doc_id").count().where("count > 1 OR doc_id IS NULL").isEmpty():
+        return docs.withColumn("_key", F.col("doc_id"))
+    # The place in the table keeps many rows of one id from being sorted in one task.
+    placed = docs.withColumn("_place", F.monotonically_increasing_id())
+    ordered = placed.orderBy(F.col("doc_id").asc_nulls_last(), "_place").drop("_place")
+    return cut_lineage(ordered.withColumn("_key", F.monotonically_increasing_id()))
+
+
+def by_key(docs: DataFrame) -> DataFrame:
+    return docs.withColumn("doc_id", F.col("_key")).drop("_key")
+
+
+def kept_by(judge: Callable[[DataFrame], DataFrame], docs: DataFrame) -> DataFrame:
+    """The documents that ``judge`` doesn't reject; it gives verdicts (doc_id, kept)."""
+    keyed = with_keys(docs)
+    rejected = cut_lineage(judge(by_key(keyed)).where("NOT kept").select(F.col("doc_id").alias("_key")))
+    return keyed.join(rejected, "_key", "left_anti").select(docs.columns)
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return without(docs, quality_verdicts(docs))
+    return kept_by(quality_verdicts, docs)
 
 
 def exact_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return without(docs, exact_duplicates(docs))
+    return kept_by(exact_duplicates, docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    return without(docs, near_duplicates(docs))
+    return kept_by(near_duplicates, docs)
 
 
 def source_mixture(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Each document as often as the mix takes it, to the nearest whole number: up to three times, or not at all."""
-    copies = mix_sources(docs).groupBy("doc_id").agg(
-        F.round(F.sum("taken") / F.sum("size")).cast("int").alias("_copies")).where("_copies > 0")
-    mixed = docs.join(cut_lineage(copies), "doc_id")
+    keyed = with_keys(docs)
+    copies = mix_sources(by_key(keyed)).select(
+        F.col("doc_id").alias("_key"), F.round(F.try_divide("taken", "size")).cast("int").alias("_copies")).where("_copies > 0")
+    mixed = keyed.join(cut_lineage(copies), "_key")
     return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
 
 

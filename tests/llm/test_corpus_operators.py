@@ -9,6 +9,7 @@ import unicodedata
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from alertwise.functions.lineage import work_path
 from alertwise.llm.bpe import BytePairEncoder, default_tokenizer, encode_texts
 from alertwise.llm.components import components
@@ -124,6 +125,17 @@ def test_mix_keeps_repeated_rows_without_words(spark):
     assert sorted((r.doc_id or 0, r.size, r.taken) for r in found) == [(0, 0, 0)] * 2 + [(1, 0, 0)] * 2 + [(2, 2, 2)]
 
 
+def test_stages_judge_rows_with_repeated_or_missing_ids(spark):
+    schema = "doc_id long, text string, lang string, source string"
+    rows = [(i, words(60, i), "en", "s") for i in range(6)] + [(None, words(60, 8), "en", "s"), (None, words(60, 9), "en", "s")]
+    twice = spark.createDataFrame(rows + rows + [(3, words(60, 4), "en", "s")], schema)
+    for stage in (corpus_pipeline.exact_dedup, corpus_pipeline.near_dedup):
+        assert sorted(r.text for r in stage(spark, twice, "").collect()) == sorted(r[1] for r in rows)
+    once = spark.createDataFrame(rows, schema)
+    for stage in (corpus_pipeline.quality_rules, corpus_pipeline.source_mixture):
+        assert {r.text for r in stage(spark, once, "").collect()} == {r[1] for r in rows}
+
+
 def test_mix_meets_targets_and_repeats(docs, rows):
     first, again = by_id(mix_sources(docs)), by_id(mix_sources(docs))
     assert first == again

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from alertwise.functions.lineage import work_path
 from alertwise.llm.bpe import encode_texts
+from alertwise.llm.contamination import benchmark_passages
 from alertwise.llm.exact import exact_duplicates
 from alertwise.llm.language import page_languages
 from alertwise.llm.lines import drop_shared_lines
@@ -82,3 +83,14 @@ def language_of_pages(spark: SparkSession, folder: str) -> DataFrame:
 def page_text(spark: SparkSession, folder: str) -> DataFrame:
     """The main text of each page."""
     return extract_main_text(_table(spark, folder, "pages"))
+
+
+def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document lie in passages of benchmark items, and which items those are."""
+    found = benchmark_passages(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+    hit = F.array_distinct(F.flatten(F.transform(
+        "passages", lambda p: F.sequence(p["start"], p["start"] + p["length"] - 1))))
+    items = F.array_sort(F.array_distinct(F.flatten("passages.item_ids")))
+    return found.select("doc_id", "n_words", F.size(hit).cast("long").alias("n_hit"), items.alias("items")).select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))

@@ -16,6 +16,7 @@ from alertwise.llm.lines import drop_shared_lines
 from alertwise.llm.minhash import near_duplicates
 from alertwise.llm.mixing import mix_sources
 from alertwise.llm.quality import quality_verdicts
+from alertwise.llm.retrieval import ranked_documents
 from alertwise.llm.sharding import shard_documents
 from alertwise.llm.warc import read_records, split_members, write_archives
 from alertwise.llm.wrappers import extract_main_text
@@ -94,3 +95,8 @@ def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "n_words", F.size(hit).cast("long").alias("n_hit"), items.alias("items")).select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"))
+
+
+def documents_for_items(spark: SparkSession, folder: str) -> DataFrame:
+    """The twenty documents that rank highest for each benchmark item."""
+    return ranked_documents(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))

@@ -16,7 +16,7 @@ from alertwise.functions.lineage import cut_lineage
 from alertwise.functions.shipping import ensure_on_executors
 
 BLOCK_BYTES = 4_000_000  # of query text searched for at once, and so of what is broadcast
-DOCUMENTS_PER_INDEX = 16_384
+DOCUMENTS_PER_INDEX = 8_192
 INTERVALS_AT_ONCE = 256
 # Lower-cases A-Z and turns every other ASCII character but digits into a space.
 _PLAIN = bytes(b if b > 127 or chr(b).isalnum() else 32 for b in range(256)).translate(
@@ -41,10 +41,11 @@ class PostingIndex:
         self.places, self.docs, self.impacts = (term_ids * n_docs + docs)[order], docs[order], impacts[order]
         self.starts = np.searchsorted(self.places, np.arange(n_terms + 1) * n_docs)
         longest = int(np.diff(self.starts).max(initial=1))
-        table = [self.impacts << 32 | np.arange(len(docs))]
-        for j in range(longest.bit_length() - 1):
-            table.append(np.append(np.maximum(table[-1][:-2 ** j], table[-1][2 ** j:]), table[-1][-2 ** j:]))
-        self.table = np.array(table)
+        self.table = np.empty((max(longest, 1).bit_length(), len(docs)), np.int64)
+        self.table[0] = self.impacts << 32 | np.arange(len(docs))
+        for j, (shorter, longer) in enumerate(zip(self.table, self.table[1:])):
+            longer[:] = shorter
+            np.maximum(shorter[:-2 ** j], shorter[2 ** j:], out=longer[:-2 ** j])
 
     def greatest(self, first: np.ndarray, end: np.ndarray) -> np.ndarray:
         """The table's greatest entry for postings ``first`` to ``end`` - 1; 0 where there are none."""

@@ -12,8 +12,13 @@ def precision_pct(fraud: Column, total: Column) -> Column:
 
 
 def rate_pct_half_up(num: Column, den: Column) -> Column:
-    """num / den * 100 rounded half away from zero to two decimals; 0 when den is 0."""
-    return F.coalesce(F.round(F.try_divide(num.cast("double"), den) * 100, 2), F.lit(0.0))
+    """num / den * 100 rounded half away from zero to two decimals; 0 when den is 0.
+
+    Counts are divided as whole numbers, so that an exact tie such as 23 of 160 rounds up.
+    """
+    doubled, parts = 20000 * num + den, F.when(den > 0, 2 * den)
+    hundredths = (doubled - doubled % parts) / parts
+    return F.coalesce(hundredths / 100, F.lit(0.0))
 
 
 def monthly_count(count: Column, days: Column | int) -> Column:

@@ -6,17 +6,16 @@ import datetime as dt
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
-from alertwise.config import BAD_ORG_LABELS
+from alertwise.config import AS_OF, BAD_ORG_LABELS
 from alertwise.functions.json import typed_json_field
 from alertwise.functions.literals import ts_lit
 from alertwise.functions.text import normalize_routing, strip_text
-from alertwise.operators.conditions import ALIASES, payment_context
 
-_VALUE_TYPES = {"number": T.DecimalType(38, 10), "string": T.StringType(), "boolean": T.BooleanType(),
-                "date": T.TimestampNTZType()}
-_PREFIX = {"payments": "p", "organizations": "o", "delivery_methods": "dm", "routing_risk": "rr"}
+# Facts of the delivery method, its payee and its routing number, in the order of the feature table.
+METHOD_FACTS = ("delivery_method__raw__delivery_type", "delivery_method__raw__created_at", "delivery_method__raw__is_verified",
+                "delivery_method__normalized_routing_number", "delivery_method__raw__wire_account_aba",
+                "vendor__raw__contact_email", "routing_number__tag__risk_category", "routing_number__rate__bad_org_rate_6m")
 
 
 def routing_number_normalize(delivery_methods: DataFrame, routing_risk: DataFrame) -> DataFrame:
@@ -65,43 +64,43 @@ def routing_bad_org_rate(payments: DataFrame, delivery_methods: DataFrame, organ
                       (F.col("bad_orgs") / F.col("orgs")).alias("bad_org_rate"))
 
 
-def feature_columns(catalog: DataFrame) -> list[dict]:
-    """Mapped catalogue rows (a small fixed table) as dicts, one per feature name."""
-    rows = (catalog.where((F.col("verdict") == "mapped") & F.col("feature").isNotNull())
-            .select("table_alias", "column_name", "feature", "value_type")
-            .orderBy("feature", "table_alias", "column_name").collect())
-    seen, out = set(), []
-    for r in rows:
-        if r["feature"] not in seen:
-            seen.add(r["feature"])
-            out.append(r.asDict())
-    return out
-
-
 def payment_features(payments: DataFrame, organizations: DataFrame, delivery_methods: DataFrame,
-                     routing_risk: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row per payment with a column per catalogued feature, named by the feature.
+                     routing_risk: DataFrame, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """The table that rules read: one row per payment, a column per fact, the fact's dot written as two underscores.
 
-    Features come from the payment, its organization, its delivery method and
-    the routing risk of its normalized routing number.  A routing-number
-    feature holds the nine-digit normalized text.  A feature of a table that
-    is not joined here is a typed null column.
+    Facts come from the payment, its organization, its delivery method and the
+    risk of the method's normalized routing number; without a match they are null.
     """
-    ctx = payment_context(payments, organizations, delivery_methods, routing_risk)
-    ctx = ctx.withColumn("dm__normalized_routing_number", normalize_routing(F.col("dm__routing_number")))
-    names = set(ctx.columns)
-    cols = [F.col("p__payment_id").alias("payment_id"), F.col("p__created_at").alias("created_at")]
-    for f in feature_columns(catalog):
-        table = ALIASES.get(f["table_alias"])
-        src = None
-        if table is not None:
-            prefix = _PREFIX[table]
-            column = f["column_name"]
-            if table == "delivery_methods" and column == "routing_number":
-                column = "normalized_routing_number"
-            if f"{prefix}__{column}" in names:
-                src = F.col(f"{prefix}__{column}")
-        if src is None:
-            src = F.lit(None).cast(_VALUE_TYPES.get(f["value_type"], T.StringType()))
-        cols.append(src.alias(f["feature"]))
-    return ctx.select(*cols)
+    label = F.lower(strip_text(F.col("decision_label")))
+    labelled = [F.coalesce(label == word, F.lit(False)).alias(f"organization__derived__is__label_{word}")
+                for word in ("fraud", "ato", "abuse")]
+    paid_by = [(F.col("delivery_method__raw__delivery_type") == kind).alias(f"payment__derived__is__delivery_type_{name}")
+               for name, kind in (("ach", "ach"), ("check", "check"), ("card", "card"), ("wire", "domestic_wire"))]
+    p = payments.select(
+        "payment_id", "org_id", "delivery_method_id",
+        *[F.col(c).alias(f"payment__raw__{c}")
+          for c in ("amount", "created_at", "create_origin", "scheduled_date", "money_direction")])
+    o = organizations.select(
+        "org_id", *[F.col(c).alias(f"organization__raw__{c}") for c in ("created_at", "create_origin", "tax_id_type")],
+        F.col("decision_label").alias("organization__derived__decision_label"),
+        F.datediff(F.lit(as_of.date()), F.col("created_at").cast("date")).alias(
+            "organization__derived__num__days_since_created_at"), *labelled)
+    d = delivery_methods.select(
+        "delivery_method_id",
+        *[F.col(c).alias(f"delivery_method__raw__{c}") for c in ("delivery_type", "created_at", "is_verified")],
+        normalize_routing(F.col("routing_number")).alias("delivery_method__normalized_routing_number"),
+        F.col("wire_aba").alias("delivery_method__raw__wire_account_aba"),
+        F.col("vendor_email").alias("vendor__raw__contact_email"))
+    r = routing_risk.select(
+        F.col("routing_number").alias("delivery_method__normalized_routing_number"),
+        F.col("risk_category").alias("routing_number__tag__risk_category"),
+        F.col("bad_org_rate").alias("routing_number__rate__bad_org_rate_6m"))
+    d = d.join(r, "delivery_method__normalized_routing_number", "left")
+    joined = p.join(o, "org_id", "left").join(d, "delivery_method_id", "left")
+    return joined.select(*p.drop("org_id", "delivery_method_id").columns, *paid_by, *o.drop("org_id").columns,
+                         *METHOD_FACTS)
+
+
+def fact_column(fact: str) -> str:
+    """The feature table's column for a rule fact."""
+    return fact.replace(".", "__")

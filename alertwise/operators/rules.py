@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from alertwise.functions.literals import midnight, ts_lit
+from alertwise.operators.features import fact_column
 
 COMPARE_OPERATORS = ("equal", "notEqual", "lessThan", "lessThanInclusive", "greaterThan", "greaterThanInclusive")
 MEMBERSHIP_OPERATORS = ("in", "notIn")
@@ -66,10 +67,10 @@ def _fact_value(fact: Column, dtype, value) -> Column:
 
 def leaf_column(leaf: dict, types: dict, as_of: dt.datetime) -> Column:
     """Predicate of one rule leaf over the feature table."""
-    fact_name = leaf.get("fact")
+    fact_name = fact_column(leaf.get("fact") or "")
     op = leaf.get("operator")
     dtype = types.get(fact_name)
-    fact = F.col(f"`{fact_name}`") if fact_name in types else F.lit(None)
+    fact = F.col(fact_name) if fact_name in types else F.lit(None)
     try:
         value = parse_value(leaf["value_json"]) if "value_json" in leaf else leaf.get("value")
     except (TypeError, ValueError):
@@ -112,6 +113,8 @@ def leaf_column(leaf: dict, types: dict, as_of: dt.datetime) -> Column:
     if op in ARRAY_OPERATORS:
         if isinstance(dtype, T.ArrayType):
             if op in ("contains", "doesNotContain"):
+                if not isinstance(value, str):
+                    return _unknown()
                 # array_position skips null elements, so [x, null] does not contain y rather than "maybe";
                 # a null array stays unknown.
                 hit = F.array_position(fact, F.lit(value).cast(dtype.elementType)) > 0
@@ -142,7 +145,7 @@ def leaf_column(leaf: dict, types: dict, as_of: dt.datetime) -> Column:
     if op in LENGTH_OPERATORS:
         if not isinstance(value, Decimal):
             return _unknown()
-        size = F.size(fact) if isinstance(dtype, T.ArrayType) else F.length(fact)
+        size = F.size(F.array_compact(fact)) if isinstance(dtype, T.ArrayType) else F.length(fact)
         return size > F.lit(value)
     return _unknown()
 

@@ -235,16 +235,23 @@ def rule_regex_leaves(spark: SparkSession, base_dir: str, as_of: dt.datetime = A
     return _run(spark, base_dir, as_of).leaf_matches(REGEX_OPERATORS)
 
 
-def rule_array_leaves(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Payments matching each contains/doesNotContain/intersects/containsArray rule leaf."""
-    from alertwise.operators.rules import ARRAY_OPERATORS
-    return _run(spark, base_dir, as_of).leaf_matches(ARRAY_OPERATORS)
+def rule_array_leaves(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Payments matching each contains/doesNotContain/intersects/containsArray leaf on their organization's lists."""
+    from alertwise.operators.list_leaves import array_leaf_matches
+    t = Tables(spark, base_dir)
+    return array_leaf_matches(t("rule_leaves"), t("org_lists"), t("payments"))
 
 
 def rule_length_leaves(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
-    """Payments matching each lengthGreaterThan rule leaf, on text length or array size."""
-    from alertwise.operators.rules import LENGTH_OPERATORS
-    return _run(spark, base_dir, as_of).leaf_matches(LENGTH_OPERATORS)
+    """Payments matching each lengthGreaterThan leaf, on the length of a text or of an organization's list."""
+    from alertwise.operators.list_leaves import length_leaf_matches
+    r = _run(spark, base_dir, as_of)
+    return length_leaf_matches(r.t("rule_leaves"), r.t("org_lists"), r.t("payments"), r.payment_features)
+
+
+def payment_features(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Every payment with the facts that rules read."""
+    return _run(spark, base_dir, as_of).payment_features
 
 
 def routing_number_normalize(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -193,7 +193,7 @@ class AlertRun:
     @cached_property
     def payment_features(self) -> DataFrame:
         return ft.payment_features(self.t("payments"), self.t("organizations"), self.t("delivery_methods"),
-                                   self.t("routing_risk"), self.t("feature_catalog"))
+                                   self.t("routing_risk"), self.as_of)
 
     def live_rules(self) -> list:
         """(alert_name, conditions_json) of every non-skeleton rule; a small per-alert list."""
@@ -203,8 +203,7 @@ class AlertRun:
 
     @cached_property
     def rule_matches(self) -> DataFrame:
-        m = rl.match_rules(self.payment_features, self.live_rules(), self.as_of, keep=("payment_id", "created_at"))
-        return m
+        return rl.match_rules(self.payment_features, self.live_rules(), self.as_of)
 
     @cached_property
     def apply_rules(self) -> DataFrame:
@@ -215,8 +214,10 @@ class AlertRun:
     @cached_property
     def rule_hits(self) -> DataFrame:
         """apply_rules matches tagged with the timeframes their payment falls in, written once for reuse."""
-        recent = self.payment_features.where(F.col("created_at") >= ts_lit(earliest_bound(self.as_of, self.timeframes)))
-        matches = rl.match_rules(recent, self.live_rules(), self.as_of, keep=("payment_id", "created_at"))
+        recent = self.payment_features.where(
+            F.col("payment__raw__created_at") >= ts_lit(earliest_bound(self.as_of, self.timeframes)))
+        matches = rl.match_rules(recent, self.live_rules(), self.as_of,
+                                 keep=("payment_id", F.col("payment__raw__created_at").alias("created_at")))
         return cut_lineage(matches.select(
             "alert_name", F.explode(timeframe_tags(F.col("created_at"), self.as_of, self.timeframes)).alias("timeframe"),
             "payment_id"))

@@ -55,6 +55,10 @@ SCHEMAS: dict[str, T.StructType] = {
     "feature_catalog": _schema(
         ("table_alias", S), ("column_name", S), ("feature", S), ("value_type", S),
         ("verdict", S), ("note", S)),
+    "rule_leaves": _schema(
+        ("alert_name", S), ("node_id", L), ("seq", L), ("fact", S), ("operator", S), ("value_json", S)),
+    "org_lists": _schema(
+        ("org_id", S), ("vendor_email_domains", T.ArrayType(S)), ("review_labels", T.ArrayType(S))),
 }
 
 

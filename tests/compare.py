@@ -9,7 +9,7 @@ import duckdb
 
 TABLES = ("alert_sheet", "payment_labels", "decisions", "decision_codes", "payments", "organizations",
           "delivery_methods", "routing_risk", "model_results", "alert_catalog", "alert_conditions",
-          "feature_catalog")
+          "feature_catalog", "rule_leaves", "org_lists")
 
 
 def duck(base_dir: str):

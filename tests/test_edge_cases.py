@@ -226,7 +226,8 @@ def test_array_leaves_match_plain_python(spark):
     for op, value in [("contains", "x"), ("doesNotContain", "x"), ("contains", "q"), ("intersects", ["y", "z"]),
                       ("intersects", ["q"]), ("containsArray", ["x", "y"]), ("containsArray", [])]:
         assert hits(op, value) == brute(op, value), (op, value)
-    assert hits("lengthGreaterThan", 1) == ["a", "e", "f", "g"]
+    assert hits("lengthGreaterThan", 1) == ["a", "g"]
+    assert hits("doesNotContain", 5) == []
 
 
 def test_failing_definition_spares_other_alerts(spark):

@@ -130,6 +130,40 @@ def absolute_date_flags(conditions: DataFrame, as_of: dt.datetime) -> DataFrame:
         F.lit("flag").alias("action")).dropDuplicates(["alert_name", "node_id", "literal_date"])
 
 
+def relative_dates(conditions: DataFrame, mapped: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """``rule_json`` for each leaf that compares a date feature with fixed calendar dates.
+
+    The dates become whole-day offsets from the run date.  On the run date, the
+    rule is true, false or unknown exactly where the comparison with the dates
+    at midnight is; later it moves along with the run date.
+    """
+    day = lambda i: F.datediff(F.try_to_date(F.get("operands", i), "yyyy-MM-dd"), F.lit(as_of.date()))
+    dates = F.forall("operands", lambda o: o.rlike(_ISO_DATE) & F.try_to_date(o, "yyyy-MM-dd").isNotNull())
+    lv = leaves(conditions).where(dates).select(
+        "alert_name", "node_id", F.upper(F.trim("sql_operator")).alias("op"), F.size("operands").alias("n"),
+        day(0).alias("first"), F.coalesce(day(1), day(0)).alias("last"))
+    dated = mapped.where("status = 'mapped' AND value_type = 'date'").select("alert_name", "node_id", "feature")
+
+    def since(days: str, inclusive: bool, negated: bool = False) -> Column:
+        return F.struct(F.col("feature").alias("fact"), F.lit("$.value").alias("path"), F.lit("isDateWithinRange").alias("operator"),
+                        F.struct(F.col(days).alias("daysOffset"), F.lit(inclusive).alias("inclusive")).alias("value"),
+                        F.lit(True if negated else None).cast("boolean").alias("not"))
+
+    def within(negated: bool = False) -> Column:
+        return F.to_json(F.struct(F.array(since("first", True), since("last", False, negated=True)).alias("all"),
+                                  F.lit(True if negated else None).cast("boolean").alias("not")))
+
+    one = F.col("n") == 1
+    rule = (F.when((F.col("op") == "BETWEEN") & (F.col("n") == 2) | (F.col("op") == "=") & one, within())
+            .when(F.col("op").isin("<>", "!=") & one, within(negated=True))
+            .when((F.col("op") == ">=") & one, F.to_json(since("first", True)))
+            .when((F.col("op") == ">") & one, F.to_json(since("first", False)))
+            .when((F.col("op") == "<") & one, F.to_json(since("first", True, negated=True)))
+            .when((F.col("op") == "<=") & one, F.to_json(since("first", False, negated=True))))
+    return lv.join(dated, ["alert_name", "node_id"]).select("alert_name", "node_id", rule.alias("rule_json")).where(
+        "rule_json IS NOT NULL")
+
+
 def feature_suggestions(mapped: DataFrame, catalog: DataFrame) -> DataFrame:
     """Candidate features for unmapped leaves by keyword search of feature names.
 

@@ -98,7 +98,10 @@ def _build_rule_tree(pdf: pd.DataFrame) -> pd.DataFrame:
         row = nodes[nid]
         neg = bool(row["negated"]) if not _missing(row["negated"]) else False
         obj = None
-        if kind == "leaf":
+        if kind == "leaf" and not _missing(row.get("rule_json")):
+            obj = json.loads(row["rule_json"])
+            kept += 1
+        elif kind == "leaf":
             leaf_ops = ops.get(nid, [])
             ok = (row.get("status") == "mapped" and leaf_ops
                   and all(not _missing(o["operator"]) for o in leaf_ops))
@@ -108,12 +111,13 @@ def _build_rule_tree(pdf: pd.DataFrame) -> pd.DataFrame:
                 kept += len(leaves)
                 obj = leaves[0] if len(leaves) == 1 else {"all": leaves}
             else:
-                dropped.append((nid, f"{row['table_alias']}.{row['column_name']}"))
+                dropped.append((nid, ".".join(p for p in (row["table_alias"], row["column_name"]) if not _missing(p))))
         elif kind in ("all", "any"):
             kids = [built[c] for c in children.get(nid, []) if built.get(c) is not None]
             if kids or nid in roots:
                 obj = {kind: kids}
         if obj is not None and neg:
+            obj = {"all": [obj]} if "not" in obj else obj
             obj = dict(obj, **{"not": True})
         built[nid] = obj
     root_objs = [built.get(r) for r in roots if built.get(r) is not None]
@@ -134,9 +138,12 @@ def _build_rule_tree(pdf: pd.DataFrame) -> pd.DataFrame:
     }])
 
 
-def rule_trees(conditions: DataFrame, mapped: DataFrame, ops: DataFrame) -> DataFrame:
+def rule_trees(conditions: DataFrame, mapped: DataFrame, ops: DataFrame, rewritten: DataFrame | None = None) -> DataFrame:
     """One candidate rule tree per alert in ``conditions``.
 
+    ``rewritten`` may hold leaves (alert_name, node_id) with the ``rule_json`` to
+    use in place of their converted operator.
+
     Each alert's nodes form one group (a single WHERE clause, so bounded in
     size); the tree is assembled per group with applyInPandas.
     """
@@ -145,6 +152,8 @@ def rule_trees(conditions: DataFrame, mapped: DataFrame, ops: DataFrame) -> Data
     st = mapped.select("alert_name", "node_id", "status")
     o = ops.select("alert_name", "node_id", "seq", "fact", "operator", "value_json")
     rows = nodes.join(st, ["alert_name", "node_id"], "left").join(o, ["alert_name", "node_id"], "left")
+    if rewritten is not None:
+        rows = rows.join(rewritten, ["alert_name", "node_id"], "left")
     ensure_on_executors(conditions.sparkSession)
     return rows.groupBy("alert_name").applyInPandas(_build_rule_tree, RULE_TREE_SCHEMA)
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import hashlib
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 
@@ -16,14 +17,14 @@ from alertwise.functions.literals import ts_lit
 from alertwise.functions.text import clean_text, parse_utc
 from alertwise.operators import labels as lab
 from alertwise.operators import precision as prec
+from alertwise.operators.incremental import INCREMENTAL_SCHEMA
 from alertwise.plans.run import AlertRun
 from alertwise.plans.store import RunStore
-from alertwise.sources.tables import SCHEMAS, Tables
+from alertwise.sources.tables import SCHEMAS, Tables, empty
 
 # Stages of a daily run in order, each stored under the run date.
 STAGES = ("sheet_ingest", "ingest_audit", "label_lookup", "label_audit", "alert_precision",
           "incremental_value", "rule_candidates", "alert_recommendations", "run_summary")
-_AFTER_PRECISION = STAGES[STAGES.index("alert_precision") + 1:]
 
 SUMMARY_COLUMNS = ("alerts_evaluated", "alerts_qualified", "alerts_escalated", "evaluations_succeeded",
                    "evaluations_failed", "rules_written", "rules_fully_mapped", "rules_skeleton")
@@ -43,7 +44,7 @@ def input_fingerprint(tables: Tables, as_of: dt.datetime, skip=(), names=tuple(S
     h = hashlib.sha256(f"{as_of.isoformat()}|{sorted(skip)}".encode())
     for name in sorted(names):
         if name in tables.overrides:
-            h.update(f"{name}:override:{id(tables.overrides[name])}".encode())
+            h.update(uuid.uuid4().bytes)  # rows without files can't be recognised later, so nothing made from them is reused
             continue
         try:
             files = (tables.spark.read.format("binaryFile").option("recursiveFileLookup", "true")
@@ -77,7 +78,6 @@ def daily_alert_run(tables: Tables, out_dir: str, as_of: dt.datetime = AS_OF, sk
     run = AlertRun(tables, as_of=as_of, skip=skip)
     run_date = as_of.date()
     fp = input_fingerprint(tables, as_of, skip)
-    empty_after_precision = None
     for stage in STAGES:
         attr = _STAGE_ATTRS[stage]
         stored = store.committed(stage, run_date, fp)
@@ -87,14 +87,12 @@ def daily_alert_run(tables: Tables, out_dir: str, as_of: dt.datetime = AS_OF, sk
             if stop_after == stage:
                 raise StopRun(stage)
             continue
+        if stage == "incremental_value" and run.precision.isEmpty():
+            # Nothing qualifies, so no alert is evaluated; the stages after this one find no rows either.
+            run.incremental_value = empty(tables.spark, INCREMENTAL_SCHEMA)
         df = getattr(run, attr)
         if stage == "label_lookup":
             df = df.drop("has_label")
-        if stage in _AFTER_PRECISION:
-            if empty_after_precision is None:
-                empty_after_precision = run.precision.isEmpty()
-            if empty_after_precision and stage != "run_summary":
-                df = df.where(F.lit(False))
         store.write(stage, df, run_date, fp)
         if stop_after == stage:
             raise StopRun(stage)

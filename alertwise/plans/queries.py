@@ -12,6 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from alertwise.config import AS_OF
+from alertwise.functions.lineage import cut_lineage
 from alertwise.operators import sheet as sh
 from alertwise.operators import precision as prec
 from alertwise.plans.run import AlertRun
@@ -340,6 +341,41 @@ def incremental_value_backfill(spark: SparkSession, base_dir: str, first: dt.dat
     return backfill(Tables(spark, base_dir), first, last)
 
 
+def run_file_export(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF,
+                    out_dir: str | None = None) -> DataFrame:
+    """One run's results written as headed CSV and JSON files; a row per file with the rows read back."""
+    from alertwise.plans.export import export_run
+    return export_run(_run(spark, base_dir, as_of), _out_dir(spark, "run_files", out_dir))
+
+
+def rule_documents(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF,
+                   out_dir: str | None = None) -> DataFrame:
+    """Each escalated alert's candidate rule as a JSON document, written to a file of its own."""
+    from alertwise.plans.export import write_rule_documents
+    return write_rule_documents(_run(spark, base_dir, as_of), _out_dir(spark, "run_files", out_dir))
+
+
+def alert_impact_simulation(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF, alerts=None,
+                            out_dir: str | None = None) -> DataFrame:
+    """Incremental value of alerts that the caller supplies as queries, written as JSON records."""
+    from alertwise.operators.simulation import DEFAULT_ALERTS, simulate_alerts
+    from alertwise.sources.files import write_json
+    found = cut_lineage(simulate_alerts(Tables(spark, base_dir), DEFAULT_ALERTS if alerts is None else alerts, as_of))
+    write_json(found, _out_dir(spark, "simulations", out_dir))
+    return found
+
+
+def rule_activation_order(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF,
+                          timeframe: str = "mature_90_30") -> DataFrame:
+    """The order in which to activate candidate rules, so that each adds the most fraud not yet caught."""
+    return _run(spark, base_dir, as_of).activation_order(timeframe)
+
+
+def absolute_date_policies(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Rules of alerts with fixed calendar dates under either policy, and how many payments they match."""
+    return _run(spark, base_dir, as_of).absolute_date_policies
+
+
 def csv_round_trip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The alert sheet written as headed CSV and read back with its declared schema."""
     from alertwise.sources.files import read_csv, write_csv

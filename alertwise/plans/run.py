@@ -1,9 +1,9 @@
-"""One run of the alert pipeline: every stage as a lazily built DataFrame.
+"""One run of the alert pipeline: every stage as a DataFrame, built when it is first asked for.
 
 ``AlertRun`` wires the operators together for one ``as_of``.  Each property
-builds its plan once and reuses it, so later stages extend earlier plans and
-Catalyst sees the whole lineage (filters reach the scans, unused columns are
-pruned).  Nothing is collected except the small alert condition catalogue.
+builds its plan once.  Most stay lazy, so that later stages extend earlier
+plans; results that several stages reuse are written as soon as they are asked
+for.  Nothing is collected but the alert and rule catalogues.
 """
 
 from __future__ import annotations
@@ -18,8 +18,10 @@ from alertwise.config import (AS_OF, MIN_PRECISION_PCT, PRECISION_WINDOWS, RULE_
                               RULE_SUBCATEGORY, SCOPE_DAYS, TIMEFRAMES)
 from alertwise.functions.lineage import cut_lineage
 from alertwise.functions.literals import earliest_bound, timeframe_tags, ts_lit
+from alertwise.operators import activation as act
 from alertwise.operators import conditions as cond
 from alertwise.operators import definitions as defs
+from alertwise.operators import documents as docs
 from alertwise.operators import features as ft
 from alertwise.operators import incremental as inc
 from alertwise.operators import labels as lab
@@ -189,6 +191,16 @@ class AlertRun:
         names = self.escalated.join(self.conditions.select("alert_name").distinct(), "alert_name", "left_semi")
         return tr.rule_candidates(self.rule_trees, names)
 
+    @cached_property
+    def date_flags(self) -> DataFrame:
+        return mp.absolute_date_flags(self.conditions, self.as_of)
+
+    @cached_property
+    def rule_documents(self) -> DataFrame:
+        # One row per escalated alert, written to files and returned.
+        return cut_lineage(docs.rule_documents(self.rule_candidates, self.definitions, self.incremental_value,
+                                               self.date_flags, self.timeframes))
+
     # -- rule application ----------------------------------------------------
     @cached_property
     def payment_features(self) -> DataFrame:
@@ -249,6 +261,28 @@ class AlertRun:
             F.coalesce("alert_only", z).alias("alert_only"), F.coalesce("rule_only", z).alias("rule_only")
         )
 
+    def activation_order(self, timeframe: str) -> DataFrame:
+        """The order in which this run's candidate rules add the most fraud in ``timeframe``."""
+        rules = [r.alert_name for r in self.rule_candidates.where("NOT skeleton").select("alert_name").collect()]
+        hits = self.rule_hits.where((F.col("timeframe") == timeframe) & F.col("alert_name").isin(rules))
+        payments = inc.incremental_payments(hits, self.t("decisions"), self.t("decision_codes"))
+        return act.activation_order(rules, act.caught_payments(payments, self.t("payment_labels")))
+
+    @cached_property
+    def absolute_date_policies(self) -> DataFrame:
+        """Rules of alerts with fixed dates, without those conditions and with them made relative, and what they match."""
+        moved = mp.relative_dates(self.conditions, self.feature_mapping, self.as_of)
+        converted = tr.rule_trees(self.conditions, self.feature_mapping, self.operator_mapping, moved)
+        flagged = self.date_flags.select("alert_name").distinct()
+        rules = cut_lineage(self.rule_trees.withColumn("policy", F.lit("skip"))
+                            .unionByName(converted.withColumn("policy", F.lit("convert"))).join(flagged, "alert_name", "left_semi")
+                            .withColumn("rule", F.to_json(F.struct("alert_name", "policy"))))
+        live = [(r.rule, r.conditions_json) for r in rules.where("NOT skeleton").select("rule", "conditions_json").collect()]
+        matched = (rl.match_rules(self.payment_features, live, self.as_of).groupBy(F.col("alert_name").alias("rule"))
+                   .agg(F.count(F.lit(1)).alias("matched")))
+        return rules.join(matched, "rule", "left").select(
+            "alert_name", "policy", "conditions_json", F.coalesce("matched", F.lit(0)).alias("matched_payments"))
+
     def leaf_matches(self, operators) -> DataFrame:
         return rl.leaf_matches(self.payment_features, self.operator_mapping, operators, self.as_of)
 

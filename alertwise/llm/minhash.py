@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterator
-from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +18,8 @@ BUCKET_BITS = 8  # 256 registers
 MANTISSA_BITS = 10
 BAND_ROWS = 6
 BANDS = 2 ** BUCKET_BITS // BAND_ROWS
-PAIRS_PER_ROW = 8  # a bucket is compared directly once this means no more pairs for each of its rows
+HUB_ROUNDS = 2  # rounds in which buckets are compared with one member, before what is left is searched by rare shingles
+COUNTER_BITS = 20
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -90,10 +90,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     where only pairs far below the limit drop out, then by their whole sets.
 
     Where many documents meet, as in a large group of near copies, they are not
-    compared pair by pair.  In each round one member of such a bucket is compared
-    with the members outside its component.  Once few pairs of a bucket lie in
-    different components, all of these are compared, so that no link is lost.
-    What counts as few grows fourfold with each round, so the rounds end.
+    compared pair by pair.  In each of a few rounds, one member of every bucket
+    is compared with the members outside its component, which joins most true
+    copies.  Documents whose buckets still hold several components are then
+    searched by their rarest shingles, which finds every similar pair that is
+    left, so that no link is lost.
 
     Null and empty texts have no shingles and no links.  Rows without an id
     aren't linked and are kept.  Rows that repeat an id are one document.  An
@@ -101,7 +102,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     """
     ensure_on_executors(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    sets = docs.select("doc_id", shingle_set(F.col("text"), shingle_words).alias("shingles"))
+    sets = cut_lineage(docs.select("doc_id", shingle_set(F.col("text"), shingle_words).alias("shingles")))
     members = cut_lineage(sets.select(
         "doc_id", F.size("shingles").cast("long").alias("n"), F.xxhash64("shingles").alias("h1"),
         F.xxhash64(F.lit(1), "shingles").alias("h2"), "shingles")
@@ -129,42 +130,85 @@ def _link(sketches: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
     sets = cut_lineage(sets.join(met, "id", "left_semi"))
     sketches = cut_lineage(sketches.select("id", "sketch").join(met, "id", "left_semi"))
 
-    roots, pairs_per_row = None, PAIRS_PER_ROW
-    for step in count():
-        rows = placed.withColumn("root", F.col("id")) if roots is None else placed.join(roots, "id", "left").withColumn(
-            "root", F.coalesce("root", "id"))
-        parts = rows.groupBy("bucket", "root").agg(F.count(F.lit(1)).cast("double").alias("size"))
-        apart = (parts.groupBy("bucket").agg(F.sum("size").alias("size"), F.sum(F.col("size") ** 2).alias("joined"),
-                                             F.max(F.struct("size", "root")).alias("largest"))
-                 .withColumn("pairs", (F.col("size") ** 2 - F.col("joined")) / 2).where("pairs > 0")
-                 .select("bucket", F.col("largest.root").alias("main"),
-                         (F.col("pairs") <= pairs_per_row * F.col("size")).alias("direct")))
-        rows = cut_lineage(rows.join(apart, "bucket"))
-        links = _similar(_pairs(rows, step), sketches, sets, similarity)
-        if roots is not None:
-            links = links.unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b")))
-        roots = components(links)
-        placed = rows.where("NOT direct").select("id", "n", "bucket")
+    roots = met.select("id", F.col("id").alias("root")).where(F.lit(False))
+    for step in range(HUB_ROUNDS + 1):
+        rows = cut_lineage(_apart(placed.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))))
+        placed = rows.select("id", "n", "bucket")
         if placed.isEmpty():
             return roots
-        pairs_per_row *= 4
+        pairs = _hub_pairs(rows, step) if step < HUB_ROUNDS else _prefix_pairs(
+            rows.select("id", "n", "root").distinct(), sets, similarity)
+        links = _similar(pairs, sketches, sets, similarity)
+        roots = components(links.unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b"))))
+    return roots
 
 
-def _pairs(rows: DataFrame, step: int) -> DataFrame:
-    """Pairs to compare: in different components of a bucket, and of sizes that allow the similarity.
+def _apart(rows: DataFrame) -> DataFrame:
+    """The rows of buckets that hold several components, with each bucket's largest one as ``main``."""
+    parts = rows.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("size"))
+    mixed = parts.groupBy("bucket").agg(F.max(F.struct("size", "root")).alias("largest"), F.count(F.lit(1)).alias("parts"))
+    return rows.join(mixed.where("parts > 1").select("bucket", F.col("largest.root").alias("main")), "bucket")
 
-    In a direct bucket, the rows outside its largest component meet all others;
-    in any other bucket one row does.  Buckets choose that row in four ways, so
-    that a large group is compared with about four of its members.
+
+def _hub_pairs(rows: DataFrame, step: int) -> DataFrame:
+    """One member of each bucket with every member outside its component, where sizes allow the similarity.
+
+    Buckets choose that member in four ways, so that a large group is compared
+    with about four of its members.
     """
     pick = F.min(F.struct(F.xxhash64(F.lit(step), F.pmod("bucket", F.lit(4)), "id"), "id", "n", "root"))
-    hubs = rows.where("NOT direct").groupBy("bucket").agg(pick.alias("hub")).select("bucket", "hub.id", "hub.n", "hub.root")
-    partners = rows.where("direct AND root != main").select("bucket", "id", "n", "root").unionByName(hubs).select(
-        "bucket", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
-    return (rows.join(partners, "bucket").where("root != root_b AND (NOT direct OR root = main OR id < b)")
-            .select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"),
-                    F.least("n", "n_b").alias("fewer"), F.greatest("n", "n_b").alias("more"))
-            .distinct())
+    hubs = rows.groupBy("bucket").agg(pick.alias("hub")).select(
+        "bucket", F.col("hub.id").alias("b"), F.col("hub.n").alias("n_b"), F.col("hub.root").alias("root_b"))
+    return _ordered(rows.join(hubs, "bucket").where("root != root_b"))
+
+
+def _ordered(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.least("id", "b").alias("a"), F.greatest("id", "b").alias("b"),
+                        F.least("n", "n_b").alias("fewer"), F.greatest("n", "n_b").alias("more")).distinct()
+
+
+def _prefix_pairs(rows: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of different components that can be similar, found by the rarest shingles of each set.
+
+    With one order of shingles for all sets, similar sets share one of their
+    first few, and the place of the first one they share bounds how many they
+    can share in all.  Shingles are ordered by how many sets hold them, counted
+    in a table of fixed size; which shingles fall together there costs time,
+    never a pair.
+    """
+    percent = round(similarity * 100)
+    held = cut_lineage(rows.join(sets, "id"))
+    counts = np.zeros(2 ** COUNTER_BITS, np.int64)
+    for counter, n in (held.select(F.explode("shingles").alias("s")).groupBy(F.shiftrightunsigned("s", 64 - COUNTER_BITS).alias("c"))
+                       .agg(F.count(F.lit(1))).toPandas().itertuples(index=False)):
+        counts[counter] = n
+    rarity = rows.sparkSession.sparkContext.broadcast(counts)
+
+    def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            hashes, ends = batch["shingles"].values.to_numpy(), batch["shingles"].offsets.to_numpy()
+            owners, places, found = [], [], []
+            for i, (start, end) in enumerate(zip(ends, ends[1:])):
+                own = hashes[start:end]
+                length = len(own) - -(-percent * len(own) // 100) + 1
+                order = np.lexsort((own, rarity.value[own.view(np.uint64) >> np.uint64(64 - COUNTER_BITS)]))[:length]
+                found.append(own[order])
+                places.append(np.arange(length))
+                owners.append(np.full(length, i))
+            rows = batch.select(["id", "n", "root"]).take(pa.array(np.concatenate(owners)))
+            yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(np.concatenate(places)), pa.array(np.concatenate(found))],
+                                             ["id", "n", "root", "place", "bucket"])
+
+    id_type = sets.schema["id"].dataType.simpleString()
+    indexed = cut_lineage(_apart(held.mapInArrow(
+        first_shingles, f"id {id_type}, n long, root {id_type}, place long, bucket long")))
+    # Members of a shingle's largest component only meet those outside it.
+    others = indexed.where("root != main").select("bucket", *[F.col(c).alias(f"{c}_b") for c in ("id", "n", "root", "place")])
+    possible = (F.least(F.col("n") - F.col("place"), F.col("n_b") - F.col("place_b")) * (100 + percent)
+                >= percent * (F.col("n") + F.col("n_b")))
+    return _ordered(indexed.join(others, (indexed["bucket"] == others["bucket"]) & (F.col("root") != F.col("root_b"))
+                                 & ((F.col("root") == F.col("main")) | (F.col("id") < F.col("id_b"))) & possible)
+                    .select("id", "n", F.col("id_b").alias("b"), "n_b"))
 
 
 def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
@@ -186,7 +230,10 @@ def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, similarity:
     near = (pairs.where(100 * F.col("fewer") >= percent * F.col("more"))
             .join(sketch("a"), "a").join(sketch("b"), "b").select("a", "b", "fewer", "sketch_a", "sketch_b")
             .mapInArrow(plausible, f"a {id_type}, b {id_type}"))
+    near = cut_lineage(near)
+    # Few of the sets take part in a round; only those travel on.
+    sets = sets.join(near.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
     whole = lambda side: sets.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}"))
     both = F.size(F.array_intersect("set_a", "set_b"))
-    return cut_lineage(cut_lineage(near).join(whole("a"), "a").join(whole("b"), "b")
+    return cut_lineage(near.join(whole("a"), "a").join(whole("b"), "b")
                        .where(100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b"))

@@ -12,12 +12,12 @@ from itertools import chain
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import Broadcast
 from pyspark.sql import DataFrame
 
 from alertwise.functions.shipping import ensure_on_executors
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 50_000
+TEXTS_AT_ONCE = 256
 
 
 def default_tokenizer() -> str:
@@ -118,15 +118,15 @@ class BytePairEncoder:
         return " ".join([self.strings[i] for i in ids])
 
 
-_ENCODERS: dict[int, BytePairEncoder] = {}
+_ENCODERS: dict[str, BytePairEncoder] = {}
 
 
-def shared_encoder(definition: Broadcast) -> BytePairEncoder:
+def shared_encoder(definition: str) -> BytePairEncoder:
     """The encoder of this worker process, which keeps its known words from task to task."""
-    if id(definition.value) not in _ENCODERS:
+    if definition not in _ENCODERS:
         _ENCODERS.clear()
-        _ENCODERS[id(definition.value)] = BytePairEncoder(definition.value)
-    return _ENCODERS[id(definition.value)]
+        _ENCODERS[definition] = BytePairEncoder(json.loads(definition))
+    return _ENCODERS[definition]
 
 
 def encode_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
@@ -140,11 +140,11 @@ def encode_texts(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     spark = docs.sparkSession
     ensure_on_executors(spark)
     with open(tokenizer or default_tokenizer(), encoding="utf-8") as f:
-        definition = spark.sparkContext.broadcast(json.load(f))
+        definition = spark.sparkContext.broadcast(f.read())
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = shared_encoder(definition)
-        for batch in batches:
+        encoder = shared_encoder(definition.value)
+        for batch in (b.slice(i, TEXTS_AT_ONCE) for b in batches for i in range(0, len(b), TEXTS_AT_ONCE)):
             ids = [encoder.encode(text or "") for text in batch["text"].to_pylist()]
             ends = np.cumsum([0, *map(len, ids)], dtype="int32")
             values = np.fromiter(chain.from_iterable(ids), dtype="int32", count=ends[-1])

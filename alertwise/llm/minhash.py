@@ -19,7 +19,7 @@ MANTISSA_BITS = 10
 BAND_ROWS = 6
 BANDS = 2 ** BUCKET_BITS // BAND_ROWS
 HUB_ROUNDS = 2  # rounds in which buckets are compared with one member, before what is left is searched by rare shingles
-COUNTER_BITS = 20
+COUNTER_BITS = 18
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -178,10 +178,10 @@ def _prefix_pairs(rows: DataFrame, sets: DataFrame, similarity: float) -> DataFr
     """
     percent = round(similarity * 100)
     held = cut_lineage(rows.join(sets, "id"))
+    counter = F.shiftrightunsigned("s", 64 - COUNTER_BITS).cast("int").alias("counter")
+    counted = held.select(F.explode("shingles").alias("s")).groupBy(counter).agg(F.count(F.lit(1)).alias("n")).toArrow()
     counts = np.zeros(2 ** COUNTER_BITS, np.int64)
-    for counter, n in (held.select(F.explode("shingles").alias("s")).groupBy(F.shiftrightunsigned("s", 64 - COUNTER_BITS).alias("c"))
-                       .agg(F.count(F.lit(1))).toPandas().itertuples(index=False)):
-        counts[counter] = n
+    counts[counted["counter"].to_numpy()] = counted["n"].to_numpy()
     rarity = rows.sparkSession.sparkContext.broadcast(counts)
 
     def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

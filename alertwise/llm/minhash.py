@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -102,7 +102,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     """
     ensure_on_executors(docs.sparkSession)
     id_type = docs.schema["doc_id"].dataType.simpleString()
-    sets = cut_lineage(docs.select("doc_id", shingle_set(F.col("text"), shingle_words).alias("shingles")))
+    sets = docs.select("doc_id", shingle_set(F.col("text"), shingle_words).alias("shingles"))
     members = cut_lineage(sets.select(
         "doc_id", F.size("shingles").cast("long").alias("n"), F.xxhash64("shingles").alias("h1"),
         F.xxhash64(F.lit(1), "shingles").alias("h2"), "shingles")
@@ -114,20 +114,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     repeated = classed.where("doc_id != id").select("doc_id")
     roots = _link(members.where("n > 0 AND doc_id IS NOT NULL").join(repeated, "doc_id", "left_anti")
                   .select(F.col("doc_id").alias("id"), "n", "sketch", "buckets"),
-                  sets.withColumnRenamed("doc_id", "id"), similarity)
+                  lambda rows: _with_shingles(rows, docs, shingle_words), similarity)
     component = F.when(F.col("n") > 0, F.coalesce("root", "id")).otherwise(F.col("doc_id"))
     return classed.join(roots, "id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), component.alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")) | F.col("doc_id").isNull())
 
 
-def _link(sketches: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def _with_shingles(rows: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """``rows`` (id and more) with their documents' shingle sets, made of the texts again.
+
+    Sets take more room than texts, so they are only kept for the documents that are compared.
+    """
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    return cut_lineage(cut_lineage(rows).join(texts, "id").select(*rows.columns, shingle_set(F.col("text"), size).alias("shingles")))
+
+
+def _link(sketches: DataFrame, with_shingles: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
     """Components (id, root) of the documents whose sets are similar."""
     placed = sketches.select("id", "n", F.explode("buckets").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
     placed = cut_lineage(placed.join(shared, "bucket", "left_semi"))
     met = cut_lineage(placed.select("id").distinct())
-    sets = cut_lineage(sets.join(met, "id", "left_semi"))
     sketches = cut_lineage(sketches.select("id", "sketch").join(met, "id", "left_semi"))
 
     roots = met.select("id", F.col("id").alias("root")).where(F.lit(False))
@@ -137,8 +145,8 @@ def _link(sketches: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
         if placed.isEmpty():
             return roots
         pairs = _hub_pairs(rows, step) if step < HUB_ROUNDS else _prefix_pairs(
-            rows.select("id", "n", "root").distinct(), sets, similarity)
-        links = _similar(pairs, sketches, sets, similarity)
+            with_shingles(rows.select("id", "n", "root").distinct()), similarity)
+        links = _similar(pairs, sketches, with_shingles, similarity)
         roots = components(links.unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b"))))
     return roots
 
@@ -167,7 +175,7 @@ def _ordered(pairs: DataFrame) -> DataFrame:
                         F.least("n", "n_b").alias("fewer"), F.greatest("n", "n_b").alias("more")).distinct()
 
 
-def _prefix_pairs(rows: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def _prefix_pairs(held: DataFrame, similarity: float) -> DataFrame:
     """All pairs of different components that can be similar, found by the rarest shingles of each set.
 
     With one order of shingles for all sets, similar sets share one of their
@@ -177,12 +185,11 @@ def _prefix_pairs(rows: DataFrame, sets: DataFrame, similarity: float) -> DataFr
     never a pair.
     """
     percent = round(similarity * 100)
-    held = cut_lineage(rows.join(sets, "id"))
     counter = F.shiftrightunsigned("s", 64 - COUNTER_BITS).cast("int").alias("counter")
     counted = held.select(F.explode("shingles").alias("s")).groupBy(counter).agg(F.count(F.lit(1)).alias("n")).toArrow()
     counts = np.zeros(2 ** COUNTER_BITS, np.int64)
     counts[counted["counter"].to_numpy()] = counted["n"].to_numpy()
-    rarity = rows.sparkSession.sparkContext.broadcast(counts)
+    rarity = held.sparkSession.sparkContext.broadcast(counts)
 
     def first_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -199,7 +206,7 @@ def _prefix_pairs(rows: DataFrame, sets: DataFrame, similarity: float) -> DataFr
             yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(np.concatenate(places)), pa.array(np.concatenate(found))],
                                              ["id", "n", "root", "place", "bucket"])
 
-    id_type = sets.schema["id"].dataType.simpleString()
+    id_type = held.schema["id"].dataType.simpleString()
     indexed = cut_lineage(_apart(held.mapInArrow(
         first_shingles, f"id {id_type}, n long, root {id_type}, place long, bucket long")))
     # Members of a shingle's largest component only meet those outside it.
@@ -211,7 +218,8 @@ def _prefix_pairs(rows: DataFrame, sets: DataFrame, similarity: float) -> DataFr
                     .select("id", "n", F.col("id_b").alias("b"), "n_b"))
 
 
-def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, similarity: float) -> DataFrame:
+def _similar(pairs: DataFrame, sketches: DataFrame, with_shingles: Callable[[DataFrame], DataFrame],
+             similarity: float) -> DataFrame:
     """The pairs (a, b) whose whole sets reach the similarity."""
     percent = round(similarity * 100)
 
@@ -225,14 +233,13 @@ def _similar(pairs: DataFrame, sketches: DataFrame, sets: DataFrame, similarity:
             near = estimated_similarity(left, right) >= similarity - slack
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
-    id_type = sets.schema["id"].dataType.simpleString()
+    id_type = sketches.schema["id"].dataType.simpleString()
     sketch = lambda side: sketches.select(F.col("id").alias(side), F.col("sketch").alias(f"sketch_{side}"))
     near = (pairs.where(100 * F.col("fewer") >= percent * F.col("more"))
             .join(sketch("a"), "a").join(sketch("b"), "b").select("a", "b", "fewer", "sketch_a", "sketch_b")
             .mapInArrow(plausible, f"a {id_type}, b {id_type}"))
     near = cut_lineage(near)
-    # Few of the sets take part in a round; only those travel on.
-    sets = sets.join(near.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "id", "left_semi")
+    sets = with_shingles(near.select(F.explode(F.array("a", "b")).alias("id")).distinct())
     whole = lambda side: sets.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}"))
     both = F.size(F.array_intersect("set_a", "set_b"))
     return cut_lineage(near.join(whole("a"), "a").join(whole("b"), "b")

@@ -53,6 +53,7 @@ VARYING_WORDS = {"ad", "ads", "advert", "advertisement", "adverts", "comments",
 ANCHORED = {"h1", "h2", "h3", "h4", "h5", "h6", "section"}  # their ids name the topic
 MAIN_TAGS = ("article", "main")
 MIN_PAGES = 3  # text on fewer different pages isn't taken for template text
+NESTED = 200  # levels; as in browsers, elements nested deeper become siblings at this level
 GROUP = "(group)"
 
 
@@ -106,7 +107,7 @@ class PageReader(HTMLParser):
         if tag in VOID:
             return
         element = Element(label(tag, dict(attrs), any(t in MAIN_TAGS for t, _ in self.stack)) if attrs else tag)
-        self.stack[-1][1].children.append(element)
+        self.stack[:NESTED][-1][1].children.append(element)
         self.stack.append((tag, element))
 
     def handle_endtag(self, tag: str) -> None:
@@ -132,7 +133,8 @@ class PageReader(HTMLParser):
             linked = any(tag == "a" for tag, _ in self.stack)
             element.children[-1].words += count
             element.children[-1].linked += count * linked
-        self.texts.append((tuple(e.label for _, e in self.stack[1:]), data))
+        around = [*self.stack[1:NESTED], *self.stack[NESTED:][-1:]]
+        self.texts.append((tuple(e.label for _, e in around), data))
 
 
 def label(tag: str, attrs: dict, in_article: bool) -> str:

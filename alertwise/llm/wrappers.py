@@ -4,8 +4,9 @@ Pages of a host come from few templates.  A wrapper is a regular expression
 over the page's elements without alternatives: elements in sequence, some
 optional, some repeated, with slots for text.  It is inferred by aligning the
 host's pages one after the other, and shows which part of the template holds the
-article.  Text that stays the same across the host's pages belongs to the
-template; where texts differ, the template has a slot, and its text is the page's own.
+article.  On pages without an article element, text that stays the same across the
+host's pages belongs to the template; where texts differ, the template has a slot,
+and its text is the page's own.
 """
 
 from __future__ import annotations
@@ -45,12 +46,16 @@ ASIDE_WORDS = {"ad", "ads", "advert", "advertisement", "adverts", "banner", "bre
                "menu", "modal", "nav", "navbar", "navigation", "newsletter", "notice", "notices", "pagination", "popup",
                "promo", "related", "search", "share", "sharing", "sidebar", "social", "sponsor", "sponsored", "subscribe",
                "toolbar", "widget"}
-LAYOUT_WORDS = {"area", "bar", "block", "bottom", "box", "button", "buttons", "container", "form", "inner", "item", "items",
-                "left", "links", "list", "main", "outer", "panel", "posts", "primary", "right", "secondary", "site", "slot",
-                "top", "unit", "wrap", "wrapper"}
-# Inside an article only these count: they differ from page to page, so the template's fixed text doesn't show them.
-VARYING_WORDS = {"ad", "ads", "advert", "advertisement", "adverts", "comments", "disqus", "sponsored"}
-ANCHORED = {"h1", "h2", "h3", "h4", "h5", "h6", "section"}  # their ids name the topic
+LAYOUT_WORDS = {"area", "articles", "bar", "block", "body", "bottom", "box", "button", "buttons", "container", "content", "form",
+                "icons", "inner", "item", "items", "left", "links", "list", "main", "outer", "panel", "posts", "primary",
+                "reader", "readers", "replies", "reply", "right", "secondary", "section", "signup", "site", "slot", "stories",
+                "story", "thread", "top", "unit", "user", "users", "wrap", "wrapper"}
+# Inside an article these may name a part of its story: a warning to the reader, a restaurant's menu.
+STORY_WORDS = {"banner", "complementary", "menu", "notice", "notices", "search"}
+AD_WORDS = {"ad", "ads", "advert", "advertisement", "adverts", "sponsored"}
+COMMENT_WORDS = {"comment", "comments", "disqus"}
+HEADER_WORDS = {"bar", "container", "header", "inner", "main", "site", "top", "wrap", "wrapper"}
+HEADINGS = {"h1", "h2", "h3", "h4", "h5", "h6"}
 MAIN_TAGS = ("article", "main")
 MIN_PAGES = 3  # text on fewer different pages isn't taken for template text
 NESTED = 200  # levels; as in browsers, elements nested deeper become siblings at this level
@@ -106,7 +111,11 @@ class PageReader(HTMLParser):
             self.texts.append((None, ""))
         if tag in VOID:
             return
-        element = Element(label(tag, dict(attrs), any(t in MAIN_TAGS for t, _ in self.stack)) if attrs else tag)
+        if attrs or tag == "header":
+            around = {t for t, _ in self.stack}
+            element = Element(label(tag, dict(attrs), not around.isdisjoint(MAIN_TAGS), "section" in around))
+        else:
+            element = Element(tag)
         self.stack[:NESTED][-1][1].children.append(element)
         self.stack.append((tag, element))
 
@@ -137,26 +146,45 @@ class PageReader(HTMLParser):
         self.texts.append((tuple(e.label for _, e in around), data))
 
 
-def label(tag: str, attrs: dict, in_article: bool) -> str:
-    """Tag, with the furniture names of its class, id and role: all that matters for telling template parts apart."""
-    anchor = "" if in_article or tag in ANCHORED else attrs.get("id") or ""
-    return _marked(tag, f"{attrs.get('class') or ''} {anchor} {attrs.get('role') or ''}", in_article)
+def label(tag: str, attrs: dict, in_article: bool, in_section: bool) -> str:
+    """Tag, with the furniture names of its class, id and role: all that matters for telling template parts apart.
+
+    Ids of headings, of sections and of whatever lies inside an article name
+    topics, so they count only where they name the readers' comments.
+    """
+    anchor = attrs.get("id") or ""
+    if tag in HEADINGS or (in_article or tag == "section") and COMMENT_WORDS.isdisjoint(_words(anchor)):
+        anchor = ""
+    names = f"{attrs.get('class') or ''} {anchor} {attrs.get('role') or ''}"
+    return _marked(tag, names, in_article, in_article or in_section)
+
+
+def _words(name: str) -> set[str]:
+    return set(re.split(r"[^a-z]+", name.lower())) - {""}
 
 
 @lru_cache(1 << 14)
-def _marked(tag: str, names: str, in_article: bool) -> str:
-    marks = set()
-    for name in names.lower().split():
-        parts = set(re.split(r"[^a-z]+", name)) - {""}
-        if parts <= ASIDE_WORDS | LAYOUT_WORDS:
-            marks |= parts & (VARYING_WORDS if in_article else ASIDE_WORDS)
+def _marked(tag: str, names: str, in_article: bool, in_part: bool) -> str:
+    """``in_part``: the element lies in a part of the page with a header of its own, which belongs to the text."""
+    known = ASIDE_WORDS
+    if in_article and tag in INLINE:
+        known = AD_WORDS  # other names mark words of the text, such as comments in program code
+    elif in_article or tag == "article":
+        known = ASIDE_WORDS - STORY_WORDS
+    marks = {"header"} if tag == "header" and not in_part else set()
+    for name in names.split():
+        words = _words(name)
+        if words <= ASIDE_WORDS | LAYOUT_WORDS:
+            marks |= words & known
+        if not in_part and tag in ("div", "section") and "header" in words and words <= HEADER_WORDS:
+            marks.add("header")
     return ".".join([tag, *sorted(marks)])
 
 
 @lru_cache(1 << 14)
 def is_aside(name: str) -> bool:
     tag, *marks = name.split(".")
-    return tag in ASIDE_TAGS or (bool(marks) and tag not in ("html", "body", *MAIN_TAGS))
+    return tag in ASIDE_TAGS or (bool(marks) and tag not in ("html", "body", "main"))
 
 
 def fold(elements: list[Element]) -> list[Element]:
@@ -214,26 +242,35 @@ def page_pattern(element: Element) -> Element:
 
 
 def content_path(wrapper: Element) -> list[str]:
-    """Labels from the root to the host's article or main element; empty, for the whole page, where it has neither."""
+    """Labels from the root to the host's article with the most text, or else main element; empty where it has neither."""
     def weight(e: Element) -> int:
         return 0 if is_aside(e.label) else e.words - e.linked + sum(map(weight, e.children))
 
-    def parts(e: Element) -> Iterator[Element]:
+    def named(e: Element, tag: str) -> Iterator[tuple[int, list[str]]]:
         for c in e.children:
             if c.label == GROUP:
-                yield from parts(c)
+                yield from named(c, tag)
+            elif c.label.split(".")[0] == tag:
+                yield weight(c), [c.label]
             elif not is_aside(c.label):
-                yield c
+                yield from ((words, [c.label, *below]) for words, below in named(c, tag))
+
+    for tag in MAIN_TAGS:
+        words, path = max(named(wrapper, tag), key=lambda found: found[0], default=(0, []))
+        if words:
+            return path
+    return []
 
-    def named(e: Element, tag: str) -> list[str] | None:
-        for c in parts(e):
-            if c.label.split(".")[0] == tag and weight(c):
-                return [c.label]
-            if below := named(c, tag):
-                return [c.label, *below]
-        return None
 
-    return next((path for tag in MAIN_TAGS if (path := named(wrapper, tag))), [])
+def own_path(texts: list) -> tuple[str, ...]:
+    """Labels from the root to the page's own first article, or else main element; empty where it has neither."""
+    paths = dict.fromkeys(labels for labels, text in texts if labels is not None and text.strip())
+    for tag in MAIN_TAGS:
+        for labels in paths:
+            place = next((i for i, name in enumerate(labels, 1) if name.split(".")[0] == tag), 0)
+            if place and not any(map(is_aside, labels)):
+                return labels[:place]
+    return ()
 
 
 def page_blocks(texts: list) -> Iterator[tuple[tuple[str, ...], str]]:
@@ -255,13 +292,16 @@ def text_key(text: str) -> int:
 
 
 def main_text(html: str, path: list[str], fixed: set[int]) -> str:
-    """Text under ``path`` without furniture and the template's ``fixed`` texts; of the whole page where it lacks that path."""
+    """Text without furniture of the article at ``path``, or else of the page's own article.
+
+    A page without any gives its whole text, less the template's ``fixed`` texts.
+    """
     texts = PageReader(html).texts
     start = tuple(path)
-    if not any(labels is not None and labels[:len(start)] == start for labels, _ in texts):
-        start = ()
+    if not any(labels is not None and labels[:len(start)] == start and text.strip() for labels, text in texts):
+        start = own_path(texts)
     return " ".join(text for labels, text in page_blocks(texts)
-                    if labels[:len(start)] == start and not (fixed and text_key(text) in fixed))
+                    if labels[:len(start)] == start and (start or not fixed or text_key(text) not in fixed))
 
 
 def _merge_host(rows: pd.DataFrame) -> pd.DataFrame:
@@ -285,10 +325,11 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
             found = []
             for host, html in zip(batch["host_key"], batch["html"]):
                 reader = PageReader(html)
-                texts = {text_key(text): text for _, text in page_blocks(reader.texts)}
-                page_key = text_key(" ".join(map(str, sorted(texts))))
-                found += [(host, None, page_key, key, len(text), text_key(" ".join(text.split(None, 5)[:5])))
-                          for key, text in texts.items()]
+                if not own_path(reader.texts):
+                    texts = {text_key(text): text for _, text in page_blocks(reader.texts)}
+                    page_key = text_key(" ".join(map(str, sorted(texts))))
+                    found += [(host, None, page_key, key, len(text), text_key(" ".join(text.split(None, 5)[:5])))
+                              for key, text in texts.items()]
                 page = page_pattern(reader.root)
                 wrappers[host] = align(wrappers[host], page) if host in wrappers else page
             yield pd.DataFrame(found, columns=columns).astype({c: "Int64" for c in columns[2:]})
@@ -308,7 +349,7 @@ def host_wrappers(pages: DataFrame) -> DataFrame:
 
 
 def fixed_texts(texts: DataFrame) -> DataFrame:
-    """Texts (host_key, text) that stay the same on most of a host's different pages.
+    """Texts (host_key, text) that stay the same on most of a host's different pages without an article.
 
     Pages that are copies of each other share text without any template.  So a
     page is known by its story, the opening words of its longest text that
@@ -336,9 +377,11 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     """One row per page: page_id, url, text (the article's text) and n_chars.
 
     The text is that of the host's article or main element, or else of the
-    whole page, without furniture and without text that stays the same across
-    the host's pages.  That takes three different pages at least; smaller hosts
-    keep such text.
+    page's own, without menus, adverts, boxes for sharing or subscribing and
+    readers' comments.  A page with neither element gives its whole text without
+    furniture and without text that stays the same across the host's pages of
+    that kind.  That takes three different pages at least; smaller hosts keep
+    such text.
 
     Null or empty html gives empty text.  Pages without a host in their address
     share one wrapper.  Repeated rows each give a row; an empty table gives none.

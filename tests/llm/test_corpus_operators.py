@@ -273,6 +273,34 @@ def test_text_on_every_page_of_a_host_is_dropped(spark):
         f"A story told many times over, version {i} Its second part" for i in range(5)]
 
 
+def test_furniture_inside_an_article_is_dropped(spark):
+    # Made-up comments and boxes; the heading that all pages share belongs to the article.
+    boxes = ['<div class="comment">No! {0}</div>', '<div class="comments-section">No! {0}</div>',
+             '<ol class="comment-list"><li><article class="comment-body">No! {0}</article></ol>',
+             '<div class="user-comments">No! {0}</div>', '<section id="comments"><p>No! {0}</section>',
+             '<div class="newsletter-signup">Join {0}</div>', '<div class="share-buttons">Share {0}</div>',
+             '<div class="related-stories">More {0}</div>']
+    for box in boxes:
+        page = f'<article><header><h1>Title {{0}}</h1></header><h2>Summary</h2><p>Story {{0}}</p>{box}<p>End</p></article>'
+        assert main_texts(spark, [page.format(i) for i in range(4)]) == [f"Title {i} Summary Story {i} End" for i in range(4)], box
+
+
+def test_code_comments_stay(spark):
+    assert main_texts(spark, ['<article><pre>x = 1 <span class="token comment"># one</span></pre></article>']) == ["x = 1 # one"]
+
+
+def test_page_headers_without_article_element(spark):
+    for header in ("<header>Site {0}</header>", '<div class="header">Site {0}</div>', '<div class="site-header">Site {0}</div>'):
+        page = f"<body>{header}<section><header>Part {{0}}</header><p>Story {{0}}</section></body>"
+        assert main_texts(spark, [page.format(i) for i in range(4)]) == [f"Part {i} Story {i}" for i in range(4)]
+
+
+def test_article_elsewhere_than_on_other_pages(spark):
+    pages = [f"<body><article><p>A{i} long story</article><p>outside {i}</body>" for i in range(4)]
+    pages.append("<body><ul><li>list</ul><div><article><p>B story</article></div></body>")
+    assert main_texts(spark, pages) == [f"A{i} long story" for i in range(4)] + ["B story"]
+
+
 def test_page_languages(spark):
     # Made-up sentences that stand for two languages.
     english, german = "the house and the garden of the king ", "das haus und der garten von dem koenig "

@@ -22,6 +22,9 @@ INCREMENTAL_SCHEMA = (
     "bad_rate_pct double, fraud_tpv decimal(18,2), monthly_manual_review_load bigint, "
     "monthly_fraud_tpv decimal(18,2), passes_threshold boolean, error string")
 
+# What is counted over outcomes; all other figures follow from these.
+COUNTED = ("manual_review_load", "fraud_count", "fraud_tpv")
+
 
 def first_decision(decisions: DataFrame, codes: DataFrame) -> DataFrame:
     """Earliest decision of each entity over its whole history, with its code's subcategory.
@@ -62,9 +65,9 @@ def incremental_outcomes(incremental: DataFrame, labels: DataFrame) -> DataFrame
         "alert_name", "timeframe", "payment_id", "amount", "is_fraud")
 
 
-def outcome_metrics(outcomes: DataFrame) -> DataFrame:
+def outcome_metrics(outcomes: DataFrame, keys=("alert_name", "timeframe")) -> DataFrame:
     """Load, fraud count and fraud value per alert and timeframe (null amounts add nothing)."""
-    return outcomes.groupBy("alert_name", "timeframe").agg(
+    return outcomes.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("manual_review_load"),
         F.count_if(F.col("is_fraud")).alias("fraud_count"),
         F.sum(F.when(F.col("is_fraud"), F.col("amount"))).alias("fraud_tpv"))
@@ -77,27 +80,30 @@ def passes_threshold(rate, monthly_tpv, monthly_load):
 
 def finish_metrics(grid: DataFrame, metrics: DataFrame, timeframes=TIMEFRAMES) -> DataFrame:
     """Complete figures for every (alert_name, timeframe, error) grid row; missing metrics are zeros."""
-    days = F.create_map(*[x for name, _, _, d in timeframes for x in (F.lit(name), F.lit(d))])
     m = grid.join(metrics, ["alert_name", "timeframe"], "left")
-    ok = F.col("error").isNull()
-    load = F.when(ok, F.coalesce("manual_review_load", F.lit(0))).otherwise(0).cast("bigint")
-    fraud = F.when(ok, F.coalesce("fraud_count", F.lit(0))).otherwise(0).cast("bigint")
-    tpv = F.when(ok, F.coalesce("fraud_tpv", F.lit(0))).otherwise(0).cast("decimal(18,2)")
-    out = m.select("alert_name", "timeframe", load.alias("manual_review_load"), fraud.alias("fraud_count"),
-                   tpv.alias("fraud_tpv"), "error", days[F.col("timeframe")].alias("_days"))
+    counted = {c: F.when(F.col("error").isNull(), F.col(c)) for c in COUNTED}
+    return with_figures(m.withColumns(counted), ["alert_name", "timeframe"], timeframes, ["error"])
+
+
+def with_figures(counted: DataFrame, keys: list[str], timeframes=TIMEFRAMES, rest=()) -> DataFrame:
+    """Rate, monthly figures and verdict of each row with load, fraud count, fraud value and timeframe; nulls are zeros."""
+    days = F.create_map(*[x for name, _, _, d in timeframes for x in (F.lit(name), F.lit(d))])
+    load, fraud, tpv = (F.coalesce(c, F.lit(0)) for c in COUNTED)
+    out = counted.select(*keys, load.cast("bigint").alias("manual_review_load"), fraud.cast("bigint").alias("fraud_count"),
+                         tpv.cast("decimal(18,2)").alias("fraud_tpv"), *rest, days[F.col("timeframe")].alias("_days"))
     out = out.select(
-        "alert_name", "timeframe", "manual_review_load", "fraud_count",
+        *keys, "manual_review_load", "fraud_count",
         rate_pct_half_up(F.col("fraud_count"), F.col("manual_review_load")).alias("bad_rate_pct"),
         "fraud_tpv",
         monthly_count(F.col("manual_review_load"), F.col("_days")).alias("monthly_manual_review_load"),
         monthly_money(F.col("fraud_tpv"), F.col("_days")).alias("monthly_fraud_tpv"),
-        "error")
+        *rest)
     return out.select(
-        "alert_name", "timeframe", "manual_review_load", "fraud_count", "bad_rate_pct", "fraud_tpv",
+        *keys, "manual_review_load", "fraud_count", "bad_rate_pct", "fraud_tpv",
         "monthly_manual_review_load", "monthly_fraud_tpv",
         passes_threshold(F.col("bad_rate_pct"), F.col("monthly_fraud_tpv"),
                          F.col("monthly_manual_review_load")).alias("passes_threshold"),
-        "error")
+        *rest)
 
 
 def evaluation_grid(qualifying: DataFrame, definitions: DataFrame, skip=(), timeframes=TIMEFRAMES,

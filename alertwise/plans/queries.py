@@ -376,6 +376,36 @@ def absolute_date_policies(spark: SparkSession, base_dir: str, as_of: dt.datetim
     return _run(spark, base_dir, as_of).absolute_date_policies
 
 
+def alert_amount_tuning(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF) -> DataFrame:
+    """Each runnable alert's minimum payment amount with the most fraud value, and its figures from there on."""
+    return _run(spark, base_dir, as_of).amount_tuning
+
+
+def uncaught_fraud_segments(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF, min_fraud: int = 3,
+                            timeframe: str = "mature_90_30") -> DataFrame:
+    """Payment segments whose fraud passes both decisions and alerts, as proposals for new alerts."""
+    return _run(spark, base_dir, as_of).uncaught_segments(timeframe, min_fraud)
+
+
+def history_alert_value(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF,
+                        out_dir: str | None = None) -> DataFrame:
+    """Incremental value of alerts over whole payment histories, written as JSON records."""
+    from alertwise.sources.files import write_json
+    found = cut_lineage(_run(spark, base_dir, as_of).history_value)
+    write_json(found, _out_dir(spark, "history_alerts", out_dir))
+    return found
+
+
+def alert_sheet_additions(spark: SparkSession, base_dir: str, as_of: dt.datetime = AS_OF, timeframe: str = "last_2w",
+                          out_dir: str | None = None) -> DataFrame:
+    """Recently flagged payments with alerts not yet in the sheet, written as CSV in the sheet's columns."""
+    from alertwise.operators.additions import as_sheet_rows
+    from alertwise.sources.files import write_csv
+    found = cut_lineage(_run(spark, base_dir, as_of).sheet_additions(timeframe))
+    write_csv(as_sheet_rows(found, as_of), _out_dir(spark, "sheet_additions", out_dir))
+    return found
+
+
 def csv_round_trip(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """The alert sheet written as headed CSV and read back with its declared schema."""
     from alertwise.sources.files import read_csv, write_csv

@@ -19,18 +19,22 @@ from alertwise.config import (AS_OF, MIN_PRECISION_PCT, PRECISION_WINDOWS, RULE_
 from alertwise.functions.lineage import cut_lineage
 from alertwise.functions.literals import earliest_bound, timeframe_tags, ts_lit
 from alertwise.operators import activation as act
+from alertwise.operators import additions as add
 from alertwise.operators import conditions as cond
 from alertwise.operators import definitions as defs
 from alertwise.operators import documents as docs
 from alertwise.operators import features as ft
+from alertwise.operators import history as hist
 from alertwise.operators import incremental as inc
 from alertwise.operators import labels as lab
 from alertwise.operators import mapping as mp
 from alertwise.operators import precision as prec
 from alertwise.operators import report as rp
 from alertwise.operators import rules as rl
+from alertwise.operators import segments as seg
 from alertwise.operators import sheet as sh
 from alertwise.operators import trees as tr
+from alertwise.operators import tuning as tune
 from alertwise.sources.tables import Tables
 
 
@@ -165,6 +169,41 @@ class AlertRun:
     def escalated(self) -> DataFrame:
         return inc.escalated_alerts(self.incremental_value)
 
+    # -- what to change about alerts -----------------------------------------
+    def _outcomes(self, hits: DataFrame) -> DataFrame:
+        payments = inc.incremental_payments(hits, self.t("decisions"), self.t("decision_codes"))
+        return inc.incremental_outcomes(payments, self.t("payment_labels"))
+
+    @cached_property
+    def amount_tuning(self) -> DataFrame:
+        alerts = cut_lineage(self.runnable.select(F.col("alert").alias("alert_name")))
+        outcomes = cut_lineage(self._outcomes(self.hits.join(alerts, "alert_name", "left_semi")))
+        recent = self.t("payments").where(F.col("created_at") >= ts_lit(earliest_bound(self.as_of, self.timeframes)))
+        return tune.tune_amounts(alerts, outcomes, recent, self.timeframes)
+
+    def uncaught_segments(self, timeframe: str, min_fraud: int) -> DataFrame:
+        """Segments of the timeframe's payments that no alert flags and no decision stops."""
+        tags = timeframe_tags(F.col("created_at"), self.as_of, self.timeframes)
+        since = ts_lit(earliest_bound(self.as_of, self.timeframes))
+        payments = self.t("payments").where((F.col("created_at") >= since) & F.array_contains(tags, timeframe))
+        missed = payments.join(self.hits.where(F.col("timeframe") == timeframe), "payment_id", "left_anti")
+        facts = cut_lineage(ft.payment_features(missed, self.t("organizations"), self.t("delivery_methods"), self.t("routing_risk"),
+                                                self.as_of).select("payment_id", *seg.SEGMENT_FACTS))
+        hits = facts.select(F.lit("").alias("alert_name"), F.lit(timeframe).alias("timeframe"), "payment_id")
+        return seg.uncaught_segments(self._outcomes(hits), facts, min_fraud, self.timeframes)
+
+    @cached_property
+    def history_value(self) -> DataFrame:
+        hits = cut_lineage(hist.history_hits(self.t("payments"), self.t("delivery_methods"), self.t("payment_labels"), self.as_of,
+                                             self.timeframes))
+        grid = self.spark.createDataFrame([(a, t, None) for a in hist.HISTORY_ALERTS for t, *_ in self.timeframes],
+                                          "alert_name string, timeframe string, error string")
+        return inc.finish_metrics(grid, inc.outcome_metrics(self._outcomes(hits)), self.timeframes).drop("error")
+
+    def sheet_additions(self, timeframe: str) -> DataFrame:
+        """Payments flagged in ``timeframe`` with the alerts that the sheet doesn't list for them yet."""
+        return add.sheet_additions(self.hits.where(F.col("timeframe") == timeframe), self.t("payments"), self.sheet)
+
     # -- rule conversion -----------------------------------------------------
     @cached_property
     def conditions(self) -> DataFrame:

@@ -15,7 +15,8 @@ WINDOW_WORDS = 5
 DIMS = 4
 UNIT = 1000  # transformed statistics are kept as whole thousandths, so that sums are exact in any order
 FLOOR = 80.0  # spread, in thousandths, below which differences between texts carry no meaning
-PSEUDO_WORDS = 50  # words of the group's average text mixed into each text, so that short texts don't stand out
+PSEUDO_WORDS = 50  # words of the language's average text mixed into each text, so that short texts don't stand out
+ESTIMATE = [f"m{i}" for i in range(DIMS)] + [f"c{i}{j}" for i in range(DIMS) for j in range(i + 1)]
 
 
 def text_statistics(text: Column) -> Column:
@@ -59,8 +60,7 @@ def _repeated_words(w: Column) -> Column:
     return F.when(F.size(w) <= WINDOW_WORDS, F.lit(0)).otherwise(bind(hashes, count))
 
 
-def quality_verdicts(docs: DataFrame, cutoff: float = 30.0, coverage: float = 0.75, min_group: int = 50,
-                     max_steps: int = 10) -> DataFrame:
+def quality_verdicts(docs: DataFrame, cutoff: float = 30.0, coverage: float = 0.75, language_weight: int = 50) -> DataFrame:
     """One row per document: doc_id, the text's statistics, base_failed, distance and kept.
 
     A text fails the base rules with fewer than 10 words, or with more than a
@@ -76,69 +76,79 @@ def quality_verdicts(docs: DataFrame, cutoff: float = 30.0, coverage: float = 0.
     is one grouped aggregation over distance classes, so groups may have any
     size, and integer sums make it repeatable.
 
-    Groups with fewer than ``min_group`` texts are pooled over their language,
-    then over all languages, where each text counts by its difference from the
-    median of its language; texts whose pool is still smaller pass.  Null text
+    Each language and source is blended with its language, which counts like
+    ``language_weight`` texts, and the spread within each language with that
+    within all languages.  So few texts are judged by what is usual in their
+    language, many by their own source, and no size is a threshold.  Null text
     has no words and fails.  Null languages and sources form their own groups.
     Repeated rows each count.  An empty table gives no rows.
     """
     key = lambda c: F.coalesce(F.concat(F.lit("="), F.col(c).cast("string")), F.lit("-"))
-    rows = docs.select("doc_id", key("lang").alias("lang_key"), key("source").alias("source_key"),
-                       text_statistics(F.col("text")).alias("s")).select("doc_id", "lang_key", "source_key", "s.*")
+    rows = docs.select("doc_id", F.to_json(F.array(key("lang"))).alias("language"),
+                       F.to_json(F.array(key("lang"), key("source"))).alias("pool"),
+                       text_statistics(F.col("text")).alias("s")).select("doc_id", "language", "pool", "s.*")
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    rows = cut_lineage(rows.withColumn("base_failed", failed))
-    vectors = _vectors(rows, min_group)
-    estimates = _estimate(vectors.where(~F.col("base_failed")), coverage, min_group, max_steps)
-    measured = spread_join(vectors, estimates, ["pool"], "left").withColumn("distance", _distance())
+    vectors = _vectors(cut_lineage(rows.withColumn("base_failed", failed)))
+    passed = vectors.where(~F.col("base_failed"))
+    values = [f"x{i}" for i in range(DIMS)]
+    estimates = _estimate(passed.select(F.explode(F.array("language", "pool")).alias("pool"), *values), coverage)
+    blended = _blend(estimates, passed.select("language", "pool").distinct(), language_weight)
+    measured = spread_join(vectors, cut_lineage(_whiten(blended)), ["pool"], "left").withColumn("distance", _distance())
     return measured.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed",
         F.when(~F.col("base_failed"), F.col("distance")).alias("distance"),
         (~F.col("base_failed") & F.coalesce(F.col("distance") <= cutoff, F.lit(True))).alias("kept"))
 
 
-def _vectors(rows: DataFrame, min_group: int) -> DataFrame:
-    """Attach each text's pool and its transformed statistics x0 to x3."""
-    groups = rows.where(~F.col("base_failed")).groupBy("lang_key", "source_key").agg(
-        F.count(F.lit(1)).alias("n"), (F.sum("word_chars") / F.sum("n_words")).alias("word_length"))
-    small = F.when(F.col("n") < min_group, F.col("n")).otherwise(0)
-    in_lang = F.sum(small).over(Window.partitionBy("lang_key"))
-    pool = (F.when(F.col("n") >= min_group, F.concat("lang_key", F.lit(" "), "source_key"))
-            .when(in_lang >= min_group, F.col("lang_key")).otherwise(F.lit("*")))
-    joined = spread_join(rows, groups.select("lang_key", "source_key", "word_length", pool.alias("pool")),
-                         ["lang_key", "source_key"], "left")
+def _vectors(rows: DataFrame) -> DataFrame:
+    """Attach each text's transformed statistics x0 to x3."""
+    usual = rows.where(~F.col("base_failed")).groupBy("language").agg(
+        (F.sum("word_chars") / F.sum("n_words")).alias("word_length"))
+    joined = spread_join(rows, usual, ["language"], "left")
     n = F.col("n_words") + PSEUDO_WORDS
     share = lambda count, of: F.asin(F.sqrt(F.least(F.lit(1.0), F.col(count) / of)))
     values = [F.log((F.col("word_chars") + PSEUDO_WORDS * F.col("word_length")) / n), share("n_symbols", n),
               share("n_dup_lines", F.col("n_lines") + 10), share("n_repeat_words", n)]
-    vectors = cut_lineage(joined.select("*", *[F.round(v * UNIT).cast("long").alias(f"x{i}") for i, v in enumerate(values)]))
-    # What is usual differs between languages, most of all the length of words.
-    usual = cut_lineage(vectors.where("pool = '*' AND NOT base_failed").groupBy("pool", "lang_key").agg(
-        *[F.round(F.median(f"x{i}")).cast("long").alias(f"u{i}") for i in range(DIMS)]))
-    if usual.isEmpty():
-        return vectors
-    centred = {f"x{i}": F.col(f"x{i}") - F.coalesce(f"u{i}", F.lit(0)) for i in range(DIMS)}
-    return cut_lineage(spread_join(vectors, usual, ["pool", "lang_key"], "left").withColumns(centred).select(vectors.columns))
-
-
-def _estimate(vectors: DataFrame, coverage: float, min_group: int, max_steps: int) -> DataFrame:
-    """Location m0.. and whitening matrix w00.. of each pool of at least ``min_group`` texts."""
+    return cut_lineage(joined.select("*", *[F.round(v * UNIT).cast("long").alias(f"x{i}") for i, v in enumerate(values)]))
+
+
+def _estimate(vectors: DataFrame, coverage: float) -> DataFrame:
+    """Number of texts n, location m0.. and covariances c00.. of each pool."""
     dims = range(DIMS)
-    medians = cut_lineage(vectors.groupBy("pool").agg(
-        F.count(F.lit(1)).alias("n"), *[F.median(f"x{i}").alias(f"m{i}") for i in dims]).where(F.col("n") >= min_group).drop("n"))
+    medians = cut_lineage(vectors.groupBy("pool").agg(*[F.median(f"x{i}").alias(f"m{i}") for i in dims]))
     spread = spread_join(vectors, medians, ["pool"]).groupBy("pool").agg(
         *[F.first(f"m{i}").alias(f"m{i}") for i in dims],
         *[F.median(F.abs(F.col(f"x{i}") - F.col(f"m{i}"))).alias(f"d{i}") for i in dims])
-    start = spread.select("pool", *[f"m{i}" for i in dims], *[
-        ((F.col(f"d{i}") * 1.4826) ** 2 if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i in dims for j in range(i + 1)])
-    estimates = cut_lineage(_whiten(start.withColumn("taken", F.lit(0).cast("long"))))
-    chosen = None
-    for _ in range(max_steps):
-        estimates = cut_lineage(_whiten(_concentrate(vectors, estimates, coverage)))
-        before, chosen = chosen, estimates.agg(
-            F.bit_xor(F.xxhash64("pool", "taken", *[f"m{i}" for i in dims]))).first()[0]
-        if chosen == before:
-            break
-    return estimates.drop("taken")
+    moving = cut_lineage(spread.select("pool", F.array().cast("array<long>").alias("seen"), *[f"m{i}" for i in dims], *[
+        ((F.col(f"d{i}") * 1.4826) ** 2 if i == j else F.lit(0.0)).alias(f"c{i}{j}") for i in dims for j in range(i + 1)]))
+    settled = moving.where(F.lit(False)).select("pool", F.lit(0).cast("long").alias("n"), *ESTIMATE)
+    # Rounding into distance classes can make a pool alternate between choices, so any earlier choice ends its steps.
+    while not moving.isEmpty():
+        choice = F.xxhash64("taken", *[f"m{i}" for i in dims])
+        step = cut_lineage(_concentrate(vectors, cut_lineage(_whiten(moving)), coverage)
+                           .join(moving.select("pool", "seen"), "pool").withColumn("choice", choice))
+        known = F.array_contains("seen", F.col("choice"))
+        settled = settled.unionByName(step.where(known).select("pool", "n", *ESTIMATE))
+        moving = step.where(~known).withColumn("seen", F.array_append("seen", F.col("choice")))
+    return settled
+
+
+def _blend(estimates: DataFrame, pools: DataFrame, weight: int) -> DataFrame:
+    """Estimates of each pool mixed with its language's, whose spread is mixed with that within all languages."""
+    dims = range(DIMS)
+    pairs = [(i, j) for i in dims for j in range(i + 1)]
+    estimates = cut_lineage(estimates)
+    languages = estimates.join(pools.select(F.col("language").alias("pool")).distinct(), "pool", "left_semi")
+    overall = languages.agg(*[(F.sum(F.col("n") * F.col(f"c{i}{j}")) / F.sum("n")).alias(f"a{i}{j}") for i, j in pairs])
+    share = F.col("n") / (F.col("n") + weight)
+    languages = languages.join(F.broadcast(overall)).select(  # one row
+        F.col("pool").alias("language"), *[F.col(f"m{i}").alias(f"u{i}") for i in dims],
+        *[(share * F.col(f"c{i}{j}") + (1 - share) * F.col(f"a{i}{j}")).alias(f"v{i}{j}") for i, j in pairs])
+    away = [F.col(f"m{i}") - F.col(f"u{i}") for i in dims]
+    return estimates.join(pools, "pool").join(languages, "language").select(
+        "pool", *[(F.col(f"u{i}") + share * away[i]).alias(f"m{i}") for i in dims],
+        *[(share * F.col(f"c{i}{j}") + (1 - share) * (F.col(f"v{i}{j}") + share * away[i] * away[j])).alias(f"c{i}{j}")
+          for i, j in pairs])
 
 
 def _concentrate(vectors: DataFrame, estimates: DataFrame, coverage: float) -> DataFrame:
@@ -154,9 +164,9 @@ def _concentrate(vectors: DataFrame, estimates: DataFrame, coverage: float) -> D
     taken = (classes.withColumn("before", F.coalesce(F.sum("n").over(nearer), F.lit(0)))
              .withColumn("all", F.sum("n").over(Window.partitionBy("pool")))
              .where(F.col("before") < coverage * F.col("all"))
-             .groupBy("pool").agg(F.sum("n").alias("taken"), *[F.sum(c).alias(c) for c in sums]))
+             .groupBy("pool").agg(F.first("all").alias("n"), F.sum("n").alias("taken"), *[F.sum(c).alias(c) for c in sums]))
     n, scale = F.col("taken"), _consistency(coverage)
-    return taken.select("pool", "taken", *[(F.col(f"s{i}") / n).alias(f"m{i}") for i in dims], *[
+    return taken.select("pool", "n", "taken", *[(F.col(f"s{i}") / n).alias(f"m{i}") for i in dims], *[
         (scale * (F.col(f"q{i}{j}") / n - F.col(f"s{i}") / n * (F.col(f"s{j}") / n))).alias(f"c{i}{j}")
         for i, j in pairs])
 
@@ -181,7 +191,7 @@ def _whiten(estimates: DataFrame) -> DataFrame:
     for gap in range(1, DIMS):
         inner = {i: " + ".join(f"l{i}{k} * w{k}{i - gap}" for k in range(i - gap, i)) for i in range(gap, DIMS)}
         estimates = estimates.selectExpr("*", *[f"-({inner[i]}) / l{i}{i} AS w{i}{i - gap}" for i in range(gap, DIMS)])
-    return estimates.selectExpr("pool", "taken", *[f"CAST(m{i} AS DOUBLE) AS m{i}" for i in range(DIMS)],
+    return estimates.selectExpr("pool", *[f"CAST(m{i} AS DOUBLE) AS m{i}" for i in range(DIMS)],
                                 *[f"w{i}{j}" for i in range(DIMS) for j in range(i + 1)])
 
 

@@ -115,8 +115,23 @@ def test_rare_languages_are_judged_by_their_own_usage(spark):
     symbols = [(2000, words(100, 7).replace(" ", " #$% "), "l0", "s")]
     kept = by_id(quality_verdicts(spark.createDataFrame(short + long + symbols, schema)))
     assert all(kept[i].kept == (i < 2000) for i in kept)
-    few = by_id(quality_verdicts(spark.createDataFrame(short[:30] + symbols, schema)))
-    assert all(r.kept for r in few.values())
+    # The same holds where no language has more than a few texts, and for a text that is alone in its language.
+    few = by_id(quality_verdicts(spark.createDataFrame(short[:30] + long[:1] + symbols, schema)))
+    assert all(few[i].kept == (i < 2000) for i in few)
+
+
+def test_no_group_size_switches_verdicts(spark):
+    # Made-up source whose texts hold more symbols than others of the language do.
+    schema = "doc_id long, text string, lang string, source string"
+    common = [(i, words(100 + i % 50, i), "en", "big") for i in range(300)]
+    rare = [(1000 + i, words(100 + i, i) + " #" * (5 + i % 4), "en", "small") for i in range(51)]
+
+    def distance(size):
+        return by_id(quality_verdicts(spark.createDataFrame(common + rare[:size], schema)))[1000].distance
+
+    found = [distance(size) for size in (48, 49, 50, 51)]
+    # One text more moves the distance by less than a tenth of the cutoff.
+    assert all(abs(a - b) < 3 for a, b in zip(found, found[1:])), found
 
 
 def test_mix_keeps_repeated_rows_without_words(spark):

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from alertwise.functions.lineage import cut_lineage
 from alertwise.functions.shipping import ensure_on_executors
-from alertwise.llm.frames import spread_join, text_or_empty
+from alertwise.llm.frames import bind, spread_join, text_or_empty
 
 GRAM_CLASSES = 1 << 15
 
@@ -57,13 +57,13 @@ def learn_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
 def page_languages(pages: DataFrame, docs: DataFrame, text_weight: float = 0.2, prior_rows: float = 10.0) -> DataFrame:
     """One row per page: page_id, url, host, declared_lang, text_lang, lang and confidence.
 
-    Four kinds of evidence are multiplied per language, as Bayes' rule has it
-    for independent evidence: the likelihood of the visible text's character
-    runs (damped by ``text_weight``, because neighbouring runs overlap), of the
-    declared markup language and of the address suffix, and the host's prior.
-    The latter three are learned from the pages by grouped counts of their
-    text's language.  A host's prior leans on its suffix's, and that on all
-    pages', by ``prior_rows`` pages.
+    Evidence is multiplied per language, as Bayes' rule has it for independent
+    evidence: the likelihood of the visible text's character runs (damped by
+    ``text_weight``, because neighbouring runs overlap) and of the declared
+    markup language, and the prior of the page's address.  The latter two are
+    learned from the other pages by grouped counts of their text's language, so
+    that no page speaks for itself twice.  A host's prior leans on that of its
+    address suffix, and this on all pages', by ``prior_rows`` pages.
 
     ``docs`` (text, lang) teaches the languages.  A page without text or markup
     gets the language its host suggests.  Without any labelled text, or pages,
@@ -76,7 +76,8 @@ def page_languages(pages: DataFrame, docs: DataFrame, text_weight: float = 0.2,
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = model.value
         for batch in batches:
-            scores = [table[:, gram_classes(text)].sum(axis=1) for text in batch["visible"].to_pylist()]
+            counts = [np.bincount(gram_classes(text)) for text in batch["visible"].to_pylist()]
+            scores = [table[:, found] @ n[found] for n in counts for found in (np.flatnonzero(n),)]
             kept = [c for c in batch.schema.names if c != "visible"]
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c] for c in kept), pa.array([s.astype(float).tolist() for s in scores], pa.list_(pa.float64()))],
@@ -103,18 +104,17 @@ def page_languages(pages: DataFrame, docs: DataFrame, text_weight: float = 0.2,
     total = everywhere.first()["all_pages"] or []
     all_pages = F.array(*map(F.lit, total)).cast("array<double>")
 
+    # Counts of a page's host, suffix and markup, and of all pages, without the page itself.
+    others = lambda counted: F.zip_with(counted, names, lambda n, lang: n - F.when(lang == F.col("text_lang"), 1.0).otherwise(0.0))
     smooth = lambda own, wider: F.zip_with(own, wider, lambda n, p: (n + prior_rows * p) / (_total(own) + prior_rows))
-    given = lambda part: F.zip_with(part, all_pages, lambda n, all_n: F.log((n + 0.5) / (all_n + 1.0)))
-    general = F.transform(all_pages, lambda n: (n + 1) / (_total(all_pages) + max(len(langs), 1)))
-    priors = spread_join(per_host, per_suffix, ["suffix"]).select(
-        "host", F.transform(smooth(F.col("in_host"), smooth(F.col("in_suffix"), general)), lambda p: F.log(p)).alias("prior"),
-        given(F.col("in_suffix")).alias("suffix_scores"))
-    markup = per_markup.select("declared_lang", given(F.col("in_markup")).alias("markup_scores"))
+    general = bind(others(all_pages), lambda counted: F.transform(counted, lambda n: (n + 1) / (_total(counted) + max(len(langs), 1))))
+    prior = bind(others(F.col("in_suffix")), lambda suffix: bind(others(F.col("in_host")), lambda host: smooth(host, smooth(suffix, general))))
+    markup = F.zip_with(others(F.col("in_markup")), others(all_pages), lambda n, all_n: F.log((n + 0.5) / (all_n + 1.0)))
+    markup = F.when(F.col("declared_lang") != "", markup).otherwise(F.transform(markup, lambda _: F.lit(0.0)))
     add = lambda a, b: F.zip_with(a, b, lambda x, y: x + y)
-    evidence = add(add("prior", "suffix_scores"), F.when(F.col("declared_lang") != "", F.col("markup_scores"))
-                   .otherwise(F.transform("prior", lambda _: F.lit(0.0))))
-    fused = add(evidence, F.transform("text_scores", lambda s: s * text_weight))
-    joined = spread_join(spread_join(rows, priors, ["host"]), markup, ["declared_lang"]).withColumn("scores", fused)
+    fused = add(add(F.transform(prior, lambda p: F.log(p)), markup), F.transform("text_scores", lambda s: s * text_weight))
+    addresses = spread_join(per_host, per_suffix, ["suffix"]).drop("suffix")
+    joined = spread_join(spread_join(rows, addresses, ["host"]), per_markup, ["declared_lang"]).withColumn("scores", fused)
     top = F.array_max("scores")
     odds = F.aggregate(F.transform("scores", lambda s: F.exp(s - top)), F.lit(0.0), lambda a, b: a + b)
     return joined.select("page_id", "url", "host", F.nullif("declared_lang", F.lit("")).alias("declared_lang"), "text_lang",

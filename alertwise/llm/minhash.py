@@ -18,7 +18,6 @@ BUCKET_BITS = 8  # 256 registers
 MANTISSA_BITS = 10
 BAND_ROWS = 6
 BANDS = 2 ** BUCKET_BITS // BAND_ROWS
-HUB_ROUNDS = 2  # rounds in which buckets are compared with one member, before what is left is searched by rare shingles
 COUNTER_BITS = 18
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
@@ -90,9 +89,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     where only pairs far below the limit drop out, then by their whole sets.
 
     Where many documents meet, as in a large group of near copies, they are not
-    compared pair by pair.  In each of a few rounds, one member of every bucket
-    is compared with the members outside its component, which joins most true
-    copies.  Documents whose buckets still hold several components are then
+    compared pair by pair.  First, one member of every bucket is compared with
+    the others, which joins most true copies.  Documents whose buckets still hold several components are then
     searched by their rarest shingles, which finds every similar pair that is
     left, so that no link is lost.
 
@@ -134,21 +132,18 @@ def _link(sketches: DataFrame, with_shingles: Callable[[DataFrame], DataFrame],
     """Components (id, root) of the documents whose sets are similar."""
     placed = sketches.select("id", "n", F.explode("buckets").alias("bucket"))
     shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    placed = cut_lineage(placed.join(shared, "bucket", "left_semi"))
-    met = cut_lineage(placed.select("id").distinct())
+    met = cut_lineage(placed.join(shared, "bucket").groupBy("id", "n").agg(
+        F.sum("size").alias("company"), F.collect_list("bucket").alias("buckets")))
     sketches = cut_lineage(sketches.select("id", "sketch").join(met, "id", "left_semi"))
 
-    roots = met.select("id", F.col("id").alias("root")).where(F.lit(False))
-    for step in range(HUB_ROUNDS + 1):
-        rows = cut_lineage(_apart(placed.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))))
-        placed = rows.select("id", "n", "bucket")
-        if placed.isEmpty():
-            return roots
-        pairs = _hub_pairs(rows, step) if step < HUB_ROUNDS else _prefix_pairs(
-            with_shingles(rows.select("id", "n", "root").distinct()), similarity)
-        links = _similar(pairs, sketches, with_shingles, similarity)
-        roots = components(links.unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b"))))
-    return roots
+    placed = met.select("id", "n", "company", F.explode("buckets").alias("bucket"))
+    roots = components(_similar(_hub_pairs(placed), sketches, with_shingles, similarity))
+    rest = cut_lineage(_apart(placed.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
+                       .select("id", "n", "root").distinct())
+    if rest.isEmpty():
+        return roots
+    links = _similar(_prefix_pairs(with_shingles(rest), similarity), sketches, with_shingles, similarity)
+    return components(links.unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b"))))
 
 
 def _apart(rows: DataFrame) -> DataFrame:
@@ -158,16 +153,16 @@ def _apart(rows: DataFrame) -> DataFrame:
     return rows.join(mixed.where("parts > 1").select("bucket", F.col("largest.root").alias("main")), "bucket")
 
 
-def _hub_pairs(rows: DataFrame, step: int) -> DataFrame:
-    """One member of each bucket with every member outside its component, where sizes allow the similarity.
+def _hub_pairs(placed: DataFrame) -> DataFrame:
+    """One member of each bucket with all others, where sizes allow the similarity.
 
-    Buckets choose that member in four ways, so that a large group is compared
-    with about four of its members.
+    Buckets choose the member that meets the most documents in all its buckets.
+    In a group of near copies that is the one with the fewest changes of its
+    own, so the group's buckets agree on it and most copies are similar to it.
     """
-    pick = F.min(F.struct(F.xxhash64(F.lit(step), F.pmod("bucket", F.lit(4)), "id"), "id", "n", "root"))
-    hubs = rows.groupBy("bucket").agg(pick.alias("hub")).select(
-        "bucket", F.col("hub.id").alias("b"), F.col("hub.n").alias("n_b"), F.col("hub.root").alias("root_b"))
-    return _ordered(rows.join(hubs, "bucket").where("root != root_b"))
+    hubs = placed.groupBy("bucket").agg(F.max(F.struct("company", "id", "n")).alias("hub")).select(
+        "bucket", F.col("hub.id").alias("b"), F.col("hub.n").alias("n_b"))
+    return _ordered(placed.join(hubs, "bucket").where("id != b"))
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:

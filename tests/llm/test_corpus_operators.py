@@ -2,9 +2,11 @@
 
 import collections
 import hashlib
+import itertools
 import json
 import re
 import unicodedata
+from random import Random
 
 import pytest
 from tokenizers import Tokenizer
@@ -208,6 +210,33 @@ def test_near_duplicates(docs, rows, size):
     assert {i: (r.n_shingles, r.component_id) for i, r in found.items()} == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_large_group_around_the_limit(spark):
+    # Made-up copies of one text with up to 40 words changed each, so that many pairs lie close to the limit on either side.
+    base, random = words(300, 1).split(), Random(5)
+    texts = {i: list(base) for i in range(250)}
+    for i, text in texts.items():
+        for k in random.sample(range(300), random.randint(4, 40)):
+            text[k] = f"c{i}x{k}"
+    sets = {i: {tuple(text[k:k + 2]) for k in range(299)} for i, text in texts.items()}
+    root = {i: i for i in sets}
+
+    def find(i):
+        while root[i] != i:
+            i = root[i]
+        return i
+
+    close = 0
+    for a, b in itertools.combinations(sets, 2):
+        both = len(sets[a] & sets[b])
+        similar = 100 * both >= 80 * (len(sets[a]) + len(sets[b]) - both)
+        close += abs(both / (len(sets[a]) + len(sets[b]) - both) - 0.8) < 0.03
+        if similar:
+            root[max(find(a), find(b))] = min(find(a), find(b))
+    assert close > 1000 and 1 < len(set(map(find, sets))) < 200
+    docs = spark.createDataFrame([(i, " ".join(text)) for i, text in texts.items()], "doc_id long, text string")
+    assert {i: r.component_id for i, r in by_id(near_duplicates(docs, 2)).items()} == {i: find(i) for i in sets}
+
+
 def test_components_of_a_long_chain(spark):
     chain = spark.createDataFrame([((i * 37) % 101, ((i + 1) * 37) % 101) for i in range(100)], "a long, b long")
     assert {tuple(r) for r in components(chain).collect()} == {(i, 0) for i in range(1, 101)}

@@ -140,6 +140,10 @@ def run_partition_upsert(tables: Tables, out_dir: str) -> DataFrame:
 BACKFILL_CONCURRENCY = 4
 
 
+def midnight(day: dt.date) -> dt.datetime:
+    return dt.datetime.combine(day, dt.time())
+
+
 def _dates(first: dt.date, last: dt.date) -> list[dt.date]:
     return [first + dt.timedelta(days=i) for i in range((last - first).days + 1)]
 
@@ -148,10 +152,10 @@ def precision_backfill(tables: Tables, first: dt.date = dt.date(2023, 12, 1), la
                        scope_days: int = SCOPE_DAYS, windows=PRECISION_WINDOWS) -> DataFrame:
     """Alert precision as each daily run in [first, last] would have computed it, in one job.
 
-    A sheet row added at t is in scope for the runs d (midnight) with
-    t < d <= t + scope_days, so each row fans out to at most scope_days + 1
-    run dates by an explode of a date sequence (no join), and every run date,
-    window and alert is aggregated in a single grouped pass.
+    Runs start at midnight, so all pairs added on one day lie in the same
+    windows of the same runs: those of the following days, up to the window's
+    length or the scope.  Pairs are therefore counted per alert and day first,
+    and only these counts are added up for each run date and window.
     """
     sheet = tables("alert_sheet")
     pid = clean_text(F.col("payment_id"))
@@ -161,22 +165,22 @@ def precision_backfill(tables: Tables, first: dt.date = dt.date(2023, 12, 1), la
                         clean_text(F.col("reviewed")).alias("reviewed"),
                         clean_text(F.col("risk_status")).alias("risk_status"),
                         clean_text(F.col("date_reviewed")).alias("date_reviewed")) \
-        .where((F.col("payment_id") != "") & F.col("added_at").isNotNull())
+        .where((F.col("payment_id") != "") & (F.col("added_at") >= ts_lit(midnight(first) - dt.timedelta(days=scope_days)))
+               & (F.col("added_at") < ts_lit(midnight(last))))
     looked = lab.label_lookup(rows, tables("payment_labels"))
     pairs = prec.alert_pairs(rows, looked)
-    lo = F.greatest(F.date_add(F.to_date("added_at"), 1), F.lit(first))
-    hi = F.least(F.to_date(F.col("added_at") + F.make_dt_interval(F.lit(scope_days))), F.lit(last))
-    pairs = pairs.select("*", F.explode(F.when(lo <= hi, F.sequence(lo, hi)).otherwise(
-        F.array().cast("array<date>"))).alias("run_date"))
-    run_ts = F.to_timestamp_ntz(F.col("run_date").cast("string"))
-    tags = F.array_compact(F.array(*[
-        F.when(F.col("added_at") >= run_ts - F.make_dt_interval(F.lit(d)), F.lit(name)) for name, d in windows]))
-    tagged = pairs.select("*", F.explode(tags).alias("time_window"))
-    agg = tagged.groupBy("run_date", "time_window", "alert").agg(
-        F.count(F.lit(1)).alias("total_payments"), F.count_if(F.col("is_fraud")).alias("fraud_payments"))
+    daily = pairs.groupBy("alert", F.to_date("added_at").alias("day")).agg(
+        F.count(F.lit(1)).alias("total"), F.count_if("is_fraud").alias("fraud"))
+    spans = F.array(*[F.struct(F.lit(name).alias("time_window"), F.lit(min(days, scope_days)).alias("days"))
+                      for name, days in windows])
+    start = F.greatest(F.date_add("day", 1), F.lit(first))
+    end = F.least(F.date_add("day", F.col("days")), F.lit(last))
+    dated = daily.select("*", F.inline(spans)).where(start <= end).select(
+        "time_window", "alert", "total", "fraud", F.explode(F.sequence(start, end)).alias("run_date"))
+    agg = dated.groupBy("run_date", "time_window", "alert").agg(
+        F.sum("total").alias("total_payments"), F.sum("fraud").alias("fraud_payments"))
     return agg.select("run_date", "time_window", "alert", "total_payments", "fraud_payments",
-                      prec.precision_pct(F.col("fraud_payments"), F.col("total_payments")).alias("precision_pct")
-                      )
+                      prec.precision_pct(F.col("fraud_payments"), F.col("total_payments")).alias("precision_pct"))
 
 
 def incremental_value_backfill(tables: Tables, first: dt.date = dt.date(2024, 1, 25),
@@ -188,7 +192,7 @@ def incremental_value_backfill(tables: Tables, first: dt.date = dt.date(2024, 1,
     are unioned into one result.
     """
     def one_date(d: dt.date) -> DataFrame:
-        as_of = dt.datetime.combine(d, dt.time())
+        as_of = midnight(d)
         t = tables.with_table("alert_sheet", restrict_sheet(tables("alert_sheet"), as_of))
         iv = AlertRun(t, as_of=as_of).incremental_value
         return iv.select(F.lit(d).alias("run_date"), *iv.columns)

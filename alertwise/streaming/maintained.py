@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from alertwise.config import AS_OF, PRECISION_WINDOWS, SCOPE_DAYS
+from alertwise.functions.lineage import cut_lineage
 from alertwise.functions.literals import ts_lit
 from alertwise.functions.metrics import precision_pct
 from alertwise.functions.text import clean_text, is_fraud_status, is_reviewed, parse_utc, split_names
@@ -110,8 +111,9 @@ def precision_updates(sheet: DataFrame, labels: DataFrame, as_of: dt.datetime =
                       scope_days: int = SCOPE_DAYS, windows=PRECISION_WINDOWS) -> DataFrame:
     """Streaming per-window, per-alert pair counts from sheet rows and static labels.
 
-    The static labels are reduced to one flag per payment before the
-    stream-static join, so repeated label rows never multiply sheet rows.
+    The static labels are reduced to one flag per payment and written once
+    before the stream-static join, so repeated label rows never multiply sheet
+    rows and no batch groups the labels again.
     """
     pid = clean_text(F.col("payment_id"))
     added = parse_utc(F.col("added_at"))
@@ -120,7 +122,7 @@ def precision_updates(sheet: DataFrame, labels: DataFrame, as_of: dt.datetime =
                         "risk_status") \
         .where((F.col("payment_id") != "") & (F.col("added_at") >= ts_lit(cutoff))) \
         .where(is_reviewed(F.col("reviewed")))
-    flags = labels.groupBy("payment_id").agg(F.bool_or("is_fraud").alias("_label"))
+    flags = cut_lineage(labels.groupBy("payment_id").agg(F.bool_or("is_fraud").alias("_label")))
     j = rows.join(flags, "payment_id", "left")
     fraud = F.coalesce(F.col("_label"), F.lit(False)) | is_fraud_status(F.col("risk_status"))
     tags = F.array_compact(F.array(*[

@@ -26,6 +26,25 @@ def gram_classes(text: str) -> np.ndarray:
     return (mixed >> np.uint64(64 - 15)).astype(np.int64)
 
 
+def text_scores(text: str, weights: np.ndarray) -> list[float]:
+    """The text's log-likelihood in each language, given their log-probabilities per gram class."""
+    counts = np.bincount(gram_classes(text))
+    found = np.flatnonzero(counts)
+    return (weights[:, found] @ counts[found]).astype(float).tolist()
+
+
+def score_pages(batches: Iterator[pa.RecordBatch], weights: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """The batches with ``text_scores`` in place of their visible text.
+
+    A page's counts take as much room as there are gram classes, so only one page's are held at a time.
+    """
+    for batch in batches:
+        scores = [text_scores(text.as_py(), weights) for text in batch["visible"]]
+        kept = [c for c in batch.schema.names if c != "visible"]
+        yield pa.RecordBatch.from_arrays([*(batch[c] for c in kept), pa.array(scores, pa.list_(pa.float64()))],
+                                         [*kept, "text_scores"])
+
+
 def learn_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     """Languages and their log-probabilities per gram class, from all labelled texts (text, lang).
 
@@ -37,8 +56,8 @@ def learn_languages(docs: DataFrame) -> tuple[list[str], np.ndarray]:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}
         for batch in batches:
-            for lang, text in zip(batch["lang"].to_pylist(), batch["text"].to_pylist()):
-                counts = np.bincount(gram_classes(text), minlength=GRAM_CLASSES)
+            for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
+                counts = np.bincount(gram_classes(text.as_py()), minlength=GRAM_CLASSES)
                 totals[lang] = totals[lang] + counts if lang in totals else counts
         for lang, counts in totals.items():
             found = np.flatnonzero(counts)
@@ -73,16 +92,6 @@ def page_languages(pages: DataFrame, docs: DataFrame, text_weight: float = 0.2,
     spark = pages.sparkSession
     model = spark.sparkContext.broadcast(weights)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = model.value
-        for batch in batches:
-            counts = [np.bincount(gram_classes(text)) for text in batch["visible"].to_pylist()]
-            scores = [table[:, found] @ n[found] for n in counts for found in (np.flatnonzero(n),)]
-            kept = [c for c in batch.schema.names if c != "visible"]
-            yield pa.RecordBatch.from_arrays(
-                [*(batch[c] for c in kept), pa.array([s.astype(float).tolist() for s in scores], pa.list_(pa.float64()))],
-                [*kept, "text_scores"])
-
     html = text_or_empty(F.col("html"))
     visible = F.regexp_replace(html, r"(?is)<(script|style)\b.*?</\1\s*>|<!--.*?-->|<[^>]*>", " ")
     host = F.lower(F.regexp_extract("url", r"^[^/?#]*//([^/?#:]*)", 1))
@@ -90,7 +99,7 @@ def page_languages(pages: DataFrame, docs: DataFrame, text_weight: float = 0.2,
                         F.lower(F.regexp_extract(html, r"(?i)<html\b[^>]*?\blang\s*=\s*[\"']?([a-z]+)", 1)).alias("declared_lang"),
                         visible.alias("visible")).withColumn("suffix", F.regexp_extract("host", r"([^.]*)$", 1))
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in rows.schema if f.name != "visible")
-    rows = rows.mapInArrow(score, f"{schema}, text_scores array<double>")
+    rows = rows.mapInArrow(lambda batches: score_pages(batches, model.value), f"{schema}, text_scores array<double>")
     best = F.array_position("text_scores", F.array_max("text_scores")).cast("int")
     names = F.array(*map(F.lit, langs)).cast("array<string>")
     rows = cut_lineage(rows.withColumn("text_lang", F.when(F.array_max("text_scores") < 0, F.get(names, best - 1))))

@@ -3,10 +3,13 @@
 import collections
 import math
 import random
+import tracemalloc
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from alertwise.llm.language import gram_classes, learn_languages, page_languages
+from alertwise.llm.language import GRAM_CLASSES, gram_classes, learn_languages, page_languages, score_pages
 
 PAGES = "page_id long, url string, html string"
 
@@ -43,3 +46,14 @@ def test_evidence_equals_plain_python(spark):
         odds = sum(math.exp(x - max(total)) for x in total)
         assert (found[i].text_lang, found[i].lang) == (best[i], langs[total.index(max(total))])
         assert found[i].confidence == pytest.approx(1 / odds, rel=1e-3)
+
+
+def test_memory_of_scoring_does_not_grow_with_the_batch():
+    batch = pa.RecordBatch.from_pydict({"page_id": range(1000), "visible": [f"page {i} of a made-up site" for i in range(1000)]})
+    weights = np.full((3, GRAM_CLASSES), -1.0, np.float32)
+    tracemalloc.start()
+    scored = list(score_pages(iter([batch]), weights))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scored[0].num_rows == 1000 and peak < 20e6  # the counts of all pages together take 250 MB
+    assert scored[0]["text_scores"][7].as_py() == [-float(len(gram_classes("page 7 of a made-up site")))] * 3

@@ -185,6 +185,14 @@ def test_incremental_value_backfill_equals_single_runs(spark):
     assert {r.run_date for r in got.select("run_date").distinct().collect()} <= {first, first + dt.timedelta(1), last}
 
 
+def test_incremental_value_backfill_reads_large_tables_once(spark, monkeypatch):
+    read, asked = Tables.__call__, []
+    monkeypatch.setattr(Tables, "__call__", lambda self, name: asked.append(name) or read(self, name))
+    got = daily.incremental_value_backfill(Tables(spark, data("sf0.001")), dt.date(2024, 1, 29), dt.date(2024, 1, 31))
+    assert got.select("run_date").distinct().count() == 3
+    assert [asked.count(name) for name in ("decisions", "payment_labels", "model_results")] == [1, 2, 1]
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_precision_trend_matches_plain_python(spark, folder):
     back = daily.precision_backfill(Tables(spark, data(folder)), dt.date(2024, 1, 1), dt.date(2024, 1, 31))

@@ -19,6 +19,7 @@ MANTISSA_BITS = 10
 BAND_ROWS = 6
 BANDS = 2 ** BUCKET_BITS // BAND_ROWS
 COUNTER_BITS = 18
+MARK_BITS = 18
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -124,8 +125,20 @@ def _with_shingles(rows: DataFrame, docs: DataFrame, size: int) -> DataFrame:
 
     Sets take more room than texts, so they are only kept for the documents that are compared.
     """
-    texts = docs.select(F.col("doc_id").alias("id"), "text")
-    return cut_lineage(cut_lineage(rows).join(texts, "id").select(*rows.columns, shingle_set(F.col("text"), size).alias("shingles")))
+    rows = cut_lineage(rows)
+    texts = _likely_asked(docs.select(F.col("doc_id").alias("id"), "text"), rows.select("id"))
+    return cut_lineage(rows.join(texts, "id").select(*rows.columns, shingle_set(F.col("text"), size).alias("shingles")))
+
+
+def _likely_asked(texts: DataFrame, ids: DataFrame) -> DataFrame:
+    """All texts whose id is among ``ids`` and few others, so that the join with ``ids`` doesn't move every text.
+
+    Ids are marked by hash in a table of fixed size, 64 bits a row.
+    """
+    place = (F.shiftrightunsigned(F.xxhash64("id"), 64 - MARK_BITS).alias("_row"), F.xxhash64("id").bitwiseAND(F.lit(63)).cast("int").alias("_bit"))
+    marks = ids.select(*place).groupBy("_row").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_marks"))
+    return (texts.select("*", *place).join(F.broadcast(marks), "_row")
+            .where(F.getbit("_marks", F.col("_bit")) == 1).select(*texts.columns))
 
 
 def _link(sketches: DataFrame, with_shingles: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
@@ -136,10 +149,11 @@ def _link(sketches: DataFrame, with_shingles: Callable[[DataFrame], DataFrame],
         F.sum("size").alias("company"), F.collect_list("bucket").alias("buckets")))
     sketches = cut_lineage(sketches.select("id", "sketch").join(met, "id", "left_semi"))
 
-    placed = met.select("id", "n", "company", F.explode("buckets").alias("bucket"))
-    roots = components(_similar(_hub_pairs(placed), sketches, with_shingles, similarity))
-    rest = cut_lineage(_apart(placed.join(roots, "id", "left").withColumn("root", F.coalesce("root", "id")))
-                       .select("id", "n", "root").distinct())
+    placed = cut_lineage(_with_hubs(met.select("id", "n", "company", F.explode("buckets").alias("bucket"))))
+    roots = components(_similar(_ordered(placed), sketches, with_shingles, similarity))
+    # Hubs have met all others of their bucket, so only the others can still hold links among themselves.
+    others = placed.select("id", "n", "bucket").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
+    rest = cut_lineage(_apart(others).select("id", "n", "root").distinct())
     if rest.isEmpty():
         return roots
     links = _similar(_prefix_pairs(with_shingles(rest), similarity), sketches, with_shingles, similarity)
@@ -153,8 +167,8 @@ def _apart(rows: DataFrame) -> DataFrame:
     return rows.join(mixed.where("parts > 1").select("bucket", F.col("largest.root").alias("main")), "bucket")
 
 
-def _hub_pairs(placed: DataFrame) -> DataFrame:
-    """One member of each bucket with all others, where sizes allow the similarity.
+def _with_hubs(placed: DataFrame) -> DataFrame:
+    """All members of each bucket but one, the bucket's hub, which stands beside them as ``b``.
 
     Buckets choose the member that meets the most documents in all its buckets.
     In a group of near copies that is the one with the fewest changes of its
@@ -162,7 +176,7 @@ def _hub_pairs(placed: DataFrame) -> DataFrame:
     """
     hubs = placed.groupBy("bucket").agg(F.max(F.struct("company", "id", "n")).alias("hub")).select(
         "bucket", F.col("hub.id").alias("b"), F.col("hub.n").alias("n_b"))
-    return _ordered(placed.join(hubs, "bucket").where("id != b"))
+    return placed.join(hubs, "bucket").where("id != b").select("id", "n", "bucket", "b", "n_b")
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:

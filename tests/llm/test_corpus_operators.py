@@ -355,3 +355,12 @@ def test_page_languages(spark):
     assert all(found[i].lang == ("en", "de")[i % 2] for i in range(20))
     assert found[50].lang == "de" and len(found) == 22
     assert page_languages(spark.createDataFrame([], "page_id long, url string, html string"), docs).count() == 0
+
+
+def test_near_duplicates_move_few_texts_that_are_not_compared(spark):
+    from alertwise.llm.minhash import _likely_asked
+    texts = spark.range(-5000, 5000).selectExpr("id", "concat('text ', id) AS text")
+    asked = texts.where("id % 50 = 0").select("id")
+    found = {r.id for r in _likely_asked(texts, asked).collect()}
+    assert {r.id for r in asked.collect()} <= found and len(found) < 220
+    assert _likely_asked(texts, asked.limit(0)).isEmpty()

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]"
+MARK_BITS = 18
 
 
 def text_or_empty(text: Column) -> Column:
@@ -41,6 +42,20 @@ def spread_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     return spread.join(copies, [*on, "_slice"], how).drop("_slice")
 
 
+def mark_likely(rows: DataFrame, keys: DataFrame, on: str, name: str) -> DataFrame:
+    """Add ``name``: true for every row whose ``on`` is among ``keys``, and for few others.
+
+    Keys are marked by hash in a broadcast table of fixed size, 64 bits a row.
+    A join or grouping that only concerns ``keys`` can leave the other rows
+    where they are, however many keys there are.
+    """
+    key = F.xxhash64(on)
+    place = (F.shiftrightunsigned(key, 64 - MARK_BITS).alias("_row"), key.bitwiseAND(F.lit(63)).cast("int").alias("_bit"))
+    marks = keys.select(*place).groupBy("_row").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_marks"))
+    marked = F.coalesce(F.getbit("_marks", F.col("_bit")) == 1, F.lit(False))
+    return rows.select("*", *place).join(F.broadcast(marks), "_row", "left").select(*rows.columns, marked.alias(name))
+
+
 def running_total(rows: DataFrame, group: Sequence[str], bucket: str, order: Sequence[str], value: Column,
                   name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the earlier rows of each group.

@@ -12,14 +12,13 @@ from pyspark.sql import functions as F
 from alertwise.functions.lineage import cut_lineage
 from alertwise.functions.shipping import ensure_on_executors
 from alertwise.llm.components import components
-from alertwise.llm.frames import bind, spread_join, text_or_empty, words
+from alertwise.llm.frames import bind, mark_likely, spread_join, text_or_empty, words
 
 BUCKET_BITS = 8  # 256 registers
 MANTISSA_BITS = 10
 BAND_ROWS = 6
 BANDS = 2 ** BUCKET_BITS // BAND_ROWS
 COUNTER_BITS = 18
-MARK_BITS = 18
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -131,14 +130,8 @@ def _with_shingles(rows: DataFrame, docs: DataFrame, size: int) -> DataFrame:
 
 
 def _likely_asked(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """All texts whose id is among ``ids`` and few others, so that the join with ``ids`` doesn't move every text.
-
-    Ids are marked by hash in a table of fixed size, 64 bits a row.
-    """
-    place = (F.shiftrightunsigned(F.xxhash64("id"), 64 - MARK_BITS).alias("_row"), F.xxhash64("id").bitwiseAND(F.lit(63)).cast("int").alias("_bit"))
-    marks = ids.select(*place).groupBy("_row").agg(F.bit_or(F.expr("shiftleft(1L, _bit)")).alias("_marks"))
-    return (texts.select("*", *place).join(F.broadcast(marks), "_row")
-            .where(F.getbit("_marks", F.col("_bit")) == 1).select(*texts.columns))
+    """All texts whose id is among ``ids`` and few others, so that the join with ``ids`` doesn't move every text."""
+    return mark_likely(texts, ids, "id", "_asked").where("_asked").drop("_asked")
 
 
 def _link(sketches: DataFrame, with_shingles: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:

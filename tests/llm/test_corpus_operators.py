@@ -6,6 +6,7 @@ import itertools
 import json
 import re
 import unicodedata
+from pathlib import Path
 from random import Random
 
 import pytest
@@ -364,3 +365,47 @@ def test_near_duplicates_move_few_texts_that_are_not_compared(spark):
     found = {r.id for r in _likely_asked(texts, asked).collect()}
     assert {r.id for r in asked.collect()} <= found and len(found) < 220
     assert _likely_asked(texts, asked.limit(0)).isEmpty()
+
+
+def shuffled_bytes(spark, job):
+    """How much the job's shuffles write."""
+    folders = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirs()
+    files = lambda: {str(p): p.stat().st_size for d in folders for p in Path(d.getPath()).glob("*/shuffle_*.data")}
+    before = files()
+    job()
+    return sum(size for path, size in files().items() if path not in before)
+
+
+@pytest.mark.parametrize("stage", [corpus_pipeline.exact_dedup, corpus_pipeline.source_mixture])
+def test_stages_leave_texts_where_they_lie(spark, stage):
+    # Made-up texts that hardly compress; one in fifty is there twice.
+    digits = Random(5)
+    texts = [" ".join(f"{digits.getrandbits(64):x}" for _ in range(400)) for _ in range(2000)]
+    rows = [(digits.getrandbits(62), t, "en", "ab"[i % 2]) for i, t in enumerate(texts + texts[::50])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").repartition(8)
+    path = work_path(spark, "texts")
+    docs.write.parquet(path)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "8k",  # as if the table were much larger
+                "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "false"}  # leaves the files to be measured
+    usual = {name: spark.conf.get(name) for name in settings}
+    kept = []
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        moved = shuffled_bytes(spark, lambda: kept.extend(stage(spark, spark.read.parquet(path), "").collect()))
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+    assert len({r.text for r in kept}) > 1000
+    assert moved < sum(map(len, texts)) / 5
+
+
+def test_documents_are_repeated_as_the_mix_takes_them(spark):
+    # Made-up sources: the mix takes some documents several times and leaves others out.
+    rows = [(i, words(1 + i * 37 % 300, i), "aaaabbc"[i % 7] if i % 11 else None) for i in range(1500)]
+    rows += [(2000, "", "a"), (2001, None, "b"), (2002, " \n", None), (2003, "", "wordless")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    expected = {r.doc_id: int(r.taken / r.size + 0.5) for r in mix_sources(docs).collect() if r.size}
+    assert {0, 1, 2} <= set(expected.values())
+    found = collections.Counter(r.doc_id for r in corpus_pipeline.source_mixture(spark, docs, "").collect())
+    assert found == {i: n for i, n in expected.items() if n}

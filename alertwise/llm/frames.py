@@ -56,6 +56,13 @@ def mark_likely(rows: DataFrame, keys: DataFrame, on: str, name: str) -> DataFra
     return rows.select("*", *place).join(F.broadcast(marks), "_row", "left").select(*rows.columns, marked.alias(name))
 
 
+def without(rows: DataFrame, keys: DataFrame, on: str) -> DataFrame:
+    """The rows whose ``on`` isn't among ``keys``; only those that may be among them are moved."""
+    marked = mark_likely(rows, keys, on, "_doubtful")
+    doubtful = marked.where("_doubtful").join(keys, on, "left_anti")
+    return marked.where("NOT _doubtful").unionByName(doubtful).select(rows.columns)
+
+
 def running_total(rows: DataFrame, group: Sequence[str], bucket: str, order: Sequence[str], value: Column,
                   name: str) -> DataFrame:
     """Add ``name``: the sum of ``value`` over the earlier rows of each group.

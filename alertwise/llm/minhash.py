@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -12,13 +12,15 @@ from pyspark.sql import functions as F
 from alertwise.functions.lineage import cut_lineage
 from alertwise.functions.shipping import ensure_on_executors
 from alertwise.llm.components import components
-from alertwise.llm.frames import bind, mark_likely, spread_join, text_or_empty, words
+from alertwise.llm.frames import bind, mark_likely, spread_join, text_or_empty, without, words
 
 BUCKET_BITS = 8  # 256 registers
 MANTISSA_BITS = 10
 BAND_ROWS = 6
 BANDS = 2 ** BUCKET_BITS // BAND_ROWS
 COUNTER_BITS = 18
+SMALL_BUCKET = 16
+PAIRS_AT_ONCE = 1024
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
 
@@ -59,20 +61,30 @@ def estimated_similarity(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    factors = np.random.default_rng(7).integers(1, 2 ** 63, (BANDS, BAND_ROWS + 1), dtype=np.uint64) | np.uint64(1)
     for batch in batches:
         sets = batch["shingles"]
         hashes, ends = sets.values.to_numpy(zero_copy_only=False), sets.offsets.to_numpy()
-        sketches = np.array([registers(hashes[a:b]) for a, b in zip(ends, ends[1:])], dtype=np.uint16).reshape(
-            len(batch), 2 ** BUCKET_BITS)
-        banded = sketches[:, :BANDS * BAND_ROWS].reshape(len(batch), BANDS, BAND_ROWS).astype(np.uint64)
-        buckets = (banded * factors[:, 1:]).sum(axis=2, dtype=np.uint64) ^ factors[:, 0]
         kept = ["doc_id", "n", "h1", "h2"]
         yield pa.RecordBatch.from_arrays([
             *(batch[c] for c in kept),
-            pa.array([row.tobytes() for row in sketches], pa.binary()),
+            pa.array([registers(hashes[a:b]).tobytes() for a, b in zip(ends, ends[1:])], pa.binary())], [*kept, "sketch"])
+
+
+def _sketches(column: pa.Array) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), np.uint16).reshape(len(column), -1)
+
+
+def _bands(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    factors = np.random.default_rng(7).integers(1, 2 ** 63, (BANDS, BAND_ROWS + 1), dtype=np.uint64) | np.uint64(1)
+    for batch in batches:
+        sketches, buckets = _sketches(batch["sketch"]), np.empty((len(batch), BANDS), np.uint64)
+        for band, (start, *weights) in enumerate(factors):
+            rows = sketches[:, band * BAND_ROWS:(band + 1) * BAND_ROWS].astype(np.uint64)
+            buckets[:, band] = (rows * np.array(weights)).sum(axis=1, dtype=np.uint64) ^ start
+        yield pa.RecordBatch.from_arrays([
+            batch["id"], batch["n"],
             pa.ListArray.from_arrays(np.arange(0, len(batch) * BANDS + 1, BANDS, dtype="int32"),
-                                     buckets.ravel().view(np.int64))], [*kept, "sketch", "buckets"])
+                                     buckets.ravel().view(np.int64))], ["id", "n", "buckets"])
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float = 0.8) -> DataFrame:
@@ -88,11 +100,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     times in 10^6 pairs.  Documents that meet in a band are first compared by sketch,
     where only pairs far below the limit drop out, then by their whole sets.
 
-    Where many documents meet, as in a large group of near copies, they are not
-    compared pair by pair.  First, one member of every bucket is compared with
-    the others, which joins most true copies.  Documents whose buckets still hold several components are then
-    searched by their rarest shingles, which finds every similar pair that is
-    left, so that no link is lost.
+    First, one member of every bucket is compared with the others, which joins
+    most true copies.  What is left of small buckets is compared pair by pair.
+    Where many documents meet, as in a large group of near copies, those whose
+    buckets still hold several components are searched by their rarest shingles
+    instead, which finds every similar pair that is left, so that no link is lost.
 
     Null and empty texts have no shingles and no links.  Rows without an id
     aren't linked and are kept.  Rows that repeat an id are one document.  An
@@ -104,55 +116,56 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, similarity: float =
     members = cut_lineage(sets.select(
         "doc_id", F.size("shingles").cast("long").alias("n"), F.xxhash64("shingles").alias("h1"),
         F.xxhash64(F.lit(1), "shingles").alias("h2"), "shingles")
-        .mapInArrow(_sketch, f"doc_id {id_type}, n long, h1 long, h2 long, sketch binary, buckets array<bigint>"))
+        .mapInArrow(_sketch, f"doc_id {id_type}, n long, h1 long, h2 long, sketch binary"))
     copies = cut_lineage(members.where("n > 0 AND doc_id IS NOT NULL").groupBy("h1", "h2")
                          .agg(F.min("doc_id").alias("id"), F.count(F.lit(1)).alias("size")).where("size > 1").drop("size"))
     classed = cut_lineage(spread_join(members.select("doc_id", "n", "h1", "h2"), copies, ["h1", "h2"], "left")
                           .select("doc_id", "n", F.coalesce("id", "doc_id").alias("id")))
-    repeated = classed.where("doc_id != id").select("doc_id")
-    roots = _link(members.where("n > 0 AND doc_id IS NOT NULL").join(repeated, "doc_id", "left_anti")
-                  .select(F.col("doc_id").alias("id"), "n", "sketch", "buckets"),
-                  lambda rows: _with_shingles(rows, docs, shingle_words), similarity)
+    repeated = cut_lineage(classed.where("doc_id != id").select(F.col("doc_id").alias("id")))
+    sketches = members.where("n > 0 AND doc_id IS NOT NULL").select(F.col("doc_id").alias("id"), "n", "sketch")
+    placed = (without(sketches, repeated, "id").mapInArrow(_bands, f"id {id_type}, n long, buckets array<bigint>")
+              .select("id", "n", F.explode("buckets").alias("bucket")))
+    roots = _link(placed, sketches.select("id", "sketch"), docs.select(F.col("doc_id").alias("id"), "text"),
+                  shingle_words, similarity)
     component = F.when(F.col("n") > 0, F.coalesce("root", "id")).otherwise(F.col("doc_id"))
     return classed.join(roots, "id", "left").select(
         "doc_id", F.col("n").alias("n_shingles"), component.alias("component_id")).withColumn(
         "kept", F.col("doc_id").eqNullSafe(F.col("component_id")) | F.col("doc_id").isNull())
 
 
-def _with_shingles(rows: DataFrame, docs: DataFrame, size: int) -> DataFrame:
-    """``rows`` (id and more) with their documents' shingle sets, made of the texts again.
-
-    Sets take more room than texts, so they are only kept for the documents that are compared.
-    """
-    rows = cut_lineage(rows)
-    texts = _likely_asked(docs.select(F.col("doc_id").alias("id"), "text"), rows.select("id"))
-    return cut_lineage(rows.join(texts, "id").select(*rows.columns, shingle_set(F.col("text"), size).alias("shingles")))
-
-
-def _likely_asked(texts: DataFrame, ids: DataFrame) -> DataFrame:
-    """All texts whose id is among ``ids`` and few others, so that the join with ``ids`` doesn't move every text."""
-    return mark_likely(texts, ids, "id", "_asked").where("_asked").drop("_asked")
-
-
-def _link(sketches: DataFrame, with_shingles: Callable[[DataFrame], DataFrame], similarity: float) -> DataFrame:
-    """Components (id, root) of the documents whose sets are similar."""
-    placed = sketches.select("id", "n", F.explode("buckets").alias("bucket"))
-    shared = placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1")
-    met = cut_lineage(placed.join(shared, "bucket").groupBy("id", "n").agg(
+def _link(placed: DataFrame, sketches: DataFrame, texts: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """Components (id, root) of the documents whose sets are similar; ``placed`` has every bucket of every document."""
+    shared = cut_lineage(placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("size")).where("size > 1"))
+    # Most buckets hold one document, so only few rows have to move for this join.
+    met = cut_lineage(_likely_asked(placed, shared, "bucket").join(shared, "bucket").groupBy("id", "n").agg(
         F.sum("size").alias("company"), F.collect_list("bucket").alias("buckets")))
-    sketches = cut_lineage(sketches.select("id", "sketch").join(met, "id", "left_semi"))
 
     placed = cut_lineage(_with_hubs(met.select("id", "n", "company", F.explode("buckets").alias("bucket"))))
-    roots = components(_similar(_ordered(placed), sketches, with_shingles, similarity))
+    roots = components(_similar(_ordered(placed), sketches, texts, shingle_words, similarity))
     # Hubs have met all others of their bucket, so only the others can still hold links among themselves.
-    others = placed.select("id", "n", "bucket").join(roots, "id", "left").withColumn("root", F.coalesce("root", "id"))
-    rest = cut_lineage(_apart(others).select("id", "n", "root").distinct())
-    if rest.isEmpty():
-        return roots
-    links = _similar(_prefix_pairs(with_shingles(rest), similarity), sketches, with_shingles, similarity)
+    others = placed.join(roots, "id", "left").select("id", "n", "bucket", "size", F.coalesce("root", "id").alias("root"))
+    pairs = _pairs_within(others.where(F.col("size") <= SMALL_BUCKET))
+    crowd = cut_lineage(_apart(others.where(F.col("size") > SMALL_BUCKET)).select("id", "n", "root").distinct())
+    if not crowd.isEmpty():
+        asked = _likely_asked(texts, crowd, "id")
+        held = cut_lineage(crowd.join(asked, "id").select(
+            "id", "n", "root", shingle_set(F.col("text"), shingle_words).alias("shingles")))
+        pairs = pairs.unionByName(_prefix_pairs(held, similarity))
+    links = _similar(pairs, sketches, texts, shingle_words, similarity)
     return components(links.unionByName(roots.select(F.col("id").alias("a"), F.col("root").alias("b"))))
 
 
+def _likely_asked(rows: DataFrame, asked: DataFrame, on: str = "id") -> DataFrame:
+    """All rows whose ``on`` is among ``asked`` and few others, so that a join with ``asked`` doesn't move every row."""
+    return mark_likely(rows, asked, on, "_asked").where("_asked").drop("_asked")
+
+
+def _pairs_within(rows: DataFrame) -> DataFrame:
+    """All pairs of different components that share a bucket."""
+    others = rows.select("bucket", F.col("id").alias("b"), F.col("n").alias("n_b"), F.col("root").alias("root_b"))
+    return _ordered(rows.join(others, "bucket").where("id < b AND root != root_b"))
+
+
 def _apart(rows: DataFrame) -> DataFrame:
     """The rows of buckets that hold several components, with each bucket's largest one as ``main``."""
     parts = rows.groupBy("bucket", "root").agg(F.count(F.lit(1)).alias("size"))
@@ -167,9 +180,10 @@ def _with_hubs(placed: DataFrame) -> DataFrame:
     In a group of near copies that is the one with the fewest changes of its
     own, so the group's buckets agree on it and most copies are similar to it.
     """
-    hubs = placed.groupBy("bucket").agg(F.max(F.struct("company", "id", "n")).alias("hub")).select(
-        "bucket", F.col("hub.id").alias("b"), F.col("hub.n").alias("n_b"))
-    return placed.join(hubs, "bucket").where("id != b").select("id", "n", "bucket", "b", "n_b")
+    hubs = placed.groupBy("bucket").agg(
+        F.max(F.struct("company", "id", "n")).alias("hub"), F.count(F.lit(1)).alias("size")).select(
+        "bucket", "size", F.col("hub.id").alias("b"), F.col("hub.n").alias("n_b"))
+    return placed.join(hubs, "bucket").where("id != b").select("id", "n", "bucket", "size", "b", "n_b")
 
 
 def _ordered(pairs: DataFrame) -> DataFrame:
@@ -220,29 +234,35 @@ def _prefix_pairs(held: DataFrame, similarity: float) -> DataFrame:
                     .select("id", "n", F.col("id_b").alias("b"), "n_b"))
 
 
-def _similar(pairs: DataFrame, sketches: DataFrame, with_shingles: Callable[[DataFrame], DataFrame],
-             similarity: float) -> DataFrame:
-    """The pairs (a, b) whose whole sets reach the similarity."""
+def _similar(pairs: DataFrame, sketches: DataFrame, texts: DataFrame, shingle_words: int, similarity: float) -> DataFrame:
+    """The pairs (a, b) whose whole sets reach the similarity.
+
+    Sets take more room than texts, so texts are brought together and sets made of them there.
+    """
     percent = round(similarity * 100)
 
     def plausible(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            left, right = (np.frombuffer(b"".join(batch[c].to_pylist()), np.uint16).reshape(len(batch), -1)
-                           for c in ("sketch_a", "sketch_b"))
+        for batch in (b.slice(i, PAIRS_AT_ONCE) for b in batches for i in range(0, len(b), PAIRS_AT_ONCE)):
             # Six standard deviations of the estimate; small sets fill few registers.
             filled = np.minimum(batch["fewer"].to_numpy(), 2 ** BUCKET_BITS)
             slack = 6 * np.sqrt(similarity * (1 - similarity) / filled)
-            near = estimated_similarity(left, right) >= similarity - slack
+            near = estimated_similarity(_sketches(batch["sketch_a"]), _sketches(batch["sketch_b"])) >= similarity - slack
             yield batch.select(["a", "b"]).filter(pa.array(near))
 
     id_type = sketches.schema["id"].dataType.simpleString()
-    sketch = lambda side: sketches.select(F.col("id").alias(side), F.col("sketch").alias(f"sketch_{side}"))
-    near = (pairs.where(100 * F.col("fewer") >= percent * F.col("more"))
-            .join(sketch("a"), "a").join(sketch("b"), "b").select("a", "b", "fewer", "sketch_a", "sketch_b")
-            .mapInArrow(plausible, f"a {id_type}, b {id_type}"))
-    near = cut_lineage(near)
-    sets = with_shingles(near.select(F.explode(F.array("a", "b")).alias("id")).distinct())
-    whole = lambda side: sets.select(F.col("id").alias(side), F.col("shingles").alias(f"set_{side}"))
-    both = F.size(F.array_intersect("set_a", "set_b"))
-    return cut_lineage(near.join(whole("a"), "a").join(whole("b"), "b")
-                       .where(100 * both >= percent * (F.size("set_a") + F.size("set_b") - both)).select("a", "b"))
+    possible = cut_lineage(pairs.where(100 * F.col("fewer") >= percent * F.col("more")).select("a", "b", "fewer"))
+    near = cut_lineage(_with_both(possible, sketches, "sketch").select("a", "b", "fewer", "sketch_a", "sketch_b")
+                       .mapInArrow(plausible, f"a {id_type}, b {id_type}"))
+    sets = F.struct(*[shingle_set(F.col(f"text_{side}"), shingle_words).alias(side) for side in "ab"])
+    alike = bind(sets, lambda s: bind(F.size(F.array_intersect(s["a"], s["b"])), lambda both: (
+        100 * both >= percent * (F.size(s["a"]) + F.size(s["b"]) - both))))
+    return cut_lineage(_with_both(near, texts, "text").where(alike).select("a", "b"))
+
+
+def _with_both(pairs: DataFrame, rows: DataFrame, value: str) -> DataFrame:
+    """Add ``value`` of both documents of each pair.  ``pairs`` is read several times and should be a stored table."""
+    joined = pairs
+    for side in "ab":
+        asked = _likely_asked(rows, pairs.select(F.col(side).alias("id")), "id")
+        joined = joined.join(asked.select(F.col("id").alias(side), F.col(value).alias(f"{value}_{side}")), side)
+    return joined

@@ -400,6 +400,20 @@ def test_stages_leave_texts_where_they_lie(spark, stage):
     assert moved < sum(map(len, texts)) / 5
 
 
+def test_comparing_texts_that_share_passages_stores_little(spark):
+    # Made-up texts; six at a time share two thirds of their words, so that they meet in buckets but aren't similar.
+    digits = Random(6)
+    word = lambda: f"{digits.getrandbits(64):x}"
+    shared = [[word() for _ in range(270)] for _ in range(300)]
+    texts = [" ".join(s + [word() for _ in range(130)]) for s in shared for _ in range(6)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    folder = Path(work_path(spark, "stages").removeprefix("file:")).parent
+    stored = lambda: sum(p.stat().st_size for p in folder.glob("*/*.parquet"))
+    before = stored()
+    assert near_duplicates(docs).where("kept").count() == len(texts)
+    assert stored() - before < sum(map(len, texts)) / 4
+
+
 def test_documents_are_repeated_as_the_mix_takes_them(spark):
     # Made-up sources: the mix takes some documents several times and leaves others out.
     rows = [(i, words(1 + i * 37 % 300, i), "aaaabbc"[i % 7] if i % 11 else None) for i in range(1500)]
